@@ -13,6 +13,9 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampType
+
+from starmill.functions import to_utc_instant, utc_wall
 
 from starmill.operators.relational import latest_per_key
 
@@ -24,10 +27,29 @@ class SchemaChangeError(ValueError):
 
 
 def high_water_mark(target: DataFrame | None, column: str):
-    """The target's greatest value of ``column``; ``None`` for a missing or empty target."""
+    """The target's greatest value of ``column``; ``None`` for a missing or empty target.
+
+    One row returns to the driver. A zoned timestamp comes back as its naive
+    UTC wall clock, so the mark does not depend on any time zone setting.
+    """
     if target is None:
         return None
-    return target.agg(F.max(column).alias("m")).first()["m"]
+    c = F.col(column)
+    if isinstance(target.schema[column].dataType, TimestampType):
+        c = utc_wall(c)
+    return target.agg(F.max(c).alias("m")).first()["m"]
+
+
+def mark_literal(value, like: DataType | None = None) -> Column:
+    """A literal for a mark, typed like the column it is compared with.
+
+    Timestamps are written out in full, so the comparison is exact and the
+    filter can be pushed into the Parquet scan.
+    """
+    if isinstance(value, datetime):
+        ntz = F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+        return to_utc_instant(ntz) if isinstance(like, TimestampType) else ntz
+    return F.lit(value)
 
 
 def watermark_delta(source: DataFrame, target: DataFrame | None, column: str, source_column: str | None = None) -> DataFrame:
@@ -40,15 +62,19 @@ def watermark_delta(source: DataFrame, target: DataFrame | None, column: str, so
     mark = high_water_mark(target, column)
     if mark is None:
         return source
-    return source.where(F.col(source_column or column) > F.lit(mark))
+    src = source_column or column
+    return source.where(F.col(src) > mark_literal(mark, source.schema[src].dataType))
 
 
-def lookback_delta(source: DataFrame, target: DataFrame | None, column: str, lookback: timedelta) -> DataFrame:
+def lookback_delta(
+    source: DataFrame, target: DataFrame | None, column: str, lookback: timedelta, source_column: str | None = None
+) -> DataFrame:
     """Source rows at or above the high-water mark minus a lookback window."""
     mark = high_water_mark(target, column)
     if mark is None:
         return source
-    return source.where(F.col(column) >= F.lit(mark - lookback))
+    src = source_column or column
+    return source.where(F.col(src) >= mark_literal(mark - lookback, source.schema[src].dataType))
 
 
 def append_load(target: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -80,7 +106,7 @@ def merge_upsert(
         return batch
     batch = batch.select(*target.columns)
     kept = target.join(batch.select(*keys).where(_all_not_null(keys)), on=keys, how="left_anti")
-    return kept.unionByName(batch)
+    return kept.select(*target.columns).unionByName(batch)
 
 
 def _all_not_null(keys: Sequence[str]) -> Column:
@@ -100,7 +126,7 @@ def delete_insert(target: DataFrame | None, batch: DataFrame, unique_key: str |
     if target is None:
         return batch
     present = batch.select(*keys).where(_all_not_null(keys)).distinct()
-    kept = target.join(present, on=keys, how="left_anti")
+    kept = target.join(present, on=keys, how="left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
 
 
@@ -116,7 +142,7 @@ def replace_partitions(target: DataFrame | None, batch: DataFrame, partition_by:
     names = [f"_part{i}" for i in range(len(exprs))]
     touched = batch.select(*[e.alias(n) for e, n in zip(exprs, names)]).distinct()
     tagged = target.select("*", *[e.alias(n) for e, n in zip(exprs, names)])
-    kept = tagged.join(touched, on=names, how="left_anti").drop(*names)
+    kept = tagged.join(touched, on=names, how="left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
 
 
@@ -139,7 +165,7 @@ def bounded_merge(
     frozen = target.where(~inside)
     open_part = target.where(inside)
     present = batch.select(*keys).where(_all_not_null(keys)).distinct()
-    kept = open_part.join(present, on=keys, how="left_anti")
+    kept = open_part.join(present, on=keys, how="left_anti").select(*target.columns)
     return frozen.unionByName(kept).unionByName(batch.select(*target.columns))
 
 
@@ -196,7 +222,7 @@ def incremental_aggregate(
     """
     mark = high_water_mark(target, key)
     k = source_key if source_key is not None else F.col(key)
-    delta = source if mark is None else source.where(k > F.lit(mark))
+    delta = source if mark is None else source.where(k > mark_literal(mark))
     fresh = aggregate(delta)
     if target is None:
         return fresh
