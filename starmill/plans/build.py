@@ -275,3 +275,150 @@ def gated_publish_marts(spark: SparkSession, root: str, published: str | None =
             log.warning("%s not published: %d failing checks on its inputs", m.name, failed[m.name])
         rows.append({"mart": m.name, "failed_checks": failed[m.name], "published": ok})
     return spark.createDataFrame(rows, "mart string, failed_checks bigint, published boolean")
+
+
+# The suite, the build report and the gate in DuckDB SQL, generated from the
+# same list of checks and dependencies over the SQL of each model.
+def _model_ctes() -> str:
+    from starmill.plans.silver import (
+        DIM_DEAL_STAGE_SQL,
+        DIM_DOCTOR_SQL,
+        DIM_PATIENT_SQL,
+        DIM_PRODUCT_SQL,
+        FCT_DEAL_SQL,
+        FCT_PRESCRIPTION_SQL,
+    )
+
+    models = {
+        "dim_patient": DIM_PATIENT_SQL,
+        "dim_doctor": DIM_DOCTOR_SQL,
+        "dim_deal_stage": DIM_DEAL_STAGE_SQL,
+        "dim_product": DIM_PRODUCT_SQL,
+        "fct_deal": FCT_DEAL_SQL,
+        "fct_prescription": FCT_PRESCRIPTION_SQL,
+    }
+    return "WITH " + ",\n".join(f"m_{name} AS ({sql})" for name, sql in models.items())
+
+
+_KEYED = [
+    ("dim_patient", "patient_key"),
+    ("dim_patient", "contact_id"),
+    ("dim_doctor", "doctor_key"),
+    ("dim_deal_stage", "pipeline_stage_key"),
+    ("dim_product", "product_key"),
+    ("fct_deal", "deal_key"),
+    ("fct_prescription", "prescription_key"),
+]
+_RELATIONSHIPS = [
+    ("fct_deal", "patient_key", "dim_patient", "patient_key"),
+    ("fct_deal", "pipeline_stage_key", "dim_deal_stage", "pipeline_stage_key"),
+    ("fct_prescription", "patient_key", "dim_patient", "patient_key"),
+    ("fct_prescription", "doctor_key", "dim_doctor", "doctor_key"),
+]
+
+
+def _suite_rows_sql() -> str:
+    rows = []
+    for model, col in _KEYED:
+        rows.append(
+            f"SELECT 'unique_{model}_{col}' AS check_name, '{model}' AS model, '{col}' AS column_name, "
+            f"(SELECT count(*) FROM (SELECT {col} FROM m_{model} WHERE {col} IS NOT NULL GROUP BY {col} "
+            f"HAVING count(*) > 1)) AS failures, 'error' AS severity"
+        )
+        rows.append(
+            f"SELECT 'not_null_{model}_{col}', '{model}', '{col}', "
+            f"(SELECT count(*) FROM m_{model} WHERE {col} IS NULL), 'error'"
+        )
+    for model, col, parent, field in _RELATIONSHIPS:
+        rows.append(
+            f"SELECT 'relationships_{model}_{col}', '{model}', '{col}', "
+            f"(SELECT count(*) FROM m_{model} WHERE {col} IS NOT NULL AND {col} NOT IN "
+            f"(SELECT {field} FROM m_{parent} WHERE {field} IS NOT NULL)), 'error'"
+        )
+    accepted = ", ".join(f"'{v}'" for v in MEDICATION_TYPES)
+    rows.append(
+        "SELECT 'accepted_values_fct_prescription_medication_type', 'fct_prescription', 'medication_type', "
+        f"(SELECT count(*) FROM m_fct_prescription WHERE medication_type IS NOT NULL AND medication_type NOT IN ({accepted})), "
+        "'error'"
+    )
+    rows.append(
+        "SELECT 'not_null_fct_prescription_dosage_amount', 'fct_prescription', 'dosage_amount', "
+        "(SELECT count(*) FROM m_fct_prescription WHERE dosage_amount IS NULL), 'warn'"
+    )
+    return " UNION ALL ".join(rows)
+
+
+SILVER_TEST_SUITE_SQL = f"""
+{_model_ctes()},
+r AS ({_suite_rows_sql()})
+SELECT check_name, model, column_name, failures, severity,
+       CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
+FROM r
+"""
+
+GATED_PUBLISH_MARTS_SQL = f"""
+{_model_ctes()},
+r AS ({_suite_rows_sql()}),
+deps(mart, model) AS (VALUES {", ".join(f"('{m}', '{d}')" for m, ds in MART_DEPENDENCIES.items() for d in ds)})
+SELECT deps.mart, count(*) FILTER (WHERE r.failures > 0 AND r.severity = 'error') AS failed_checks,
+       count(*) FILTER (WHERE r.failures > 0 AND r.severity = 'error') = 0 AS published
+FROM deps JOIN r ON r.model = deps.model
+GROUP BY deps.mart
+"""
+
+
+def _build_sql() -> str:
+    from starmill.plans.gold import MRT_COUNTRY_SUMMARY_SQL, MRT_DEALS_FUNNEL_SQL, MRT_PATIENT_PRESCRIPTIONS_SQL
+    from starmill.plans.history import SNAP_PATIENTS_SQL
+    from starmill.plans.staging import (
+        STG_CONTACTS_SQL,
+        STG_DEAL_STAGES_SQL,
+        STG_DEALS_SQL,
+        STG_OWNERS_SQL,
+        STG_PRESCRIPTIONS_SQL,
+        STG_PRODUCTS_SQL,
+    )
+
+    sql = {
+        "stg_contacts": STG_CONTACTS_SQL,
+        "stg_deals": STG_DEALS_SQL,
+        "stg_owners": STG_OWNERS_SQL,
+        "stg_deal_stages": STG_DEAL_STAGES_SQL,
+        "stg_prescriptions": STG_PRESCRIPTIONS_SQL,
+        "stg_products": STG_PRODUCTS_SQL,
+        "dim_patient": "SELECT * FROM m_dim_patient",
+        "dim_doctor": "SELECT * FROM m_dim_doctor",
+        "dim_deal_stage": "SELECT * FROM m_dim_deal_stage",
+        "dim_product": "SELECT * FROM m_dim_product",
+        "fct_deal": "SELECT * FROM m_fct_deal",
+        "fct_prescription": "SELECT * FROM m_fct_prescription",
+        "mrt_deals_funnel": MRT_DEALS_FUNNEL_SQL,
+        "mrt_country_summary": MRT_COUNTRY_SUMMARY_SQL,
+        "mrt_patient_prescriptions": MRT_PATIENT_PRESCRIPTIONS_SQL,
+        "snap_patients": SNAP_PATIENTS_SQL,
+    }
+    deps = {m.name: m.depends_on for m in MODELS}
+
+    def upstream(name: str) -> set[str]:
+        out: set[str] = set()
+        for d in deps[name]:
+            out |= {d} | upstream(d)
+        return out
+
+    rows = []
+    for name, body in sql.items():
+        guards = sorted(upstream(name))
+        failing = " + ".join(f"(SELECT count(*) FROM f WHERE model = '{g}')" for g in guards) or "0"
+        rows.append(
+            f"SELECT '{name}' AS model, CASE WHEN {failing} > 0 THEN NULL ELSE (SELECT count(*) FROM ({body})) END AS rows, "
+            f"CASE WHEN {failing} > 0 THEN 'skipped' ELSE 'built' END AS status"
+        )
+    return f"""
+{_model_ctes()},
+r AS ({_suite_rows_sql()}),
+f AS (SELECT model FROM r WHERE failures > 0 AND severity = 'error')
+{" UNION ALL ".join(rows)}
+"""
+
+
+WAREHOUSE_BUILD_SQL = _build_sql()

@@ -18,6 +18,7 @@ from starmill.functions import parse_amount, to_utc_instant, utc_wall
 from starmill.operators.incremental import (
     bounded_merge,
     delete_insert,
+    evolve_schema,
     incremental_aggregate,
     lookback_delta,
     merge_upsert,
@@ -297,3 +298,18 @@ GROUP BY 1
 """
 
 PRESCRIPTIONS_CLUSTERED_WRITE_SQL = FCT_PRESCRIPTION_SQL
+
+
+def contacts_schema_evolution_load(
+    spark: SparkSession, target_rows: DataFrame, batch: DataFrame, on_schema_change: str = "append_new_columns"
+) -> DataFrame:
+    """Upsert a contact batch whose columns may have drifted, under a schema policy.
+
+    The stored target is reconciled with the batch by ``on_schema_change``
+    (``ignore``, ``fail``, ``append_new_columns`` or ``sync_all_columns``),
+    then the batch is merged by ``contact_id`` and the new state written.
+    """
+    folder = run_dir(spark, "contacts_schema_evolution")
+    target = write_table(target_rows, f"{folder}/v1")
+    shaped_target, shaped_batch = evolve_schema(target, batch, on_schema_change)
+    return write_table(merge_upsert(shaped_target, shaped_batch, "contact_id"), f"{folder}/v2")
