@@ -86,28 +86,29 @@ def deals_bounded_merge(
 ) -> DataFrame:
     """Upsert in which only target rows updated in the last ``window`` before the cutoff may match.
 
-    The target is stored partitioned by the day of ``updated_at``. Only the
-    partitions that can hold matchable rows, plus those receiving batch
-    rows, are rewritten; every other partition stays untouched on disk.
+    The target is stored partitioned by the month of ``updated_at``. Only the
+    months that can hold matchable rows, plus those receiving batch rows,
+    are rewritten; every other month stays untouched on disk.
     """
     deals = Warehouse(spark, root).source("deals")
     path = f"{run_dir(spark, 'deals_bounded_merge')}/deals"
     early, late = _split(deals, cutoff)
-    day = F.to_date(utc_wall("updated_at"))
-    _current(early).withColumn("_day", day).write.partitionBy("_day").parquet(path)
+    month = F.trunc(F.to_date(utc_wall("updated_at")), "month")
+    _current(early).withColumn("_month", month).write.partitionBy("_month").parquet(path)
     target = spark.read.parquet(path)
-    cols = [c for c in target.columns if c != "_day"]
+    cols = [c for c in target.columns if c != "_month"]
     batch = _current(late)
     boundary = cutoff - window
     matchable = F.col("updated_at") >= to_utc_instant(F.lit(boundary.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
+    first_open = date(boundary.year, boundary.month, 1)
     touched = (
-        target.select("_day").where(F.col("_day") >= F.lit(boundary.date())).distinct()
-        .unionByName(batch.select(day.alias("_day")).distinct())
+        target.select("_month").where(F.col("_month") >= F.lit(first_open)).distinct()
+        .unionByName(batch.select(month.alias("_month")).distinct())
         .distinct()
     )
-    rewritten = target.join(bounded_broadcast(touched), "_day", "left_semi").select(*cols)
+    rewritten = target.join(bounded_broadcast(touched), "_month", "left_semi").select(*cols)
     merged = bounded_merge(rewritten, batch.select(*cols), "deal_id", matchable)
-    replace_partitions(merged.withColumn("_day", day), path, ["_day"])
+    replace_partitions(merged.withColumn("_month", month), path, ["_month"])
     return spark.read.parquet(path).select(*cols)
 
 
@@ -159,23 +160,40 @@ def deals_microbatch_backfill(
 ) -> DataFrame:
     """Recompute the day slices in ``[start, end)`` of the daily deal activity table.
 
-    The table is stored partitioned by day. All slices of the range are
-    computed in one job from a range-filtered scan and written with dynamic
-    partition overwrite, so each slice is replaced as a unit and slices
-    outside the range are untouched. A slice that would become empty keeps
-    its old folder, since an overwrite writes only the slices it has rows for.
+    The table is stored partitioned by month. All slices of the range are
+    computed in one job from a range-filtered scan; each month overlapping
+    the range is rewritten with dynamic partition overwrite from its stored
+    days outside the range plus the recomputed days, so every slice in the
+    range is replaced as a unit (an emptied slice disappears), days outside
+    the range keep their values, and other months stay untouched on disk.
+    Rerunning the backfill changes nothing.
     """
     deals = Warehouse(spark, root).source("deals")
     path = f"{run_dir(spark, 'deals_microbatch_backfill')}/daily"
     early, _ = _split(deals, cutoff)
-    daily_deal_activity(early).write.partitionBy("day").parquet(path)
+    month = F.trunc("day", "month")
+    daily_deal_activity(early).withColumn("_month", month).write.partitionBy("_month").parquet(path)
+    stored = spark.read.parquet(path)
+    months = _months_between(start, end)
     lo = F.lit(datetime(start.year, start.month, start.day).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     hi = F.lit(datetime(end.year, end.month, end.day).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     in_range = deals.where((F.col("updated_at") >= lo) & (F.col("updated_at") < hi))
-    replace_partitions(daily_deal_activity(in_range), path, ["day"])
+    fresh = daily_deal_activity(in_range)
+    outside = (F.col("day") < F.lit(start)) | (F.col("day") >= F.lit(end))
+    kept = stored.where(F.col("_month").isin(months) & outside).select(*fresh.columns)
+    replace_partitions(kept.unionByName(fresh).withColumn("_month", month), path, ["_month"])
     return spark.read.parquet(path).select("day", "versions", "deals", "amount_total")
 
 
+def _months_between(start: date, end: date) -> list[date]:
+    """First days of the months overlapping ``[start, end)``."""
+    out, m = [], date(start.year, start.month, 1)
+    while m < end:
+        out.append(m)
+        m = date(m.year + (m.month == 12), m.month % 12 + 1, 1)
+    return out
+
+
 def daily_prescription_counts(rx: DataFrame) -> DataFrame:
     return rx.groupBy("prescription_date").agg(F.count_distinct("prescription_id").alias("prescriptions"))
 

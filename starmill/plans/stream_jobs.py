@@ -11,8 +11,11 @@ from starmill.plans.staging import stg_contacts, stg_prescriptions
 from starmill.sources import source_schema
 from starmill.streaming.merge import continuous_revenue, ingest_with_quarantine, stream_merge
 
+# Files taken per micro-batch: bounds a batch's size when a backlog has built up.
+MAX_FILES_PER_BATCH = 1000
 
-def contacts_stream_merge(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = 4) -> DataFrame:
+
+def contacts_stream_merge(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Fold arriving contact files into the current-contacts table, staged.
 
     Per contact the newest version wins (updated_at, then load time, then
@@ -31,7 +34,7 @@ def contacts_stream_merge(spark: SparkSession, landing: str, work: str, max_file
     return stg_contacts(table)
 
 
-def deal_revenue_daily_stream(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = 4) -> DataFrame:
+def deal_revenue_daily_stream(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Daily won-deal revenue kept current from arriving deal files."""
     return continuous_revenue(
         spark,
@@ -57,7 +60,7 @@ def prescription_rules() -> list:
     ]
 
 
-def prescriptions_stream_ingest(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = 4) -> DataFrame:
+def prescriptions_stream_ingest(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Ingest arriving prescription files: valid rows once per id, the rest quarantined with a reason."""
     table = ingest_with_quarantine(
         spark,

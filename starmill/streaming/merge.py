@@ -53,7 +53,11 @@ def stream_merge(
     """Fold newly arrived files into a keyed table; returns the table as stored."""
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        fold_into(batch, target, key, order_by, buckets)
+        batch.persist()
+        try:
+            fold_into(batch, target, key, order_by, buckets)
+        finally:
+            batch.unpersist()
 
     _run(arriving(spark, folder, schema, max_files_per_trigger), fold, checkpoint)
     stored = read_table(spark, target)
@@ -103,7 +107,11 @@ def continuous_revenue(
     """
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        touched = fold_into(batch, state, "deal_id", order_by, buckets)
+        batch.persist()
+        try:
+            touched = fold_into(batch, state, "deal_id", order_by, buckets)
+        finally:
+            batch.unpersist()
         if touched:
             current = read_buckets(spark, state, touched)
             replace_partitions(won_revenue_partials(current), partials, [BUCKET])
@@ -149,12 +157,15 @@ def ingest_with_quarantine(
         reason = F.when(violated, F.lit(text)) if reason is None else reason.when(violated, F.lit(text))
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        tagged = batch.withColumn("_reason", reason)
-        bad = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-        bad.withColumn("_batch", F.lit(epoch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("_batch").parquet(quarantine)
-        fold_into(tagged.where(F.col("_reason").isNull()).drop("_reason"), target, key, order_by, buckets)
+        tagged = batch.withColumn("_reason", reason).persist()
+        try:
+            bad = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+            bad.withColumn("_batch", F.lit(epoch_id)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("_batch").parquet(quarantine)
+            fold_into(tagged.where(F.col("_reason").isNull()).drop("_reason"), target, key, order_by, buckets)
+        finally:
+            tagged.unpersist()
 
     _run(arriving(spark, folder, schema, max_files_per_trigger), fold, checkpoint)
     stored = read_table(spark, target)
