@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.relational import BROADCAST_ROW_LIMIT, bounded_broadcast
+from starmill.operators.scans import carry_last
 
 UNKNOWN_MEMBER = "-1"
 
@@ -59,9 +60,9 @@ def join_as_of(
     unique on the left. When the versions fit a broadcast, each row meets
     only the versions of its own key in a broadcast join and the best one is
     kept. Beyond that size both sides are merged into one time-ordered
-    stream per key and the last version is carried forward with
-    ``last(..., ignorenulls)``, which never builds the pairs of a key's rows
-    and versions.
+    stream per key and the last version is carried forward, bucketed by day
+    so that a hot key is scanned in parallel; this never builds the pairs of
+    a key's rows and versions.
     """
     n = versions.limit(broadcast_limit + 1).count()
     if n <= broadcast_limit:
@@ -105,8 +106,7 @@ def _as_of_merge(df, versions, left_key, left_ts, right_key, right_ts, columns):
     )
     # Versions sort before rows at the same instant, so a version starting
     # exactly at a row's time applies to it.
-    w = Window.partitionBy("_k").orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = left.unionByName(right).withColumn("_last", F.last("_ver", ignorenulls=True).over(w))
+    merged = carry_last(left.unionByName(right), "_k", ["_t", "_side"], F.to_date("_t"), "_ver", "_last")
     rows = merged.where(F.col("_side") == 1)
     keyed = rows.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns], *[F.col(f"_last.{c}").alias(c) for c in columns])
     return keyed.unionByName(keyless)

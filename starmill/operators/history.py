@@ -20,6 +20,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from starmill.functions import row_hash, to_utc_instant
 from starmill.operators.relational import latest_per_key
+from starmill.operators.scans import lag_value, lead_value, prior_max
 
 ColumnLike = Column | str
 
@@ -39,8 +40,8 @@ def _micros(df: DataFrame, c: str) -> Column:
 
 
 def _close_intervals(versions: DataFrame, key: str, valid_from: str = VALID_FROM, valid_to: str = VALID_TO) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(valid_from)
-    return versions.withColumn(valid_to, F.lead(valid_from).over(w))
+    """Each version ends where the key's next version starts."""
+    return lead_value(versions.drop(valid_to), key, [valid_from], F.to_date(valid_from), valid_from, valid_to)
 
 
 def snapshot_by_timestamp(
@@ -86,9 +87,8 @@ def snapshot_by_timestamp(
             .drop("_hk", "_open_u")
         )
 
-    w = Window.partitionBy(key).orderBy(loaded_at, updated_at).rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.max(updated_at).over(w)
-    kept = cand.withColumn("_seen", seen).where(F.col("_seen").isNull() | (F.col(updated_at) > F.col("_seen")))
+    seen = prior_max(cand, key, [loaded_at, updated_at], F.to_date(loaded_at), updated_at, "_seen")
+    kept = seen.where(F.col("_seen").isNull() | (F.col(updated_at) > F.col("_seen")))
     new_versions = kept.drop("_seen").withColumn(VALID_FROM, F.col(updated_at)).withColumn(VALID_TO, F.lit(None).cast(feed.schema[updated_at].dataType))
 
     if history is None:
@@ -167,12 +167,10 @@ def snapshot_check(
             .withColumn("_old", F.lit(True))
         )
         seq = open_rows.unionByName(seq)
-    w = Window.partitionBy(key).orderBy(run_at, F.col("_old").desc())
-    same = F.lit(True)
-    for c in check_cols:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    first = F.lag(run_at).over(w).isNull()
-    kept = seq.withColumn("_open", first | ~same).where("_open").drop("_open", "_old")
+    # A carried open version goes before a revision run at the same time.
+    hashed = seq.withColumn("_check", row_hash(*check_cols)).withColumn("_seq", F.when(F.col("_old"), 0).otherwise(1))
+    prev = lag_value(hashed, key, [run_at, "_seq"], F.to_date(run_at), "_check", "_prev")
+    kept = prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("_check"))).drop("_prev", "_check", "_old", "_seq")
     versions = _close_intervals(kept.withColumn(VALID_FROM, F.col(run_at)), key)
     out = versions.select(*out_cols, VALID_FROM, VALID_TO)
     return out if closed is None else closed.unionByName(out)
@@ -199,10 +197,8 @@ def scd2_merge(
     cols = feed.columns
     pick = latest_per_key(feed, [key, updated_at], [loaded_at, *prefer])
     hashed = pick.withColumn(scd_key, row_hash(*tracked))
-    w = Window.partitionBy(key).orderBy(updated_at)
-    opened = hashed.withColumn("_prev", F.lag(scd_key).over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col(scd_key))
-    )
+    prev = lag_value(hashed, key, [updated_at], F.to_date(updated_at), scd_key, "_prev")
+    opened = prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(scd_key)))
     versions = _close_intervals(opened.drop("_prev").withColumn(VALID_FROM, F.col(updated_at)), key)
     return versions.select(*cols, VALID_FROM, VALID_TO, scd_key)
 

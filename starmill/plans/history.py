@@ -17,6 +17,7 @@ from starmill.operators.history import (
     snapshot_daily_replay,
 )
 from starmill.operators.relational import drop_copies, latest_per_key
+from starmill.operators.scans import lag_value, lead_value
 from starmill.plans.silver import DIM_PATIENT_SQL, LATEST_DEAL_SQL
 
 # Among contact rows with equal timestamps, the greatest content goes first.
@@ -124,21 +125,20 @@ def product_history_view(hist: DataFrame) -> DataFrame:
 
 
 def monthly_conversions(snapshots: DataFrame, stage: int = 6) -> DataFrame:
-    """Contacts entering a stage per month: a version at the stage whose previous version was elsewhere."""
-    from pyspark.sql import Window
+    """Contacts entering a stage per month: a version at the stage whose previous version was elsewhere.
 
-    w = Window.partitionBy("contact_id").orderBy("valid_from")
-    prev = F.lag("pipeline_stage_id").over(w)
-    first = F.row_number().over(w) == 1
-    entered = snapshots.select(
+    A first version has no previous stage, so it counts as an entry too.
+    """
+    prev = lag_value(
+        snapshots.select("contact_id", "valid_from", "pipeline_stage_id"),
         "contact_id",
-        "valid_from",
+        ["valid_from"],
+        utc_date("valid_from"),
         "pipeline_stage_id",
-        prev.alias("_prev"),
-        first.alias("_first"),
-    ).where(
-        (F.col("pipeline_stage_id") == F.lit(stage))
-        & (F.col("_first") | F.col("_prev").isNull() | (F.col("_prev") != F.lit(stage)))
+        "_prev",
+    )
+    entered = prev.where(
+        (F.col("pipeline_stage_id") == F.lit(stage)) & (F.col("_prev").isNull() | (F.col("_prev") != F.lit(stage)))
     )
     month = F.trunc(utc_date("valid_from"), "month").alias("month")
     return entered.groupBy(month).agg(F.count_distinct("contact_id").alias("converted_contacts"))
@@ -171,13 +171,10 @@ DEAL_VERSION_PICK = ("_loaded_at", "stage_id")
 
 def open_deal_backlog(deals: DataFrame, stages: DataFrame, start: date, end: date) -> DataFrame:
     """Deals open at the end of each day by their stage's closed flag."""
-    from pyspark.sql import Window
-
     from starmill.operators.relational import bounded_broadcast
 
     versions = latest_per_key(deals.select("deal_id", "updated_at", "_loaded_at", "stage_id"), ["deal_id", "updated_at"], DEAL_VERSION_PICK)
-    w = Window.partitionBy("deal_id").orderBy("updated_at")
-    spans = versions.withColumn("_next", F.lead("updated_at").over(w))
+    spans = lead_value(versions, "deal_id", ["updated_at"], F.to_date("updated_at"), "updated_at", "_next")
     open_stages = bounded_broadcast(stages.where(~F.col("is_closed")).select(F.col("stage_id").alias("_open_stage")))
     spans = spans.join(open_stages, spans["stage_id"] == open_stages["_open_stage"], "left_semi")
     return open_per_day(

@@ -13,14 +13,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions import classify_deal, map_labels, normalize_label, safe_divide, sla_bucket, to_utc_instant
+from starmill.functions import classify_deal, map_labels, normalize_label, safe_divide, sla_bucket, to_utc_instant, utc_date
+from starmill.operators.scans import lag_value, lead_value, running_sum
 from starmill.operators.dimensional import join_as_of, resolve_key, unknown_member
 from starmill.operators.relational import (
     bounded_broadcast,
     column_values,
     drop_copies,
     key_subset,
-    lag_lead_running,
     orphan_rows,
     pivot_values,
     relation_diff,
@@ -162,18 +162,20 @@ def top_products_per_country(spark: SparkSession, root: str, n: int = 3) -> Data
 
 
 def contact_deal_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Each known contact's deals in creation order, with neighbours' amounts and a running total.
+
+    The scans run per contact and creation day, so a contact with a large
+    share of all deals is still spread over many tasks.
+    """
     wh = Warehouse(spark, root)
     deals = wh.current_deals.join(wh.dim_patient.select("contact_id"), "contact_id", "left_semi")
-    seq = lag_lead_running(deals.select("deal_id", "contact_id", "created_at", "amount"), "contact_id", ["created_at", "deal_id"], "amount")
-    return seq.select(
-        "deal_id",
-        "contact_id",
-        "created_at",
-        "amount",
-        F.col("prev_amount"),
-        F.col("next_amount"),
-        F.col("running_amount"),
-    )
+    seq = deals.select("deal_id", "contact_id", "created_at", "amount")
+    order = ["created_at", "deal_id"]
+    day = utc_date("created_at")
+    seq = lag_value(seq, "contact_id", order, day, "amount", "prev_amount")
+    seq = lead_value(seq, "contact_id", order, day, "amount", "next_amount")
+    seq = running_sum(seq, "contact_id", order, day, "amount", "running_amount")
+    return seq.select("deal_id", "contact_id", "created_at", "amount", "prev_amount", "next_amount", "running_amount")
 
 
 def fct_deal_change_diff(spark: SparkSession, root: str) -> DataFrame:
