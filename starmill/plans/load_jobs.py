@@ -56,12 +56,26 @@ def deals_watermark_load(spark: SparkSession, root: str, cutoff: datetime = DEFA
     return spark.read.parquet(path)
 
 
+class FullRefreshForbidden(RuntimeError):
+    """Raised when a full refresh is asked for a table that must only grow incrementally."""
+
+
 def deals_merge_upsert(
-    spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF, full_refresh: bool = False
+    spark: SparkSession,
+    root: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    full_refresh: bool = False,
+    allow_full_refresh: bool = True,
 ) -> DataFrame:
-    """Upsert the current version of each deal loaded since the cutoff into the deal table."""
+    """Upsert the current version of each deal loaded since the cutoff into the deal table.
+
+    A full refresh ignores the stored state and rebuilds from every row,
+    unless the table forbids it.
+    """
     deals = Warehouse(spark, root).source("deals")
     folder = run_dir(spark, "deals_merge_upsert")
+    if full_refresh and not allow_full_refresh:
+        raise FullRefreshForbidden("deals table forbids a full refresh")
     if full_refresh:
         return write_table(_current(deals), f"{folder}/rebuilt")
     early, late = _split(deals, cutoff)

@@ -12,7 +12,7 @@ from starmill.sources.declared import (
 )
 from starmill.sources.sinks import (
     clustered_write,
-    comment_table,
+    materialize_table,
     materialize_view,
     replace_partitions,
     write_table,
@@ -24,7 +24,7 @@ __all__ = [
     "SOURCE_SCHEMAS",
     "UndeclaredSource",
     "clustered_write",
-    "comment_table",
+    "materialize_table",
     "materialize_view",
     "replace_partitions",
     "seed_load",

@@ -70,10 +70,50 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
-def comment_table(spark: SparkSession, name: str, comment: str, column_comments: Mapping[str, str] | None = None) -> None:
-    """Attach descriptions to a catalog table as table properties."""
-    props = {"comment": comment}
+def materialize_table(
+    df: DataFrame,
+    base: str,
+    name: str,
+    schema: str | None = None,
+    alias: str | None = None,
+    comment: str | None = None,
+    column_comments: Mapping[str, str] | None = None,
+    tags: Sequence[str] = (),
+    default_schema: str = "analytics",
+) -> DataFrame:
+    """Rebuild a model as a catalog table over Parquet files under ``base``.
+
+    A custom ``schema`` replaces the default one, and an ``alias`` renames
+    only the stored object (the model keeps its name). Descriptions and tags
+    become table properties and column comments. Every rebuild writes a new
+    folder and repoints the table, so readers never see a half-written
+    table and the previous folder stays intact.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    db = schema or default_schema
+    table = alias or name
+    location = f"{base.rstrip('/')}/{db}/{table}/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    qualified = f"`{db}`.`{table}`"
+    if spark.catalog.tableExists(f"{db}.{table}"):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(f"{db}.{table}")
+    else:
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+    if comment:
+        spark.sql(f"COMMENT ON TABLE {qualified} IS '{_quote(comment)}'")
+    props = {"model": name}
+    if tags:
+        props["tags"] = ",".join(tags)
+    assignments = ", ".join(f"'{k}' = '{_quote(v)}'" for k, v in props.items())
+    spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({assignments})")
     for col, text in (column_comments or {}).items():
-        props[f"comment.{col}"] = text
-    assignments = ", ".join(f"'{k}' = '{v.replace(chr(39), chr(39) * 2)}'" for k, v in props.items())
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({assignments})")
+        spark.sql(f"ALTER TABLE {qualified} ALTER COLUMN `{col}` COMMENT '{_quote(text)}'")
+    return spark.table(f"{db}.{table}")
+
+
+def _quote(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")

@@ -151,3 +151,14 @@ def test_microbatch_backfill_is_idempotent(spark):
     twice = microbatch_backfill(once, src, F.to_date("t"), start, end, per_day)
     assert _rows(once) == _rows(twice)
     assert {r["day"]: r["n"] for r in once.collect()} == {T0.date(): 2, start: 2, (T0 + timedelta(days=2)).date(): 2}
+
+
+def test_full_refresh_rebuilds_and_can_be_forbidden(spark, data_dir):
+    from starmill.plans.load_jobs import FullRefreshForbidden, deals_merge_upsert
+
+    root = f"{data_dir}/sf0.001"
+    merged = deals_merge_upsert(spark, root)
+    rebuilt = deals_merge_upsert(spark, root, full_refresh=True)
+    assert sorted(r["deal_id"] for r in merged.collect()) == sorted(r["deal_id"] for r in rebuilt.collect())
+    with pytest.raises(FullRefreshForbidden):
+        deals_merge_upsert(spark, root, full_refresh=True, allow_full_refresh=False)
