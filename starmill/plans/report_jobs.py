@@ -21,6 +21,7 @@ from starmill.operators.relational import (
     column_values,
     drop_copies,
     key_subset,
+    latest_per_key,
     orphan_rows,
     pivot_values,
     relation_diff,
@@ -300,6 +301,58 @@ def fct_prescription_unknown_member(spark: SparkSession, root: str) -> DataFrame
     return unknown_member(out, ["patient_key", "doctor_key", "product_key"])
 
 
+
+def deal_stage_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Pipeline velocity: how long deals stay in each stage.
+
+    A deal's versions are its rows with distinct ``updated_at`` (the last
+    loaded row counts when several share one). A version's span runs until
+    the deal's next version; the last version is still running and has no
+    duration. Per stage of the lookup: deals that had a version in it,
+    completed spans, and their average length in days.
+    """
+    from starmill.plans.history import DEAL_VERSION_PICK
+
+    wh = Warehouse(spark, root)
+    deals = wh.source("deals").select("deal_id", "updated_at", "_loaded_at", "stage_id")
+    versions = latest_per_key(deals, ["deal_id", "updated_at"], DEAL_VERSION_PICK)
+    spans = lead_value(versions, "deal_id", ["updated_at"], F.to_date("updated_at"), "updated_at", "_next")
+    seconds = F.unix_micros(to_utc_instant("_next")) - F.unix_micros(to_utc_instant("updated_at"))
+    per_stage = spans.groupBy("stage_id").agg(
+        F.count_distinct("deal_id").alias("deals"),
+        F.count("_next").alias("completed_spans"),
+        F.avg(seconds / F.lit(86_400_000_000.0)).alias("avg_days_in_stage"),
+    )
+    stages = bounded_broadcast(wh.source("pipeline_stages").select("stage_id", "stage_name"))
+    out = stages.join(per_stage, "stage_id", "left")
+    return out.select(
+        F.col("stage_id").alias("pipeline_stage_id"),
+        "stage_name",
+        F.coalesce("deals", F.lit(0)).cast("bigint").alias("deals"),
+        F.coalesce("completed_spans", F.lit(0)).cast("bigint").alias("completed_spans"),
+        "avg_days_in_stage",
+    )
+
+
+def ticket_sla_by_owner(spark: SparkSession, root: str) -> DataFrame:
+    """Help-desk service levels per assignee and priority.
+
+    Tickets, resolved tickets, resolved tickets that breached the service
+    level (more than three calendar days), and the average resolution days
+    of resolved tickets. Priority is compared trimmed and lower-cased;
+    unassigned tickets form their own row with a NULL owner.
+    """
+    tickets = Warehouse(spark, root).source("support_tickets")
+    days = F.datediff(F.to_date("resolved_at"), F.to_date("created_at"))
+    rows = tickets.select("owner_id", normalize_label("priority").alias("priority"), days.alias("_days"))
+    return rows.groupBy("owner_id", "priority").agg(
+        F.count("*").alias("tickets"),
+        F.count("_days").alias("resolved_tickets"),
+        F.count_if(F.col("_days").isNotNull() & (sla_bucket("_days") == "breached")).alias("breached_tickets"),
+        F.avg("_days").alias("avg_resolution_days"),
+    )
+
+
 # The reports in DuckDB SQL over the raw tables, written independently of
 # the DataFrame code above.
 DEALS_FOR_FIRST_CONTACTS_SQL = f"""
@@ -465,3 +518,27 @@ SELECT DISTINCT prescription_id,
            AS product_key
 FROM prescriptions
 """
+
+DEAL_STAGE_DURATIONS_SQL = """
+WITH v AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT deal_id, updated_at, stage_id,
+           row_number() OVER (PARTITION BY deal_id, updated_at ORDER BY _loaded_at DESC, stage_id DESC NULLS LAST) AS rn
+    FROM deals) WHERE rn = 1),
+s AS (SELECT *, lead(updated_at) OVER (PARTITION BY deal_id ORDER BY updated_at) AS next_u FROM v),
+agg AS (SELECT stage_id, count(DISTINCT deal_id) AS deals, count(next_u) AS completed_spans,
+               avg((epoch_us(next_u) - epoch_us(updated_at)) / 86400000000.0) AS avg_days_in_stage
+        FROM s GROUP BY stage_id)
+SELECT p.stage_id AS pipeline_stage_id, p.stage_name, coalesce(agg.deals, 0) AS deals,
+       coalesce(agg.completed_spans, 0) AS completed_spans, agg.avg_days_in_stage
+FROM pipeline_stages p LEFT JOIN agg ON agg.stage_id = p.stage_id
+"""
+
+TICKET_SLA_BY_OWNER_SQL = """
+WITH t AS (SELECT owner_id, lower(trim(priority)) AS priority,
+                  date_diff('day', CAST(created_at AS DATE), CAST(resolved_at AS DATE)) AS d
+           FROM support_tickets)
+SELECT owner_id, priority, count(*) AS tickets, count(d) AS resolved_tickets,
+       count(*) FILTER (WHERE d IS NOT NULL AND d > 3) AS breached_tickets, avg(d) AS avg_resolution_days
+FROM t GROUP BY owner_id, priority
+"""

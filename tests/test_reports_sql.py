@@ -27,6 +27,8 @@ CASES = [
     (R.fct_revenue, R.FCT_REVENUE_SQL),
     (R.orphan_deals, R.ORPHAN_DEALS_SQL),
     (R.fct_prescription_unknown_member, R.FCT_PRESCRIPTION_UNKNOWN_MEMBER_SQL),
+    (R.deal_stage_durations, R.DEAL_STAGE_DURATIONS_SQL),
+    (R.ticket_sla_by_owner, R.TICKET_SLA_BY_OWNER_SQL),
 ]
 
 
