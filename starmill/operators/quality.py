@@ -279,7 +279,9 @@ class Check:
     """A named check on one model.
 
     ``violations`` receives the built tables by name and returns the
-    violating rows; ``failures`` is their count.
+    violating rows; ``failures`` is their count. A check that judges each row
+    on its own may also give ``row_rule``, true on a violating row; the
+    suite then counts all such rules of a model in one scan.
     """
 
     name: str
@@ -287,6 +289,7 @@ class Check:
     column: str | None
     violations: Callable[[Mapping[str, DataFrame]], DataFrame]
     severity: str = "error"
+    row_rule: Column | None = None
 
 
 REPORT_SCHEMA = "check_name string, model string, column_name string, failures bigint, severity string, status string"
@@ -295,11 +298,16 @@ REPORT_SCHEMA = "check_name string, model string, column_name string, failures b
 def check_suite(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
     """One report row per check, all counted in a single job.
 
-    ``status`` is ``pass`` at zero failures, else ``warn`` or ``fail`` by
-    severity.
+    Row rules of the same model are counted together in one aggregate over
+    that model; the other checks each contribute a one-row count. ``status``
+    is ``pass`` at zero failures, else ``warn`` or ``fail`` by severity.
     """
     parts = []
+    by_model: dict[str, list[Check]] = {}
     for c in checks:
+        if c.row_rule is not None:
+            by_model.setdefault(c.model, []).append(c)
+            continue
         v = c.violations(tables)
         parts.append(
             v.agg(F.count("*").alias("failures")).select(
@@ -310,6 +318,22 @@ def check_suite(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Dat
                 F.lit(c.severity).alias("severity"),
             )
         )
+    for model, rules in by_model.items():
+        counts = tables[model].agg(*[F.count_if(F.coalesce(c.row_rule, F.lit(False))).alias(f"_r{i}") for i, c in enumerate(rules)])
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(c.name).alias("check_name"),
+                    F.lit(c.model).alias("model"),
+                    F.lit(c.column).cast("string").alias("column_name"),
+                    F.col(f"_r{i}").cast("bigint").alias("failures"),
+                    F.lit(c.severity).alias("severity"),
+                )
+                for i, c in enumerate(rules)
+            ]
+        )
+        parts.append(counts.select(F.inline(rows)))
+    order = {c.name: i for i, c in enumerate(checks)}
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -318,7 +342,8 @@ def check_suite(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Dat
         .when(F.col("severity") == "warn", F.lit("warn"))
         .otherwise(F.lit("fail"))
     )
-    return out.withColumn("status", status)
+    position = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
+    return out.withColumn("status", status).withColumn("_pos", position[F.col("check_name")]).orderBy("_pos").drop("_pos")
 
 
 def failing_rows(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:

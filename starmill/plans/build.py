@@ -27,8 +27,8 @@ from starmill.operators.quality import (
 )
 from starmill.plans import gold, silver, staging
 from starmill.plans.history import CONTACT_PREFER, snap_patients_view
-from starmill.session import run_dir
-from starmill.sources import materialize_view, source_scan, write_table
+from starmill.session import run_dir, shared_dir
+from starmill.sources import materialize_table, materialize_view, source_scan, write_table
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,14 @@ def _unique(model: str, column: str) -> Check:
 
 
 def _not_null(model: str, column: str, severity: str = "error") -> Check:
-    return Check(f"not_null_{model}_{column}", model, column, lambda t: check_not_null(t[model], column), severity)
+    return Check(
+        f"not_null_{model}_{column}",
+        model,
+        column,
+        lambda t: check_not_null(t[model], column),
+        severity,
+        row_rule=F.col(column).isNull(),
+    )
 
 
 def _relationship(model: str, column: str, parent: str, field: str) -> Check:
@@ -76,6 +83,7 @@ def silver_checks() -> list[Check]:
             "fct_prescription",
             "medication_type",
             lambda t: check_accepted_values(t["fct_prescription"], "medication_type", MEDICATION_TYPES),
+            row_rule=F.col("medication_type").isNotNull() & ~F.col("medication_type").isin(list(MEDICATION_TYPES)),
         ),
         _not_null("fct_prescription", "dosage_amount", severity="warn"),
     ]
@@ -249,31 +257,48 @@ MART_DEPENDENCIES = {
 }
 
 
+def publish_if_passing(
+    staged: Mapping[str, DataFrame], failed_checks: Mapping[str, int], base: str, schema: str = "gold"
+) -> list[dict]:
+    """Publish each staged table whose guarding checks all pass.
+
+    A published table is repointed to a new folder only after that folder
+    is complete. A table with failing checks is not touched, so its last
+    good version stays readable.
+    """
+    rows = []
+    for name, df in staged.items():
+        failed = int(failed_checks.get(name, 0))
+        if failed == 0:
+            materialize_table(df, base, name, schema=schema)
+        else:
+            log.warning("%s not published: %d failing checks on its inputs", name, failed)
+        rows.append({"mart": name, "failed_checks": failed, "published": failed == 0})
+    return rows
+
+
 def gated_publish_marts(spark: SparkSession, root: str, published: str | None = None, min_deal_amount: float = 0) -> DataFrame:
     """Publish each mart only when every error check on its inputs passes.
 
-    Marts are built into a staging folder first. A mart whose inputs fail an
-    error-severity check is not copied to the published folder, so the last
-    good version there stays readable; warnings do not block.
+    Dimensions and facts are built and checked first; marts are built into
+    a staging folder, then published into the gold schema of the catalog.
+    A mart whose inputs fail an error-severity check keeps its last good
+    version; warnings do not block.
     """
     folder = run_dir(spark, "gated_publish")
-    published = published or f"{folder}/published"
+    published = published or f"{shared_dir(spark)}/published"
     silver_models = [m for m in MODELS if m.name not in MART_DEPENDENCIES and m.name != "snap_patients"]
     _, check_rows, tables = build_models(spark, root, f"{folder}/silver", silver_models, min_deal_amount=min_deal_amount)
-    failed = {}
-    for mart, deps in MART_DEPENDENCIES.items():
-        failed[mart] = sum(1 for r in check_rows if r["model"] in deps and r["status"] == "fail")
-    rows = []
-    for m in MODELS:
-        if m.name not in MART_DEPENDENCIES:
-            continue
-        staged = write_table(m.build(tables, min_deal_amount), f"{folder}/staging/{m.name}")
-        ok = failed[m.name] == 0
-        if ok:
-            write_table(staged, f"{published}/{m.name}", name=m.name)
-        else:
-            log.warning("%s not published: %d failing checks on its inputs", m.name, failed[m.name])
-        rows.append({"mart": m.name, "failed_checks": failed[m.name], "published": ok})
+    failed = {
+        mart: sum(1 for r in check_rows if r["model"] in deps and r["status"] == "fail")
+        for mart, deps in MART_DEPENDENCIES.items()
+    }
+    staged = {
+        m.name: write_table(m.build(tables, min_deal_amount), f"{folder}/staging/{m.name}")
+        for m in MODELS
+        if m.name in MART_DEPENDENCIES
+    }
+    rows = publish_if_passing(staged, failed, published)
     return spark.createDataFrame(rows, "mart string, failed_checks bigint, published boolean")
 
 

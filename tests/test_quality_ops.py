@@ -122,3 +122,23 @@ def test_suite_statuses_and_failure_store(spark):
     assert report == {"unique_t_k": (1, "fail"), "not_null_t_dose": (1, "warn"), "not_null_t_k": (0, "pass")}
     stored = failing_rows(checks, {"t": df}).collect()
     assert sorted(r["check_name"] for r in stored) == ["not_null_t_dose", "unique_t_k"]
+
+
+def test_fused_row_rules_count_like_their_violations(spark):
+    df = spark.createDataFrame([(1, None, "x"), (2, 2.0, None), (None, None, "y")], "k bigint, dose double, t string")
+    checks = [
+        Check("nn_k", "t", "k", lambda t: check_not_null(t["t"], "k"), row_rule=F.col("k").isNull()),
+        Check("nn_dose", "t", "dose", lambda t: check_not_null(t["t"], "dose"), "warn", row_rule=F.col("dose").isNull()),
+        Check(
+            "av_t",
+            "t",
+            "t",
+            lambda t: check_accepted_values(t["t"], "t", ["x"]),
+            row_rule=F.col("t").isNotNull() & ~F.col("t").isin("x"),
+        ),
+        Check("u_k", "t", "k", lambda t: check_unique(t["t"], "k")),
+    ]
+    report = [(r["check_name"], r["failures"], r["status"]) for r in check_suite(checks, {"t": df}).collect()]
+    assert report == [("nn_k", 1, "fail"), ("nn_dose", 2, "warn"), ("av_t", 1, "fail"), ("u_k", 0, "pass")]
+    for c in checks:
+        assert dict((n, f) for n, f, _ in report)[c.name] == c.violations({"t": df}).count()
