@@ -8,20 +8,29 @@ table with one row per key and bucket carries values across buckets. The
 carried table has one row per bucket a key actually uses, so its per-key
 windows stay small however many rows a key has.
 
-Every function takes the ordering columns and a bucket expression that is
-non-decreasing along that order.
+The window, the per-bucket aggregate and the join that brings the carried
+values back all use the same partition columns, so the large side is
+shuffled once per scan; only the small carried table moves again. NULL
+keys form one group, as in a window.
+
+Every function takes the ordering columns and a date-valued bucket
+expression that is non-decreasing along that order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
 ColumnLike = Column | str
 
 BUCKET = "_scan_bucket"
+# Stands in for a NULL bucket; it sorts before every real date, as NULL does.
+NULL_BUCKET = date(1, 1, 1)
 
 
 def _col(c: ColumnLike) -> Column:
@@ -32,128 +41,134 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _prepare(df: DataFrame, bucket: Column) -> DataFrame:
-    return df.withColumn(BUCKET, bucket)
+def _default(dtype) -> Column:
+    if isinstance(dtype, NumericType):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, StringType):
+        return F.lit("")
+    if isinstance(dtype, BooleanType):
+        return F.lit(False)
+    return F.lit(None).cast(dtype)
+
+
+def _prepare(df: DataFrame, keys: list[str], bucket: Column) -> tuple[DataFrame, list[str]]:
+    """Add non-NULL partition columns: each key with a NULL flag, and the bucket."""
+    parts = []
+    out = df
+    for i, k in enumerate(keys):
+        out = out.withColumn(f"_scan_k{i}", F.coalesce(F.col(k), _default(df.schema[k].dataType)))
+        out = out.withColumn(f"_scan_n{i}", F.col(k).isNull())
+        parts += [f"_scan_k{i}", f"_scan_n{i}"]
+    out = out.withColumn(BUCKET, F.coalesce(bucket.cast("date"), F.lit(NULL_BUCKET.isoformat()).cast("date")))
+    return out, parts
+
+
+def _block_window(parts: list[str], order: Sequence[ColumnLike]) -> Window:
+    return Window.partitionBy(*parts, BUCKET).orderBy(*[_col(o) for o in order])
+
+
+def _key_window(parts: list[str]) -> Window:
+    return Window.partitionBy(*parts).orderBy(BUCKET)
 
 
-def _block_window(keys: list[str], order: Sequence[ColumnLike]) -> Window:
-    return Window.partitionBy(*keys, BUCKET).orderBy(*[_col(o) for o in order])
+def _carry(df: DataFrame, parts: list[str], table: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Attach per-bucket carried values with a plain equi-join on the partition columns."""
+    return df.join(table.select(*parts, BUCKET, *cols), on=[*parts, BUCKET], how="left")
 
 
-def _carry(df: DataFrame, keys: list[str], table: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Attach per-bucket carried values.
+def _drop(df: DataFrame, parts: list[str], *names: str) -> DataFrame:
+    return df.drop(*parts, BUCKET, *names)
 
-    The join key includes the bucket, so a hot key spreads over many join
-    partitions. NULL keys and buckets match each other, as rows of one
-    window partition would.
-    """
-    names = [*keys, BUCKET]
-    t = table.select(*[F.col(n).alias(f"_scan_c{i}") for i, n in enumerate(names)], *cols)
-    cond = None
-    for i, n in enumerate(names):
-        c = df[n].eqNullSafe(t[f"_scan_c{i}"])
-        cond = c if cond is None else cond & c
-    return df.join(t, cond, "left").drop(*[f"_scan_c{i}" for i in range(len(names))])
+
+def _edge_row(order: Sequence[ColumnLike], value: ColumnLike) -> Column:
+    return F.struct(*[_col(o) for o in order], _col(value).alias("_scan_v"))
 
 
 def lead_value(
     df: DataFrame, key: str | Sequence[str], order: Sequence[ColumnLike], bucket: Column, value: str, out: str
 ) -> DataFrame:
     """``out`` = ``value`` of the next row of the same key in order, NULL for the last."""
-    keys = _keys(key)
-    b = _prepare(df, bucket)
-    w = _block_window(keys, order)
-    b = b.withColumn("_scan_in", F.lead(value).over(w)).withColumn("_scan_last", F.lead(F.lit(1)).over(w).isNull())
-    firsts = b.groupBy(*keys, BUCKET).agg(F.min(F.struct(*[_col(o) for o in order], F.col(value).alias("_scan_v"))).alias("_scan_f"))
-    nxt = firsts.withColumn("_scan_next", F.lead("_scan_f._scan_v").over(Window.partitionBy(*keys).orderBy(BUCKET)))
-    joined = _carry(b, keys, nxt, ["_scan_next"])
-    return joined.withColumn(out, F.when(F.col("_scan_last"), F.col("_scan_next")).otherwise(F.col("_scan_in"))).drop(
-        "_scan_in", "_scan_last", "_scan_next", BUCKET
-    )
+    b, parts = _prepare(df, _keys(key), bucket)
+    w = _block_window(parts, order)
+    b = b.withColumn("_scan_in", F.lead(value).over(w)).withColumn("_scan_tail", F.lead(F.lit(1)).over(w).isNull())
+    heads = b.groupBy(*parts, BUCKET).agg(F.min(_edge_row(order, value)).alias("_scan_h"))
+    nxt = heads.withColumn("_scan_next", F.lead("_scan_h._scan_v").over(_key_window(parts)))
+    joined = _carry(b, parts, nxt, ["_scan_next"])
+    result = F.when(F.col("_scan_tail"), F.col("_scan_next")).otherwise(F.col("_scan_in"))
+    return _drop(joined.withColumn(out, result), parts, "_scan_in", "_scan_tail", "_scan_next")
 
 
 def lag_value(
     df: DataFrame, key: str | Sequence[str], order: Sequence[ColumnLike], bucket: Column, value: str, out: str
 ) -> DataFrame:
     """``out`` = ``value`` of the previous row of the same key in order, NULL for the first."""
-    keys = _keys(key)
-    b = _prepare(df, bucket)
-    w = _block_window(keys, order)
-    b = b.withColumn("_scan_in", F.lag(value).over(w)).withColumn("_scan_first", F.lag(F.lit(1)).over(w).isNull())
-    lasts = b.groupBy(*keys, BUCKET).agg(F.max(F.struct(*[_col(o) for o in order], F.col(value).alias("_scan_v"))).alias("_scan_l"))
-    prev = lasts.withColumn("_scan_prev", F.lag("_scan_l._scan_v").over(Window.partitionBy(*keys).orderBy(BUCKET)))
-    joined = _carry(b, keys, prev, ["_scan_prev"])
-    return joined.withColumn(out, F.when(F.col("_scan_first"), F.col("_scan_prev")).otherwise(F.col("_scan_in"))).drop(
-        "_scan_in", "_scan_first", "_scan_prev", BUCKET
-    )
+    b, parts = _prepare(df, _keys(key), bucket)
+    w = _block_window(parts, order)
+    b = b.withColumn("_scan_in", F.lag(value).over(w)).withColumn("_scan_head", F.lag(F.lit(1)).over(w).isNull())
+    tails = b.groupBy(*parts, BUCKET).agg(F.max(_edge_row(order, value)).alias("_scan_t"))
+    prev = tails.withColumn("_scan_prev", F.lag("_scan_t._scan_v").over(_key_window(parts)))
+    joined = _carry(b, parts, prev, ["_scan_prev"])
+    result = F.when(F.col("_scan_head"), F.col("_scan_prev")).otherwise(F.col("_scan_in"))
+    return _drop(joined.withColumn(out, result), parts, "_scan_in", "_scan_head", "_scan_prev")
 
 
 def is_first(df: DataFrame, key: str | Sequence[str], order: Sequence[ColumnLike], bucket: Column, out: str) -> DataFrame:
     """``out`` is true on the first row of each key in order."""
-    keys = _keys(key)
-    b = _prepare(df, bucket)
-    w = _block_window(keys, order)
-    first_bucket = b.groupBy(*keys).agg(F.min(BUCKET).alias("_scan_fb"))
-    b = b.withColumn("_scan_first_in", F.row_number().over(w) == 1)
-    joined = b.join(first_bucket, on=keys, how="left")
-    return joined.withColumn(out, F.col("_scan_first_in") & (F.col(BUCKET).eqNullSafe(F.col("_scan_fb")))).drop(
-        "_scan_first_in", "_scan_fb", BUCKET
-    )
+    b, parts = _prepare(df, _keys(key), bucket)
+    b = b.withColumn("_scan_head", F.row_number().over(_block_window(parts, order)) == 1)
+    buckets = b.groupBy(*parts, BUCKET).agg(F.count(F.lit(1)).alias("_scan_n"))
+    buckets = buckets.withColumn("_scan_first_bucket", F.row_number().over(_key_window(parts)) == 1)
+    joined = _carry(b, parts, buckets, ["_scan_first_bucket"])
+    return _drop(joined.withColumn(out, F.col("_scan_head") & F.col("_scan_first_bucket")), parts, "_scan_head", "_scan_first_bucket")
 
 
 def running_sum(
     df: DataFrame, key: str | Sequence[str], order: Sequence[ColumnLike], bucket: Column, value: str, out: str
 ) -> DataFrame:
     """``out`` = sum of ``value`` from the key's first row up to and including this one."""
-    keys = _keys(key)
-    b = _prepare(df, bucket)
-    w = _block_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b, parts = _prepare(df, _keys(key), bucket)
+    w = _block_window(parts, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     b = b.withColumn("_scan_in", F.sum(value).over(w))
-    totals = b.groupBy(*keys, BUCKET).agg(F.sum(value).alias("_scan_t"))
+    totals = b.groupBy(*parts, BUCKET).agg(F.sum(value).alias("_scan_t"))
     before = totals.withColumn(
-        "_scan_before",
-        F.sum("_scan_t").over(Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
+        "_scan_before", F.sum("_scan_t").over(_key_window(parts).rowsBetween(Window.unboundedPreceding, -1))
+    )
+    joined = _carry(b, parts, before, ["_scan_before"])
+    total = (
+        F.when(F.col("_scan_before").isNull(), F.col("_scan_in"))
+        .when(F.col("_scan_in").isNull(), F.col("_scan_before"))
+        .otherwise(F.col("_scan_before") + F.col("_scan_in"))
     )
-    joined = _carry(b, keys, before, ["_scan_before"])
-    total = F.when(F.col("_scan_before").isNull(), F.col("_scan_in")).when(F.col("_scan_in").isNull(), F.col("_scan_before"))
-    return joined.withColumn(out, total.otherwise(F.col("_scan_before") + F.col("_scan_in"))).drop("_scan_in", "_scan_before", BUCKET)
+    return _drop(joined.withColumn(out, total), parts, "_scan_in", "_scan_before")
 
 
 def prior_max(
     df: DataFrame, key: str | Sequence[str], order: Sequence[ColumnLike], bucket: Column, value: str, out: str
 ) -> DataFrame:
     """``out`` = greatest ``value`` among the key's earlier rows, NULL for the first row."""
-    keys = _keys(key)
-    b = _prepare(df, bucket)
-    w = _block_window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
+    b, parts = _prepare(df, _keys(key), bucket)
+    w = _block_window(parts, order).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumn("_scan_in", F.max(value).over(w))
-    maxima = b.groupBy(*keys, BUCKET).agg(F.max(value).alias("_scan_m"))
+    maxima = b.groupBy(*parts, BUCKET).agg(F.max(value).alias("_scan_m"))
     before = maxima.withColumn(
-        "_scan_before",
-        F.max("_scan_m").over(Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
+        "_scan_before", F.max("_scan_m").over(_key_window(parts).rowsBetween(Window.unboundedPreceding, -1))
     )
-    joined = _carry(b, keys, before, ["_scan_before"])
-    return joined.withColumn(out, F.greatest("_scan_in", "_scan_before")).drop("_scan_in", "_scan_before", BUCKET)
+    joined = _carry(b, parts, before, ["_scan_before"])
+    return _drop(joined.withColumn(out, F.greatest("_scan_in", "_scan_before")), parts, "_scan_in", "_scan_before")
 
 
 def carry_last(
     df: DataFrame, key: str | Sequence[str], order: Sequence[ColumnLike], bucket: Column, value: str, out: str
 ) -> DataFrame:
     """``out`` = the last non-NULL ``value`` of the key up to and including this row."""
-    keys = _keys(key)
-    b = _prepare(df, bucket)
-    w = _block_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b, parts = _prepare(df, _keys(key), bucket)
+    w = _block_window(parts, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     b = b.withColumn("_scan_in", F.last(value, ignorenulls=True).over(w))
-    own = b.where(F.col(value).isNotNull()).groupBy(*keys, BUCKET).agg(
-        F.max(F.struct(*[_col(o) for o in order], F.col(value).alias("_scan_v"))).alias("_scan_l")
-    )
-    buckets = b.groupBy(*keys, BUCKET).agg(F.count("*").alias("_scan_n"))
-    per_bucket = _carry(buckets, keys, own.select(*keys, BUCKET, F.col("_scan_l._scan_v").alias("_scan_own")), ["_scan_own"])
-    into = per_bucket.withColumn(
+    own = F.max(F.when(F.col(value).isNotNull(), _edge_row(order, value)))
+    tails = b.groupBy(*parts, BUCKET).agg(own.alias("_scan_l"))
+    into = tails.withColumn(
         "_scan_into",
-        F.last("_scan_own", ignorenulls=True).over(
-            Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        ),
+        F.last("_scan_l._scan_v", ignorenulls=True).over(_key_window(parts).rowsBetween(Window.unboundedPreceding, -1)),
     )
-    joined = _carry(b, keys, into, ["_scan_into"])
-    return joined.withColumn(out, F.coalesce("_scan_in", "_scan_into")).drop("_scan_in", "_scan_into", BUCKET)
+    joined = _carry(b, parts, into, ["_scan_into"])
+    return _drop(joined.withColumn(out, F.coalesce("_scan_in", "_scan_into")), parts, "_scan_in", "_scan_into")

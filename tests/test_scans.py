@@ -45,3 +45,26 @@ def test_bucketed_scans_equal_plain_windows(spark):
     assert _as_dict(prior_max(df, "k", order, bucket, "v", "pmax"), "pmax") == _as_dict(plain, "pmax")
     assert _as_dict(carry_last(df, "k", order, bucket, "v", "last"), "last") == _as_dict(plain, "last")
     assert _as_dict(is_first(df, "k", order, bucket, "first"), "first") == _as_dict(plain, "first")
+
+
+def test_null_keys_and_buckets_scan_as_one_group(spark):
+    rows = [(None, T0 + timedelta(days=d), i, i) for i, d in enumerate([0, 1, 1, 5])] + [
+        (1, None, 10, 7),
+        (1, T0, 11, 8),
+        (1, T0 + timedelta(days=3), 12, None),
+    ]
+    df = spark.createDataFrame(rows, "k bigint, t timestamp_ntz, id bigint, v bigint")
+    w = Window.partitionBy("k").orderBy("t", "id")
+    plain = df.withColumn("lag", F.lag("v").over(w)).withColumn("run", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    bucket = F.to_date("t")
+    assert _as_dict(lag_value(df, "k", ["t", "id"], bucket, "v", "lag"), "lag") == _as_dict(plain, "lag")
+    assert _as_dict(running_sum(df, "k", ["t", "id"], bucket, "v", "run"), "run") == _as_dict(plain, "run")
+
+
+def test_scan_joins_back_without_reshuffling_the_rows(spark):
+    df = _data(spark)
+    out = lag_value(df, "k", ["t", "id"], F.to_date("t"), "v", "lag")
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    # a plain equi-join on the window's own partition columns, never a NULL-safe one
+    assert "<=>" not in plan
+    assert "_scan_k0" in plan and "_scan_bucket" in plan
