@@ -142,7 +142,7 @@ def snapshot_daily_replay(
 def snapshot_check(
     revisions: DataFrame,
     key: str,
-    check_cols: Sequence[str],
+    check_cols: Sequence[str] | str,
     run_at: str,
     history: DataFrame | None = None,
 ) -> DataFrame:
@@ -151,10 +151,14 @@ def snapshot_check(
     Revisions apply in ``run_at`` order; each key's first revision opens a
     version, and a later one opens a new version, closing the open one at
     its ``run_at``, only when a checked column differs (NULL equals NULL).
-    ``valid_from`` is the opening revision's ``run_at``. With ``history``
-    the open versions of an earlier run are carried into the comparison.
+    ``valid_from`` is the opening revision's ``run_at``. ``check_cols``
+    may be ``"all"``: every column but the key and ``run_at``. With
+    ``history`` the open versions of an earlier run are carried into the
+    comparison.
     """
     cols = revisions.columns
+    if check_cols == "all":
+        check_cols = [c for c in cols if c not in (key, run_at)]
     out_cols = [c for c in cols if c != run_at]
     seq = revisions.withColumn("_old", F.lit(False))
     closed = None

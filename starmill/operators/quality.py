@@ -288,8 +288,31 @@ class Check:
     model: str
     column: str | None
     violations: Callable[[Mapping[str, DataFrame]], DataFrame]
-    severity: str = "error"
+    severity: str | None = "error"
     row_rule: Column | None = None
+    warn_if: int = 0
+    error_if: int = 0
+
+
+# Default severity of a model's checks by layer, from the model's name prefix.
+LAYER_PREFIXES = {"stg_": "staging", "dim_": "silver", "fct_": "silver", "mrt_": "gold", "snap_": "snapshots"}
+
+
+def with_severity(
+    checks: Sequence[Check], layers: Mapping[str, str] | None = None, project: str = "error"
+) -> list[Check]:
+    """Fill checks without a severity: the model's layer default, else the project default."""
+    from dataclasses import replace
+
+    layers = dict(layers or {})
+    out = []
+    for c in checks:
+        if c.severity is not None:
+            out.append(c)
+            continue
+        layer = next((name for prefix, name in LAYER_PREFIXES.items() if c.model.startswith(prefix)), None)
+        out.append(replace(c, severity=layers.get(layer, project)))
+    return out
 
 
 REPORT_SCHEMA = "check_name string, model string, column_name string, failures bigint, severity string, status string"
@@ -315,7 +338,7 @@ def check_suite(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Dat
                 F.lit(c.model).alias("model"),
                 F.lit(c.column).cast("string").alias("column_name"),
                 "failures",
-                F.lit(c.severity).alias("severity"),
+                F.lit(c.severity or "error").alias("severity"),
             )
         )
     for model, rules in by_model.items():
@@ -327,7 +350,7 @@ def check_suite(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Dat
                     F.lit(c.model).alias("model"),
                     F.lit(c.column).cast("string").alias("column_name"),
                     F.col(f"_r{i}").cast("bigint").alias("failures"),
-                    F.lit(c.severity).alias("severity"),
+                    F.lit(c.severity or "error").alias("severity"),
                 )
                 for i, c in enumerate(rules)
             ]
@@ -337,10 +360,14 @@ def check_suite(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Dat
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    # An error check fails above its error_if count and warns above its
+    # warn_if count; a warn check only warns.
+    warn_if = F.create_map(*[x for c in checks for x in (F.lit(c.name), F.lit(c.warn_if))])[F.col("check_name")]
+    error_if = F.create_map(*[x for c in checks for x in (F.lit(c.name), F.lit(c.error_if))])[F.col("check_name")]
     status = (
-        F.when(F.col("failures") == 0, F.lit("pass"))
-        .when(F.col("severity") == "warn", F.lit("warn"))
-        .otherwise(F.lit("fail"))
+        F.when((F.col("severity") == "error") & (F.col("failures") > error_if), F.lit("fail"))
+        .when(F.col("failures") > warn_if, F.lit("warn"))
+        .otherwise(F.lit("pass"))
     )
     position = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
     return out.withColumn("status", status).withColumn("_pos", position[F.col("check_name")]).orderBy("_pos").drop("_pos")

@@ -216,3 +216,12 @@ def test_daily_state_and_open_per_day_match_brute_force(spark):
     for k, day, s in want:
         want_counts[day] = want_counts.get(day, 0) + (s == "open")
     assert counts == {d: want_counts.get(d, 0) for d in counts} and len(counts) == (end - start).days + 1
+
+
+def test_snapshot_check_on_all_columns(spark):
+    revs = spark.createDataFrame(
+        [(1, "a", 1.0, _hours(1)), (1, "b", 1.0, _hours(2)), (1, "b", 1.0, _hours(3))],
+        "k bigint, name string, price double, run_at timestamp_ntz",
+    )
+    got = sorted((r["valid_from"], r["name"]) for r in snapshot_check(revs, "k", "all", "run_at").collect())
+    assert got == [(_hours(1), "a"), (_hours(2), "b")]

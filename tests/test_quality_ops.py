@@ -142,3 +142,19 @@ def test_fused_row_rules_count_like_their_violations(spark):
     assert report == [("nn_k", 1, "fail"), ("nn_dose", 2, "warn"), ("av_t", 1, "fail"), ("u_k", 0, "pass")]
     for c in checks:
         assert dict((n, f) for n, f, _ in report)[c.name] == c.violations({"t": df}).count()
+
+
+def test_thresholds_and_layered_severity(spark):
+    from starmill.operators.quality import with_severity
+
+    df = spark.createDataFrame([(None,), (None,), (None,), (1,)], "k bigint")
+    checks = [
+        Check("a", "dim_t", "k", lambda t: check_not_null(t["dim_t"], "k"), warn_if=1, error_if=5),
+        Check("b", "dim_t", "k", lambda t: check_not_null(t["dim_t"], "k"), warn_if=1, error_if=2),
+        Check("c", "dim_t", "k", lambda t: check_not_null(t["dim_t"], "k"), severity=None),
+        Check("d", "mrt_t", "k", lambda t: check_not_null(t["mrt_t"], "k"), severity=None),
+    ]
+    resolved = with_severity(checks, layers={"silver": "warn"}, project="error")
+    assert [c.severity for c in resolved] == ["error", "error", "warn", "error"]
+    report = {r["check_name"]: r["status"] for r in check_suite(resolved, {"dim_t": df, "mrt_t": df}).collect()}
+    assert report == {"a": "warn", "b": "fail", "c": "warn", "d": "fail"}
