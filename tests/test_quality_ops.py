@@ -138,8 +138,8 @@ def test_fused_row_rules_count_like_their_violations(spark):
         ),
         Check("u_k", "t", "k", lambda t: check_unique(t["t"], "k")),
     ]
-    report = [(r["check_name"], r["failures"], r["status"]) for r in check_suite(checks, {"t": df}).collect()]
-    assert report == [("nn_k", 1, "fail"), ("nn_dose", 2, "warn"), ("av_t", 1, "fail"), ("u_k", 0, "pass")]
+    report = sorted((r["check_name"], r["failures"], r["status"]) for r in check_suite(checks, {"t": df}).collect())
+    assert report == sorted([("nn_k", 1, "fail"), ("nn_dose", 2, "warn"), ("av_t", 1, "fail"), ("u_k", 0, "pass")])
     for c in checks:
         assert dict((n, f) for n, f, _ in report)[c.name] == c.violations({"t": df}).count()
 
