@@ -111,6 +111,30 @@ def column_values(df: DataFrame, column: ColumnLike, name: str = "value") -> Dat
     return df.select(_col(column).alias(name)).where(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("rows"))
 
 
+class TooManyValues(ValueError):
+    """Raised when a column has more distinct values than a pivot may take."""
+
+
+def distinct_values(df: DataFrame, column: ColumnLike, limit: int = 100) -> list:
+    """The distinct non-NULL values of a column, sorted, to name pivot columns.
+
+    At most ``limit + 1`` values reach the driver; more than ``limit`` is an
+    error rather than a silently truncated pivot.
+    """
+    values = [
+        r[0]
+        for r in df.select(_col(column).alias("_value"))
+        .where(F.col("_value").isNotNull())
+        .distinct()
+        .orderBy("_value")
+        .limit(limit + 1)
+        .collect()
+    ]
+    if len(values) > limit:
+        raise TooManyValues(f"more than {limit} distinct values; pass the values to pivot explicitly")
+    return values
+
+
 def pivot_values(
     df: DataFrame, keys: Sequence[str], pivot_col: ColumnLike, values: Sequence, measure: Column, fill=0
 ) -> DataFrame:

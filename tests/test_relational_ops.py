@@ -124,3 +124,15 @@ def test_lookup_and_unknown_member(spark):
     assert got == [(1, "A", "Alpha"), (2, "Z", None), (3, None, None)]
     keys = spark.createDataFrame([(1, None), (2, "k")], "id bigint, key string")
     assert _rows(unknown_member(keys, ["key"])) == [(1, "-1"), (2, "k")]
+
+
+def test_distinct_values_drive_a_pivot_and_are_capped(spark):
+    from starmill.operators.relational import TooManyValues, distinct_values, pivot_values
+
+    df = spark.createDataFrame([("DE", "tablet", 2), ("DE", "capsule", 1), ("FR", "tablet", None), (None, None, 5)], "c string, t string, q bigint")
+    values = distinct_values(df, "t")
+    assert values == ["capsule", "tablet"]
+    got = sorted(tuple(r) for r in pivot_values(df, ["c"], "t", values, F.sum("q")).collect() if r["c"])
+    assert got == [("DE", 1, 2), ("FR", 0, 0)]
+    with pytest.raises(TooManyValues):
+        distinct_values(df, "t", limit=1)
