@@ -104,7 +104,7 @@ def _contact_history(t, _):
     return snap_patients_view(snapshot_by_timestamp(t["contacts"], "id", "updated_at", "_loaded_at", CONTACT_PREFER))
 
 
-# The exercise project in dependency order. Builders read raw sources by
+# The warehouse models in dependency order. Builders read raw sources by
 # table name and upstream models by model name.
 MODELS: tuple[Model, ...] = (
     Model("stg_contacts", "view", (), lambda t, m: staging.stg_contacts(t["contacts"])),

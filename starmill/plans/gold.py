@@ -78,8 +78,8 @@ def mrt_patient_prescriptions(patients: DataFrame, prescriptions: DataFrame) ->
     )
 
 
-# The marts in DuckDB SQL, joined the way the exercise project writes them
-# (dimension first, left joins, distinct counts), over the SQL of the facts.
+# The marts in DuckDB SQL, stated the direct way (dimension first, left
+# joins, distinct counts), over the SQL of the facts.
 MRT_DEALS_FUNNEL_SQL = f"""
 WITH f AS ({FCT_DEAL_SQL})
 SELECT s.stage_name, s.sort_order, s.probability, s.is_closed,

@@ -1,4 +1,4 @@
-"""The exercise warehouse wired together over one folder of raw tables.
+"""The health-commerce warehouse wired together over one folder of raw tables.
 
 ``Warehouse`` builds each model lazily from the declared sources and reuses
 the same DataFrame wherever a model is read again, so one job that needs a
