@@ -154,10 +154,10 @@ def check_row_count(df: DataFrame, min_value: int | None = 1, max_value: int | N
 
 
 def check_row_count_match(a: DataFrame, b: DataFrame, a_name: str = "left_rows", b_name: str = "right_rows") -> DataFrame:
-    """One row comparing two counts; both sides are single-row aggregates."""
-    left = a.agg(F.count("*").alias(a_name))
-    right = b.agg(F.count("*").alias(b_name))
-    return left.crossJoin(right).withColumn("matches", F.col(a_name) == F.col(b_name))
+    """One row comparing the row counts of two tables, counted in one aggregate over both."""
+    sides = a.select(F.lit(True).alias("_left")).unionByName(b.select(F.lit(False).alias("_left")))
+    counts = sides.agg(F.count_if(F.col("_left")).alias(a_name), F.count_if(~F.col("_left")).alias(b_name))
+    return counts.withColumn("matches", F.col(a_name) == F.col(b_name))
 
 
 def check_orphan_rate(df: DataFrame, column: str, to: DataFrame, field: str, max_share: float) -> DataFrame:

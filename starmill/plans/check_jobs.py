@@ -28,6 +28,7 @@ from starmill.operators.quality import (
     check_regex,
     check_relationships,
     check_row_count,
+    check_row_count_match,
     check_rows,
     check_unique,
     check_unique_combination,
@@ -168,9 +169,9 @@ def check_email_format(spark: SparkSession, root: str) -> DataFrame:
 
 def check_fact_row_count_match(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    fact = wh.fct_prescription.agg(F.count("*").alias("fact_rows"))
-    ids = wh.source("prescriptions").agg(F.count_distinct("prescription_id").alias("source_ids"))
-    return fact.crossJoin(ids).withColumn("matches", F.col("fact_rows") == F.col("source_ids"))
+    return check_row_count_match(
+        wh.fct_prescription, wh.source("prescriptions").select("prescription_id").distinct(), "fact_rows", "source_ids"
+    )
 
 
 def enforce_fct_deal_contract(spark: SparkSession, root: str, min_deal_amount: float = 0) -> DataFrame:

@@ -19,6 +19,7 @@ from starmill.operators.dimensional import join_as_of, resolve_key, unknown_memb
 from starmill.operators.relational import (
     bounded_broadcast,
     column_values,
+    distinct_values,
     drop_copies,
     key_subset,
     latest_per_key,
@@ -55,7 +56,12 @@ def deals_for_first_contacts(spark: SparkSession, root: str, n: int = 100) -> Da
 
 
 def doctor_category_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Prescriptions per doctor and product category, zero-filled over the full grid."""
+    """Prescriptions per doctor and product category, zero-filled over the full grid.
+
+    Counts are reduced to (owner, product) before meeting the catalogue, so
+    the shared desk that signs a large share of prescriptions is summed
+    map-side.
+    """
     wh = Warehouse(spark, root)
     per_owner_product = (
         wh.distinct_prescriptions.where(F.col("owner_id").isNotNull())
@@ -68,9 +74,10 @@ def doctor_category_coverage(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("owner_id", "category_code")
         .agg(F.sum("_n").alias("_n"))
     )
-    grid = wh.dim_doctor.select("doctor_id").crossJoin(
-        bounded_broadcast(wh.source("product_categories").select("category_code"))
-    )
+    # The category lookup is fixed and small: its codes (checked in number)
+    # become a literal array that every doctor row expands, with no join.
+    codes = distinct_values(wh.source("product_categories"), "category_code", limit=1000)
+    grid = wh.dim_doctor.select("doctor_id", F.explode(F.array(*[F.lit(c) for c in codes])).alias("category_code"))
     out = grid.join(
         counts,
         (grid["doctor_id"] == counts["owner_id"]) & (grid["category_code"] == counts["category_code"]),
