@@ -66,72 +66,105 @@ def stream_merge(
     return stored.select(*schema.fieldNames())
 
 
-def won_revenue_partials(deals: DataFrame, won_stage: int = 6) -> DataFrame:
-    """Won deals and revenue per close date and bucket of current deal versions.
+def bucket_partials(current: DataFrame, keep: Column, group: Column, measures: dict[str, Column]) -> DataFrame:
+    """Per-bucket partial aggregates of current keyed rows.
 
-    Each bucket also gets a row with a NULL date, so a bucket that no longer
-    has won deals still overwrites its old partials.
+    Each bucket also gets a marker row with a NULL group, so a bucket left
+    with no qualifying rows still overwrites its old partials.
     """
-    amount = parse_amount("amount")
-    won = deals.where((F.col("stage_id") == won_stage) & amount.isNotNull() & (amount >= 0) & F.col("close_date").isNotNull())
-    per_day = won.groupBy(BUCKET, "close_date").agg(
-        F.count("*").alias("won_deals"), F.sum(amount.cast("decimal(38,6)")).alias("revenue")
+    per_group = current.where(keep).groupBy(BUCKET, group.alias("_group")).agg(
+        *[m.alias(n) for n, m in measures.items()]
     )
-    markers = deals.select(BUCKET).distinct().select(
+    markers = current.select(BUCKET).distinct().select(
         BUCKET,
-        F.lit(None).cast("date").alias("close_date"),
-        F.lit(0).cast("bigint").alias("won_deals"),
-        F.lit(None).cast("decimal(38,6)").alias("revenue"),
+        F.lit(None).cast(per_group.schema["_group"].dataType).alias("_group"),
+        *[F.lit(None).cast(per_group.schema[n].dataType).alias(n) for n in measures],
     )
-    return per_day.unionByName(markers)
+    return per_group.unionByName(markers)
 
 
-def continuous_revenue(
+def continuous_aggregate(
     spark: SparkSession,
     folder: str,
     schema: StructType,
+    key: str,
+    order_by: Sequence[Column | str],
+    keep: Column,
+    group: Column,
+    measures: dict[str, Column],
     state: str,
     partials: str,
     checkpoint: str,
-    order_by: Sequence[Column | str],
     buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep daily won-deal revenue current while deal versions stream in.
-
-    Each micro-batch folds into the current version per deal (the keyed
-    state) and recomputes the per-bucket daily partials of only the buckets
-    it touched, from the stored state. Both steps derive from stored state,
-    so a replayed batch rewrites the same content; a deal that leaves the
-    won stage drops out of its old day. The daily table sums the partials.
+    """Keep an aggregate over the current version of each key current while versions stream in.
+
+    Each micro-batch folds into the keyed state (one current row per key)
+    and recomputes, from the stored state, the partial aggregates of only
+    the buckets it touched. Both steps derive from stored state, so a
+    replayed batch rewrites the same content, and a key whose new version no
+    longer qualifies leaves its old group. ``measures`` must be sums or
+    counts, so partials add up; read the result with ``summed_partials``.
     """
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
-            touched = fold_into(batch, state, "deal_id", order_by, buckets)
+            touched = fold_into(batch, state, key, order_by, buckets)
         finally:
             batch.unpersist()
         if touched:
             current = read_buckets(spark, state, touched)
-            replace_partitions(won_revenue_partials(current), partials, [BUCKET])
+            replace_partitions(bucket_partials(current, keep, group, measures), partials, [BUCKET])
 
     _run(arriving(spark, folder, schema, max_files_per_trigger), fold, checkpoint)
-    return daily_revenue(spark, partials)
+    return summed_partials(spark, partials, list(measures))
 
 
-def daily_revenue(spark: SparkSession, partials: str) -> DataFrame:
+def summed_partials(spark: SparkSession, partials: str, measures: Sequence[str]) -> DataFrame | None:
     stored = read_table(spark, partials)
     if stored is None:
-        return spark.createDataFrame([], "close_date date, won_deals bigint, revenue double")
-    return (
-        stored.where(F.col("close_date").isNotNull())
-        .groupBy("close_date")
-        .agg(F.sum("won_deals").cast("bigint").alias("won_deals"), F.sum("revenue").cast("double").alias("revenue"))
-        .where(F.col("won_deals") > 0)
+        return None
+    return stored.where(F.col("_group").isNotNull()).groupBy("_group").agg(
+        *[F.sum(m).alias(m) for m in measures]
     )
 
 
+def continuous_revenue(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    state: str,
+    partials: str,
+    checkpoint: str,
+    order_by: Sequence[Column | str],
+    buckets: int = DEFAULT_BUCKETS,
+    max_files_per_trigger: int | None = None,
+    won_stage: int = 6,
+) -> DataFrame:
+    """Daily won-deal revenue kept current while deal versions stream in.
+
+    A deal counts on its close date while its current version is in the won
+    stage with a parsed, non-negative amount; money is summed as a decimal
+    so partials add up exactly.
+    """
+    amount = parse_amount("amount")
+    keep = (F.col("stage_id") == won_stage) & amount.isNotNull() & (amount >= 0) & F.col("close_date").isNotNull()
+    measures = {"won_deals": F.count("*"), "revenue": F.sum(amount.cast("decimal(38,6)"))}
+    out = continuous_aggregate(
+        spark, folder, schema, "deal_id", order_by, keep, F.col("close_date"), measures,
+        state, partials, checkpoint, buckets, max_files_per_trigger,
+    )
+    if out is None:
+        return spark.createDataFrame([], "close_date date, won_deals bigint, revenue double")
+    return out.select(
+        F.col("_group").alias("close_date"),
+        F.col("won_deals").cast("bigint").alias("won_deals"),
+        F.col("revenue").cast("double").alias("revenue"),
+    ).where(F.col("won_deals") > 0)
+
+
 def ingest_with_quarantine(
     spark: SparkSession,
     folder: str,
