@@ -8,12 +8,12 @@ what may be published.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from starmill.functions import to_utc_instant
 
@@ -267,8 +267,6 @@ def enforce_contract(df: DataFrame, columns: Mapping[str, str | DataType], requi
 
 
 def _parse_type(spark: SparkSession, ddl: str) -> DataType:
-    from pyspark.sql.types import StructType
-
     return StructType.fromDDL(f"c {ddl}").fields[0].dataType
 
 
@@ -302,8 +300,6 @@ def with_severity(
     checks: Sequence[Check], layers: Mapping[str, str] | None = None, project: str = "error"
 ) -> list[Check]:
     """Fill checks without a severity: the model's layer default, else the project default."""
-    from dataclasses import replace
-
     layers = dict(layers or {})
     out = []
     for c in checks:

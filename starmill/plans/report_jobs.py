@@ -33,6 +33,7 @@ from starmill.plans import silver
 from starmill.plans.silver import DIM_PATIENT_SQL, DIM_PRODUCT_SQL, FCT_DEAL_SQL, LATEST_CONTACT_SQL, LATEST_DEAL_SQL
 from starmill.plans.staging import STG_DEALS_SQL
 from starmill.plans.build import MEDICATION_TYPES
+from starmill.plans.history import DEAL_VERSION_PICK
 from starmill.plans.warehouse import Warehouse
 
 # Reporting group of each medication code; anything else is 'Other'.
@@ -318,8 +319,6 @@ def deal_stage_durations(spark: SparkSession, root: str) -> DataFrame:
     duration. Per stage of the lookup: deals that had a version in it,
     completed spans, and their average length in days.
     """
-    from starmill.plans.history import DEAL_VERSION_PICK
-
     wh = Warehouse(spark, root)
     deals = wh.source("deals").select("deal_id", "updated_at", "_loaded_at", "stage_id")
     versions = latest_per_key(deals, ["deal_id", "updated_at"], DEAL_VERSION_PICK)
@@ -549,3 +548,22 @@ SELECT owner_id, priority, count(*) AS tickets, count(d) AS resolved_tickets,
        count(*) FILTER (WHERE d IS NOT NULL AND d > 3) AS breached_tickets, avg(d) AS avg_resolution_days
 FROM t GROUP BY owner_id, priority
 """
+
+_NEW_RULE_DEAL_SQL = LATEST_DEAL_SQL.replace(
+    "ORDER BY updated_at DESC, _loaded_at DESC,", "ORDER BY _loaded_at DESC, updated_at DESC,"
+)
+
+FCT_DEAL_CHANGE_DIFF_SQL = f"""
+WITH old AS ({FCT_DEAL_SQL}),
+new AS ({FCT_DEAL_SQL.replace(LATEST_DEAL_SQL, _NEW_RULE_DEAL_SQL)})
+SELECT coalesce(o.deal_id, n.deal_id) AS deal_id,
+       CASE WHEN n.deal_id IS NULL THEN 'old_only' WHEN o.deal_id IS NULL THEN 'new_only' ELSE 'changed' END AS change,
+       o.amount AS old_amount, n.amount AS new_amount,
+       o.pipeline_stage_key AS old_stage_key, n.pipeline_stage_key AS new_stage_key
+FROM old o FULL OUTER JOIN new n ON o.deal_id = n.deal_id
+WHERE o.deal_id IS NULL OR n.deal_id IS NULL
+   OR o.deal_key IS DISTINCT FROM n.deal_key OR o.deal_name IS DISTINCT FROM n.deal_name
+   OR o.patient_key IS DISTINCT FROM n.patient_key OR o.pipeline_stage_key IS DISTINCT FROM n.pipeline_stage_key
+   OR o.amount IS DISTINCT FROM n.amount OR o.close_date IS DISTINCT FROM n.close_date
+   OR o.created_at IS DISTINCT FROM n.created_at OR o.updated_at IS DISTINCT FROM n.updated_at
+"""

@@ -7,6 +7,7 @@ is reading from, and the read-back cuts the lineage for later steps.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -89,8 +90,6 @@ def materialize_table(
     folder and repoints the table, so readers never see a half-written
     table and the previous folder stays intact.
     """
-    import uuid
-
     spark = df.sparkSession
     db = schema or default_schema
     table = alias or name

@@ -16,6 +16,7 @@ CASES = [
     (R.latest_contacts, R.LATEST_CONTACTS_SQL),
     (R.top_products_per_country, R.TOP_PRODUCTS_PER_COUNTRY_SQL),
     (R.contact_deal_sequence, R.CONTACT_DEAL_SEQUENCE_SQL),
+    (R.fct_deal_change_diff, R.FCT_DEAL_CHANGE_DIFF_SQL),
     (R.largest_deals, R.LARGEST_DEALS_SQL),
     (R.deal_segments, R.DEAL_SEGMENTS_SQL),
     (R.ticket_sla_buckets, R.TICKET_SLA_BUCKETS_SQL),
