@@ -229,17 +229,6 @@ def incremental_aggregate(
     return merge_upsert(target, fresh.select(*target.columns), key)
 
 
-def day_slices(start: date, end: date) -> list[tuple[datetime, datetime]]:
-    """Half-open day slices ``[d, d + 1)`` covering ``[start, end)``."""
-    out = []
-    d = start
-    while d < end:
-        nxt = d + timedelta(days=1)
-        out.append((datetime(d.year, d.month, d.day), datetime(nxt.year, nxt.month, nxt.day)))
-        d = nxt
-    return out
-
-
 def microbatch_backfill(
     existing: DataFrame | None,
     source: DataFrame,

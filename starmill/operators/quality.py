@@ -160,14 +160,18 @@ def check_row_count_match(a: DataFrame, b: DataFrame, a_name: str = "left_rows",
     return counts.withColumn("matches", F.col(a_name) == F.col(b_name))
 
 
-def check_orphan_rate(df: DataFrame, column: str, to: DataFrame, field: str, max_share: float) -> DataFrame:
+def check_orphan_rate(
+    df: DataFrame, column: str, to: DataFrame, field: str, max_share: float, where: ColumnLike | None = None
+) -> DataFrame:
     """Relationship check with a tolerance on the share of orphan rows.
 
-    One row: rows checked (non-NULL key), orphans, their share (NULL when
-    nothing is checked) and ``pass`` or ``fail``.
+    One row: rows checked (non-NULL key, within ``where`` when given),
+    orphans, their share (NULL when nothing is checked) and ``pass`` or
+    ``fail``.
     """
     parents = to.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-    checked = df.where(F.col(column).isNotNull()).select(F.col(column).alias("_k"))
+    rows = df if where is None else df.where(F.expr(where) if isinstance(where, str) else where)
+    checked = rows.where(F.col(column).isNotNull()).select(F.col(column).alias("_k"))
     joined = checked.join(parents.withColumn("_found", F.lit(True)), F.col("_k") == F.col("_parent_key"), "left")
     agg = joined.agg(
         F.count("*").alias("checked_rows"),

@@ -58,6 +58,8 @@ def test_relationships_and_orphan_rate(spark):
     rate = check_orphan_rate(facts, "k", parent, "id", 0.5).first()
     assert (rate["checked_rows"], rate["orphan_rows"], rate["status"]) == (3, 1, "pass")
     assert check_orphan_rate(facts, "k", parent, "id", 0.1).first()["status"] == "fail"
+    subset = check_orphan_rate(facts, "k", parent, "id", 0.1, where=F.col("k") != 2).first()
+    assert (subset["checked_rows"], subset["orphan_rows"], subset["status"]) == (2, 0, "pass")
     none = check_orphan_rate(facts.where("k IS NULL"), "k", parent, "id", 0.1).first()
     assert none["orphan_share"] is None and none["status"] == "pass"
 
