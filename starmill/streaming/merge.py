@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmill.functions import parse_amount
+from starmill.functions import parse_amount, to_utc_instant, utc_wall
 from starmill.sources import replace_partitions
 from starmill.streaming.keyed import BUCKET, DEFAULT_BUCKETS, fold_into, read_buckets, read_table
 
@@ -205,3 +205,57 @@ def ingest_with_quarantine(
     if stored is None:
         return spark.createDataFrame([], schema)
     return stored.select(*schema.fieldNames())
+
+
+def windowed_aggregate(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    event_time: str,
+    window: str,
+    watermark: str,
+    measures: dict[str, Column],
+    target: str,
+    checkpoint: str,
+    buckets: int = DEFAULT_BUCKETS,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Tumbling-window aggregates of an append-only event stream, kept in a keyed table.
+
+    Spark's stateful aggregation holds each window open until the
+    watermark (the latest event time minus ``watermark``) passes its end;
+    rows arriving after that are dropped by design, so choose the delay
+    for the lateness the feed really has. Each micro-batch emits the
+    windows it updated (update mode); they are folded into the keyed table
+    by window start, the latest micro-batch winning, so a replay rewrites
+    the same values. ``event_time`` is a naive UTC timestamp.
+    """
+    stream = arriving(spark, folder, schema, max_files_per_trigger).withColumn("_event", to_utc_instant(event_time))
+    windows = (
+        stream.withWatermark("_event", watermark)
+        .groupBy(F.window("_event", window).alias("_w"))
+        .agg(*[m.alias(n) for n, m in measures.items()])
+        .select(
+            utc_wall("_w.start").alias("window_start"),
+            utc_wall("_w.end").alias("window_end"),
+            *measures,
+        )
+    )
+
+    def fold(batch: DataFrame, epoch_id: int) -> None:
+        fold_into(batch.withColumn("_epoch", F.lit(epoch_id)), target, "window_start", ["_epoch"], buckets)
+
+    query = (
+        windows.writeStream.outputMode("update")
+        .foreachBatch(fold)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    stored = read_table(spark, target)
+    if stored is None:
+        return None
+    return stored.select("window_start", "window_end", *measures)

@@ -103,3 +103,26 @@ def test_ingest_quarantines_with_reasons_and_writes_each_id_once(spark, tmp_path
     # Restarting with nothing new adds nothing.
     again = ingest_with_quarantine(*args, buckets=4)
     assert again.count() == 1 and spark.read.parquet(f"{work}/bad").count() == 4
+
+
+def test_windowed_aggregate_matches_batch_counts_for_timely_rows(spark, tmp_path):
+    from starmill.streaming.merge import windowed_aggregate
+
+    schema = source_schema("prescriptions")
+    rows = []
+    for i in range(60):
+        created = T0 + timedelta(hours=7 * i)
+        rows.append((i, 1, 2, 3, i % 4, created.date(), "tablet", 1.0, None, created, created))
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    _deliver(spark, rows[:30], schema, landing, 2)
+    measures = {"prescriptions": F.count("*"), "quantity": F.sum("quantity")}
+    args = (spark, landing, schema, "created_at", "1 day", "30 days", measures, f"{work}/t", f"{work}/cp")
+    windowed_aggregate(*args, buckets=4)
+    _deliver(spark, rows[30:], schema, landing, 2)
+    got = {r["window_start"].date(): (r["prescriptions"], r["quantity"]) for r in windowed_aggregate(*args, buckets=4).collect()}
+    want = {}
+    for r in rows:
+        d = r[9].date()
+        n, q = want.get(d, (0, 0))
+        want[d] = (n + 1, q + r[4])
+    assert got == want
