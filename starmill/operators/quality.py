@@ -55,7 +55,7 @@ def check_not_null_where(df: DataFrame, column_name: str, where: ColumnLike) ->
     return df.where(cond & F.col(column_name).isNull())
 
 
-def check_accepted_values(df: DataFrame, column: str, values: Sequence, quote: bool = True) -> DataFrame:
+def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
     """Non-NULL values outside the list, compared exactly."""
     return df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
 
