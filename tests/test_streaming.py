@@ -126,3 +126,11 @@ def test_windowed_aggregate_matches_batch_counts_for_timely_rows(spark, tmp_path
         n, q = want.get(d, (0, 0))
         want[d] = (n + 1, q + r[4])
     assert got == want
+
+
+def test_streams_leave_no_query_running(spark, tmp_path):
+    schema = source_schema("contacts")
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    _deliver(spark, _contact_rows(3, n=20), schema, landing, 1)
+    stream_merge(spark, landing, schema, "id", ["updated_at"], f"{work}/t", f"{work}/cp", buckets=2)
+    assert spark.streams.active == []
