@@ -164,7 +164,13 @@ def top_n_per_group(
 def lag_lead_running(
     df: DataFrame, key: str | Sequence[str], order_by: Sequence[ColumnLike], value: str, prefix: str = ""
 ) -> DataFrame:
-    """Previous and next value and running sum within each key."""
+    """Previous and next value and running sum within each key.
+
+    The windows are partitioned by key alone, which suits keys of bounded
+    size; where one key may hold a large share of the rows, use the
+    day-bucketed ``lag_value``, ``lead_value`` and ``running_sum`` of
+    ``operators.scans`` instead.
+    """
     w = Window.partitionBy(*_names(key)).orderBy(*[_col(c) for c in order_by])
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
