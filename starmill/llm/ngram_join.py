@@ -23,10 +23,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from starmill.llm.components import connected_components
+from starmill.llm.members import maybe_members, member_filter
 from starmill.llm.tables import Workspace, corpus_table, text_frame
 from starmill.llm.words import SPACED_LOWER, inner_windows, mix, window_hashes, word_blocks
 
@@ -73,8 +76,9 @@ def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
 def _first_block(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Each row's size, digest and first columns, with what is already known from this batch.
 
-    A column met in several rows here counts as shared at once for all of them
-    (``met``); only one of them passes it on (``known``) for other batches.
+    Of equal rows only one counts. A column met in several rows here is shared at
+    once for all of them (``met``); one of them passes it on (``known``) to other
+    batches, so a column that most rows have stays a few records.
     """
     for batch in batches:
         ids, keys, sizes, parts, owners = batch.column(0), [], [], [], []
@@ -89,7 +93,11 @@ def _first_block(batches: Iterator[pa.RecordBatch], words: int, percent: int) ->
             owners.append(np.repeat(np.arange(row, row + len(n)), n)[early])
         if not sizes:
             continue
-        sizes, part, owner = np.concatenate(sizes), np.concatenate(parts), np.concatenate(owners)
+        sizes, keys = np.concatenate(sizes), np.concatenate(keys)
+        part, owner = np.concatenate(parts), np.concatenate(owners)
+        counted = np.zeros(len(ids), bool)
+        counted[np.unique(keys, return_index=True)[1]] = True
+        part, owner = part[counted[owner]], owner[counted[owner]]
         order = np.argsort(part, kind="stable")
         part, owner = part[order], owner[order]
         opens = np.ones(len(part), bool)
@@ -101,8 +109,8 @@ def _first_block(batches: Iterator[pa.RecordBatch], words: int, percent: int) ->
             back = np.argsort(owner[kind], kind="stable")
             columns.append(_lists(part[kind][back], np.searchsorted(owner[kind][back], np.arange(len(ids) + 1))))
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(sizes, pa.int64()), pa.array(np.concatenate(keys).view(np.int64)), pa.array(met, pa.int64()), *columns],
-            ["doc_id", "n", "key", "met", "alone", "known"],
+            [ids, pa.array(sizes, pa.int64()), pa.array(keys.view(np.int64)), pa.array(counted), pa.array(met, pa.int64()), *columns],
+            ["doc_id", "n", "key", "counted", "met", "alone", "known"],
         )
 
 
@@ -115,6 +123,11 @@ def _whole_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
             )
 
 
+def _passed(batches: Iterator[pa.RecordBatch], members: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(maybe_members(members.value, np.asarray(batch.column(0)))))
+
+
 def _at_least(percent: int, n: Column) -> Column:
     """The overlap that a row of n columns needs with any row it links to."""
     return F.floor((n * percent + 99) / 100)
@@ -137,16 +150,20 @@ def _candidate_rows(first: DataFrame, percent: int) -> DataFrame:
     columns = first.select("key", F.explode("alone").alias("column")).union(
         first.select(F.lit(None).cast("long"), F.explode("known"))
     )
-    times = columns.groupBy("column").agg(F.count("*").alias("times"), F.min("key").alias("key"))
-    # A column that one batch met alone and no other batch met is shared with nothing.
-    shared = columns.join(times.where("times > 1").select("column"), "column").where("key IS NOT NULL")
-    gained = shared.groupBy("key").agg(F.count("*").alias("gained"))
+    same = W.partitionBy("column")
+    spread = columns.select(
+        "key", ((F.min("key").over(same) < F.max("key").over(same)) | (F.count("*").over(same) > F.count("key").over(same))).alias("shared")
+    )
+    gained = spread.where("shared AND key IS NOT NULL").groupBy("key").agg(F.count("*").alias("gained"))
     near = _at_least(10, _at_least(percent, F.col("n")))
+    # Equal rows share equally often, so their sums compare like one row.
     return (
-        first.join(gained, "key", "left")
-        .where((F.col("n") > 0) & (F.col("met") + F.coalesce("gained", F.lit(0)) >= near))
-        .groupBy("key")
-        .agg(F.min("doc_id").alias("doc_id"))
+        first.where("counted AND n > 0")
+        .groupBy("key", "n")
+        .agg(F.min("doc_id").alias("doc_id"), F.sum("met").alias("met"), F.count("*").alias("rows"))
+        .join(gained, "key", "left")
+        .where(F.col("met") + F.coalesce("gained", F.lit(0)) >= near * F.col("rows"))
+        .select("key", "doc_id")
     )
 
 
@@ -187,13 +204,14 @@ def link_near_copies(
     first = work.keep(
         texts.mapInArrow(
             partial(_first_block, words=words, percent=percent),
-            "doc_id long, n long, key long, met long, alone array<long>, known array<long>",
+            "doc_id long, n long, key long, counted boolean, met long, alone array<long>, known array<long>",
         ),
         "first",
     )
     chosen = work.keep(_candidate_rows(first, percent), "chosen")
     rows = work.keep(
-        texts.join(chosen, "doc_id")
+        texts.mapInArrow(partial(_passed, members=member_filter(chosen.select("doc_id"))), texts.schema)
+        .join(chosen, "doc_id")
         .select("key", "text")
         .mapInArrow(partial(_whole_rows, words=words), "key long, n long, shingles array<long>"),
         "rows",

@@ -15,6 +15,11 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers on this machine find the package where this process did."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+
+
 class Workspace:
     """A new folder of one run under the cluster's shared folder.
 
@@ -25,8 +30,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.folder = run_dir(spark, job)
-        # Python workers on this machine find the package where this process did.
-        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+        share_package(spark)
 
     def keep(self, table: DataFrame, name: str) -> DataFrame:
         """Write the table and read it back."""
