@@ -257,7 +257,7 @@ def _decoded(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.
 
 
 def encode_texts(
-    docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", check_every: int = 32
+    docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", check_every: int = 32, id_type: str = "long"
 ) -> DataFrame:
     """The piece ids of every text: (doc_id, ids array<int>), a row for each input row.
 
@@ -265,8 +265,8 @@ def encode_texts(
     Arrow batch one text in ``check_every`` is also encoded by the SentencePiece
     library, and a difference stops the job. Other columns are ignored.
     """
-    return text_frame(docs, id_col, text_col).mapInArrow(
-        partial(_encoded, model_file=model_file, check_every=check_every), "doc_id long, ids array<int>"
+    return text_frame(docs, id_col, text_col, id_type).mapInArrow(
+        partial(_encoded, model_file=model_file, check_every=check_every), f"doc_id {id_type}, ids array<int>"
     )
 
 

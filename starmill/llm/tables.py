@@ -39,8 +39,8 @@ class Workspace:
         return self.spark.read.schema(table.schema).parquet(path)
 
 
-def text_frame(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Only the id, as a long, and the text, as a string; NULL text becomes empty."""
+def text_frame(docs: DataFrame, id_col: str, text_col: str, id_type: str = "long") -> DataFrame:
+    """Only the id, by default as a long, and the text, as a string; NULL text becomes empty."""
     return docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
+        F.col(id_col).cast(id_type).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
     )
