@@ -1,3 +1,74 @@
-"""Clean a text corpus for language-model training, stage by stage."""
+"""Clean a text corpus for language-model training, stage by stage.
 
-STAGES = []
+Toxic documents, near copies, repeated passages and documents with benchmark
+items go; what is left is encoded. Each stage works on all that the one before
+it kept, and all but the last return the columns of the document table.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmill.llm.decontamination import find_items
+from starmill.llm.ngram_join import link_near_copies
+from starmill.llm.piece_codec import encode_texts
+from starmill.llm.substring_dedup import remove_repeats
+from starmill.llm.tables import Workspace, corpus_table, run_dir, share_package
+from starmill.llm.toxicity import held_out, keep_harmless, learned_network
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the toxicity network does not mark."""
+    labels = corpus_table(spark, sf_dir, "labels").where(~held_out())
+    return keep_harmless(docs, learned_network(corpus_table(spark, sf_dir, "documents"), labels))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest id."""
+    groups = link_near_copies(docs, Workspace(spark, "near-copies"))
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that occur more than once; those left without a word go."""
+    cut = remove_repeats(docs, Workspace(spark, "repeats"), carried=[c for c in docs.columns if c not in ("doc_id", "text")])
+    return (
+        cut.where("n_removed < n_words OR n_words = 0")
+        .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("kept").cast("long")).otherwise(F.col("n_chars")))
+        .withColumnRenamed("kept", "text")
+        .select(docs.columns)
+    )
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no passage of a benchmark item."""
+    found = find_items(docs, corpus_table(spark, sf_dir, "benchmark"), Workspace(spark, "leaks"))
+    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The piece ids of every document that is left."""
+    share_package(spark)
+    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near copies", drop_near_copies),
+    ("repeated passages", cut_repeats),
+    ("benchmark items", drop_contaminated),
+    ("encoding", encode),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the document table, each to the stored result of the last."""
+    folder = run_dir(spark, "corpus-pipeline")
+    docs = corpus_table(spark, sf_dir, "documents")
+    for i, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
+        docs = spark.read.parquet(f"{folder}/{i}")
+    return docs

@@ -20,7 +20,7 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a > b").distinct()
 
 
-def connected_components(edges: DataFrame, work: Workspace, name: str) -> DataFrame:
+def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """Each node of ``edges`` (a, b) with the smallest node it reaches: (node, component).
 
     Self-loops, repeated edges and either direction are allowed; a node without
@@ -28,12 +28,12 @@ def connected_components(edges: DataFrame, work: Workspace, name: str) -> DataFr
     outnumber the input's, so no hub's neighbours are gathered in one place.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before, step = None, 0
+    before = None
     while True:
-        edges = work.keep(_star(_star(edges, larger=True), larger=False), f"{name}-{step}")
+        edges = work.keep(_star(_star(edges, larger=True), larger=False))
         after = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if after == before or not after[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
-        before, step = after, step + 1
+        before = after

@@ -126,8 +126,7 @@ def find_items(
         .mapInArrow(
             partial(_item_windows, window=window),
             "item_id string, words array<string>, size int, step int, shingle long, offset int",
-        ),
-        "windows",
+        )
     )
     # At most SHINGLE different lengths.
     steps = sorted(r[0] for r in windows.select("step").distinct().collect())
@@ -141,7 +140,7 @@ def find_items(
         .agg(F.sum("times").alias("times"))
     )
     rarest = F.min(F.struct("times", "shingle", "offset")).alias("rarest")
-    prefixes = work.keep(
+    prefixes = work.keep_small(
         windows.join(counts, "shingle", "left")
         .groupBy("words", "size", "item_id")
         .agg(rarest, F.count_if(F.col("times").isNull()).alias("missing"))
@@ -155,8 +154,7 @@ def find_items(
         docs.select(F.xxhash64(id_value, text).alias("row"), id_value.alias("doc_id"), text.alias("text")).mapInArrow(
             partial(_places, members=member_filter(prefixes.select("shingle")), steps=steps, window=window),
             "row long, doc_id long, n_words long, places array<struct<shingle long, at int, before int, around array<string>>>",
-        ),
-        "rows",
+        )
     )
     hits = (
         rows.select("row", "n_words", F.inline("places"))

@@ -211,7 +211,7 @@ def extract_texts(
     html = F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html")
     host = page_host(F.col(url_col)).alias("host")
     order = F.struct("pages", "score", "path")
-    chosen = work.keep(
+    chosen = work.keep_small(
         pages.select(host, html)
         .mapInArrow(_votes, "host string, path string, pages long, score double")
         .groupBy("host", "path")

@@ -205,30 +205,30 @@ def link_near_copies(
         texts.mapInArrow(
             partial(_first_block, words=words, percent=percent),
             "doc_id long, n long, key long, counted boolean, met long, alone array<long>, known array<long>",
-        ),
-        "first",
+        )
     )
-    chosen = work.keep(_candidate_rows(first, percent), "chosen")
+    chosen = work.keep(_candidate_rows(first, percent))
     rows = work.keep(
         texts.mapInArrow(partial(_passed, members=member_filter(chosen.select("doc_id"))), texts.schema)
         .join(chosen, "doc_id")
         .select("key", "text")
-        .mapInArrow(partial(_whole_rows, words=words), "key long, n long, shingles array<long>"),
-        "rows",
+        .mapInArrow(partial(_whole_rows, words=words), "key long, n long, shingles array<long>")
     )
-    rare = work.keep(_rare_columns(rows, percent), "rare")
+    rare = work.keep(_rare_columns(rows, percent))
     copies = first.groupBy("key").agg(F.count("*").alias("copies"))
     meetings = work.keep(
-        rare.select("key", "n", F.explode("rare").alias("column")).join(copies, "key"), "meetings"
+        rare.select("key", "n", F.explode("rare").alias("column")).join(copies, "key")
     )
 
+    # The text with most copies is the likeliest source of the others; then any member will do.
+    rank = [F.col("copies"), *(F.xxhash64("column", "key", F.lit(i)) for i in range(HUB_ROUNDS))]
     found = None
     member = meetings.withColumn("component", F.col("key"))
     for turn in range(HUB_ROUNDS + 1):
         column = member.groupBy("column").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
-            F.max(F.struct("copies", "key", "n", "component")).alias("hub"),
+            F.max(F.struct(rank[turn].alias("rank"), "key", "n", "component")).alias("hub"),
         )
         split = column.where("low < high")
         if turn < HUB_ROUNDS:
@@ -242,9 +242,9 @@ def link_near_copies(
             b = open_rows.select("column", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
             pairs = a.join(b, "column").where("a < b AND c_a <> c_b")
         sized = pairs.where((F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent))
-        links = work.keep(_linked(sized.select("a", "b").distinct(), rare, percent), f"links-{turn}")
+        links = work.keep(_linked(sized.select("a", "b").distinct(), rare, percent))
         found = links if found is None else found.union(links)
-        groups = connected_components(found, work, f"groups-{turn}")
+        groups = connected_components(found, work)
         if turn < HUB_ROUNDS:
             member = (
                 meetings.join(groups.withColumnRenamed("node", "key"), "key", "left")

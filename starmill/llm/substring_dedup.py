@@ -15,7 +15,7 @@ fingerprint of all their words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -164,6 +164,7 @@ def _open_windows(batches: Iterator[pa.RecordBatch], members: Broadcast, window:
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        carried = batch.columns[4:]
         found = [np.asarray(c.flatten()) for c in (batch.column(2), batch.column(3))]
         first = [np.concatenate([[0], np.cumsum(np.asarray(c.value_lengths().fill_null(0)))]) for c in (batch.column(2), batch.column(3))]
         for block in word_blocks(batch.column(1), SPACED):
@@ -195,13 +196,19 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
                     pa.array(np.diff(block.first), pa.int64()),
                     pa.array(removed, pa.int64()),
                     pa.array(texts, pa.binary()).cast(pa.string()),
+                    *(c.slice(block.row, len(block)) for c in carried),
                 ],
-                ["doc_id", "n_words", "n_removed", "kept"],
+                ["doc_id", "n_words", "n_removed", "kept", *batch.schema.names[4:]],
             )
 
 
 def remove_repeats(
-    docs: DataFrame, work: Workspace, window: int = 35, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    work: Workspace,
+    window: int = 35,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Cut from every text each word in a window of ``window`` words that also starts elsewhere.
 
@@ -210,11 +217,13 @@ def remove_repeats(
     ``kept`` is the text as it was if nothing was cut, else its remaining
     stretches, joined by line breaks. Words are split at white space and compared
     as written. Texts shorter than a window, empty and NULL texts lose nothing.
-    Rows that repeat an id, or have none, are texts of their own. Other columns
-    are ignored.
+    Rows that repeat an id, or have none, are texts of their own. Of the
+    other columns those ``carried`` follow unchanged, and the rest are ignored.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
+    # Numbered names cannot clash with those used here.
+    others = [F.col(c).alias(f"carried_{i}") for i, c in enumerate(carried)]
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), *others)
     names = (
         rows.select("text")
         .mapInArrow(partial(_symbol_counts, window=window), "name long, times long")
@@ -230,8 +239,7 @@ def remove_repeats(
         rows.select(row.alias("row"), "text").mapInArrow(
             partial(_open_windows, members=members, window=window),
             "row long, repeated array<int>, seen array<long>, asked array<long>, starts array<int>",
-        ).where("size(repeated) > 0 OR size(asked) > 0"),
-        "windows",
+        ).where("size(repeated) > 0 OR size(asked) > 0")
     )
     each = windows.select("row", F.inline(F.arrays_zip(F.col("asked").alias("hash"), F.col("starts").alias("start")))).union(
         windows.select(F.lit(None).cast("long"), F.explode("seen"), F.lit(None).cast("int"))
@@ -243,12 +251,14 @@ def remove_repeats(
     )
     known = windows.groupBy("row").agg(F.first("repeated").alias("repeated"))
     marks = known.join(answered, "row", "left").where("size(repeated) > 0 OR more IS NOT NULL")
-    return (
+    marked = (
         rows.withColumn("row", row)
         .join(marks, "row", "left")
-        .select("doc_id", "text", "repeated", "more")
-        .mapInArrow(partial(_cut, window=window), "doc_id long, n_words long, n_removed long, kept string")
+        .select("doc_id", "text", "repeated", "more", *(f"carried_{i}" for i in range(len(carried))))
     )
+    types = "".join(f", {f.name} {f.dataType.simpleString()}" for f in marked.schema.fields[4:])
+    cut = marked.mapInArrow(partial(_cut, window=window), f"doc_id long, n_words long, n_removed long, kept string{types}")
+    return cut.select(*cut.columns[:4], *(F.col(f"carried_{i}").alias(c) for i, c in enumerate(carried)))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -21,10 +21,10 @@ def share_package(spark: SparkSession) -> None:
 
 
 class Workspace:
-    """A new folder of one run under the cluster's shared folder.
+    """Intermediate tables of one run, under the cluster's shared folder.
 
-    Tables written here cut the lineage: a lost executor costs only the tasks
-    it was running, never the steps before.
+    Tables kept here cut the lineage: a lost executor costs only the tasks it was
+    running, never the steps before.
     """
 
     def __init__(self, spark: SparkSession, job: str):
@@ -32,8 +32,12 @@ class Workspace:
         self.folder = run_dir(spark, job)
         share_package(spark)
 
-    def keep(self, table: DataFrame, name: str) -> DataFrame:
-        """Write the table and read it back."""
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Write the table as a checkpoint; Spark can remove it once nothing refers to it."""
+        return table.checkpoint()
+
+    def keep_small(self, table: DataFrame, name: str) -> DataFrame:
+        """Write a small table as Parquet, so that Spark knows its size when it plans a join."""
         path = f"{self.folder}/{name}"
         table.write.parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)

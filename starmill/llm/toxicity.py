@@ -263,6 +263,21 @@ def _scores(batches: Iterator[pa.RecordBatch], network: Broadcast) -> Iterator[p
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.row, len(block)), score], ["doc_id", "score"])
 
 
+def _harmless(batches: Iterator[pa.RecordBatch], network: Broadcast, limit: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column(batch.schema.get_field_index("text"))
+        scores = [network.value.text_scores(block) for block in word_blocks(texts, ALNUM_LOWER)]
+        if scores:
+            yield batch.filter(pa.array(np.concatenate(scores) < limit))
+
+
+def keep_harmless(docs: DataFrame, network: Network, limit: float = 0.5) -> DataFrame:
+    """The rows whose ``text`` scores below ``limit``, with all their columns; NULL and empty texts stay."""
+    share_package(docs.sparkSession)
+    sent = docs.sparkSession.sparkContext.broadcast(network)
+    return docs.mapInArrow(partial(_harmless, network=sent, limit=limit), docs.schema)
+
+
 def learned_network(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Network:
     """Train on at most ``per_class`` labelled texts of each class, picked by a digest of their id."""
     texts = text_frame(docs, "doc_id", "text").where("doc_id IS NOT NULL")
