@@ -7,10 +7,12 @@ of what it replaces, so names agree over the whole corpus without a table of
 them. How a stretch is rewritten depends only on the symbols next to it; hence
 two equal passages get the same symbols except near their ends.
 
-Each window of words is represented by the smallest-named of the symbols that
-its own words settle. Spark counts the representatives over the corpus. Windows
-whose representative occurs once cannot repeat; the others are compared by a
-fingerprint of all their words.
+In each window of words, the smallest-named of the symbols that its own words
+settle marks a place; equal windows have it at the same distance from their
+start. The half window of words beside that place represents the window, and one
+representative serves many windows. Spark counts the representatives over the
+corpus. Windows whose representative occurs once cannot repeat; the others are
+compared by a fingerprint of all their words.
 """
 
 from __future__ import annotations
@@ -108,13 +110,26 @@ def representatives(symbols: Symbols, at: np.ndarray, window: int) -> np.ndarray
     return chosen
 
 
-def _symbol_counts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def marked_stretches(block: Block, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the window starting at each word of ``at``: where its representative half starts, or -1, and all halves' fingerprints."""
+    half = window // 2
+    symbols = recompress(block)
+    chosen = representatives(symbols, at, window)
+    if not len(at):
+        return chosen, np.zeros(0, np.uint64)
+    place = symbols.low[chosen]
+    # One side of the place always has half a window of words.
+    start = np.where(place - at >= half, place - half, place)
+    return np.where(chosen < 0, -1, start), window_hashes(block.hashes, half)
+
+
+def _stretch_counts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [np.zeros(0, np.uint64)]
         for block in word_blocks(batch.column(0), SPACED):
-            symbols = recompress(block)
-            chosen = np.unique(representatives(symbols, inner_windows(block.first, window), window))
-            found.append(symbols.name[chosen[chosen >= 0]])
+            start, names = marked_stretches(block, inner_windows(block.first, window), window)
+            start = np.unique(start)
+            found.append(names[start[start >= 0]])
         names, times = np.unique(np.concatenate(found), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(times)], ["name", "times"])
 
@@ -133,10 +148,10 @@ def _open_windows(batches: Iterator[pa.RecordBatch], members: Broadcast, window:
     for batch in batches:
         hashes, starts, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for block in word_blocks(batch.column(1), SPACED):
-            symbols, at = recompress(block), inner_windows(block.first, window)
-            chosen = representatives(symbols, at, window)
-            names = symbols.name[chosen] if len(symbols.name) else np.zeros(0, np.uint64)
-            maybe = (chosen < 0) | maybe_members(members.value, names)
+            at = inner_windows(block.first, window)
+            half, names = marked_stretches(block, at, window)
+            shared = maybe_members(members.value, names)
+            maybe = (half < 0) | shared[half] if len(at) else np.zeros(0, bool)
             at = at[maybe]
             text = np.searchsorted(block.first, at, "right") - 1
             hashes.append(window_hashes(block.hashes, window)[at])
@@ -226,7 +241,7 @@ def remove_repeats(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), *others)
     names = (
         rows.select("text")
-        .mapInArrow(partial(_symbol_counts, window=window), "name long, times long")
+        .mapInArrow(partial(_stretch_counts, window=window), "name long, times long")
         .groupBy("name")
         .agg(F.sum("times").alias("times"))
         .where("times > 1")

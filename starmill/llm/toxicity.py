@@ -30,7 +30,7 @@ WINDOW, STRIDE = 64, 32
 ROWS, WIDTH, STATES = 1 << 16, 8, 8
 CHARACTER_RUNS = (5, 6)
 #: Labelled texts of each class that training takes at most.
-SAMPLE_PER_CLASS = 1_500
+SAMPLE_PER_CLASS = 1_000
 EPOCHS, BATCH, RATE = 5, 256, 0.05
 
 
