@@ -35,6 +35,8 @@ from starmill.llm.words import SPACED_LOWER, inner_windows, mix, window_hashes,
 
 #: Times that rows are joined to the hubs of their columns before rows are paired.
 HUB_ROUNDS = 2
+#: What pairs are judged by before their columns are compared.
+SIDE = ("key", "n", "m", "component")
 
 
 def _rows(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -187,6 +189,10 @@ def _rare_columns(rows: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _sides(member: DataFrame, side: str) -> DataFrame:
+    return member.select("column", *(F.col(c).alias(f"{c}_{side}") for c in SIDE))
+
+
 def link_near_copies(
     docs: DataFrame, work: Workspace, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -217,7 +223,7 @@ def link_near_copies(
     rare = work.keep(_rare_columns(rows, percent))
     copies = first.groupBy("key").agg(F.count("*").alias("copies"))
     meetings = work.keep(
-        rare.select("key", "n", F.explode("rare").alias("column")).join(copies, "key")
+        rare.select("key", "n", F.size("shared").alias("m"), F.explode("rare").alias("column")).join(copies, "key")
     )
 
     # The text with most copies is the likeliest source of the others; then any member will do.
@@ -228,21 +234,21 @@ def link_near_copies(
         column = member.groupBy("column").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
-            F.max(F.struct(rank[turn].alias("rank"), "key", "n", "component")).alias("hub"),
+            F.max(F.struct(rank[turn].alias("rank"), "key", "n", "m", "component")).alias("hub"),
         )
         split = column.where("low < high")
         if turn < HUB_ROUNDS:
-            pairs = member.join(split, "column").select(
-                F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"),
-                F.col("hub.key").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.component").alias("c_b"),
-            ).where("c_a <> c_b")
+            pairs = _sides(member, "a").join(
+                split.select("column", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in SIDE)), "column"
+            )
         else:
             open_rows = member.join(split.select("column"), "column")
-            a = open_rows.select("column", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-            b = open_rows.select("column", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
-            pairs = a.join(b, "column").where("a < b AND c_a <> c_b")
-        sized = pairs.where((F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent))
-        links = work.keep(_linked(sized.select("a", "b").distinct(), rare, percent))
+            pairs = _sides(open_rows, "a").join(_sides(open_rows, "b"), "column").where("key_a < key_b")
+        # Neither row shares more than its m columns with anything.
+        able = F.least("m_a", "m_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+        pairs = pairs.where((F.col("component_a") != F.col("component_b")) & able)
+        pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+        links = work.keep(_linked(pairs, rare, percent))
         found = links if found is None else found.union(links)
         groups = connected_components(found, work)
         if turn < HUB_ROUNDS:
