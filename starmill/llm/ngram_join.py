@@ -220,7 +220,9 @@ def link_near_copies(
         .select("key", "text")
         .mapInArrow(partial(_whole_rows, words=words), "key long, n long, shingles array<long>")
     )
-    rare = work.keep(_rare_columns(rows, percent))
+    # Columns shared only with rows that just dropped out no longer count.
+    able = work.keep(_rare_columns(rows, percent)).select("key", "n", F.col("shared").alias("shingles"))
+    rare = work.keep(_rare_columns(able, percent))
     copies = first.groupBy("key").agg(F.count("*").alias("copies"))
     meetings = work.keep(
         rare.select("key", "n", F.size("shared").alias("m"), F.explode("rare").alias("column")).join(copies, "key")

@@ -21,7 +21,7 @@ from starmill.llm.tables import corpus_table, share_package, text_frame
 from starmill.llm.words import SPACED, Block, inner_windows, mix, window_hashes, word_blocks
 
 #: For texts (or chunks) of at least so many bytes: the least and greatest ratio of size to compressed size.
-BANDS = ((0, 0.0, 3.0), (256, 1.1, 3.0), (1_024, 1.3, 3.2), (4_096, 1.5, 3.6), (16_384, 1.6, 4.2))
+BANDS = ((0, 0.0, 3.0), (256, 1.1, 3.0), (1_024, 1.4, 3.2), (4_096, 1.5, 3.6), (16_384, 1.6, 4.2))
 CHUNK_BYTES = 4_096
 #: A text fails when more than this share of its chunks lies outside the band.
 BAD_CHUNKS = 0.3
