@@ -98,7 +98,9 @@ def _element(tag: str, attributes: str, parent: Element | None) -> Element:
     in_article = tag in ARTICLE or (parent is not None and parent.in_article)
     head = not in_article and (tag == "header" or "header" in words)
     aside = tag in ASIDE or head or (tag not in ("html", "body", "main") and bool(words & ASIDE_NAMES))
-    path = (parent.path + ">" if parent else "") + tag + (f".{classes}" if classes else "")
+    path = parent.path if parent else ""
+    if tag not in ("html", "body"):  # often left out
+        path += f">{tag}" + (f".{classes}" if classes else "")
     return Element(tag, path, parent, aside or (parent is not None and parent.hidden), in_article)
 
 
