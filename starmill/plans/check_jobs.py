@@ -102,9 +102,11 @@ def check_negative_net_revenue(spark: SparkSession, root: str) -> DataFrame:
     lines = (
         wh.distinct_prescriptions.where(F.col("contact_id").isNotNull())
         .join(prices, "product_id")
-        .select("contact_id", "product_id", (F.col("quantity") * F.col("price")).alias("_revenue"))
+        .select("contact_id", "product_id", "quantity", "price")
     )
-    return check_groups(lines, ["contact_id", "product_id"], {"net_revenue": F.sum("_revenue")}, F.col("net_revenue") < 0)
+    # Whole quantities add up exactly; a product has one price.
+    revenue = F.sum("quantity") * F.first("price")
+    return check_groups(lines, ["contact_id", "product_id"], {"net_revenue": revenue}, F.col("net_revenue") < 0)
 
 
 def check_ticket_resolution_order(spark: SparkSession, root: str) -> DataFrame:
@@ -262,10 +264,10 @@ SELECT DISTINCT prescription_id FROM prescriptions WHERE dosage_amount = 0
 
 CHECK_NEGATIVE_NET_REVENUE_SQL = f"""
 WITH f AS (SELECT DISTINCT * FROM prescriptions), dp AS ({DIM_PRODUCT_SQL})
-SELECT f.contact_id, f.product_id, sum(f.quantity * dp.price) AS net_revenue
+SELECT f.contact_id, f.product_id, sum(f.quantity) * any_value(dp.price) AS net_revenue
 FROM f JOIN dp ON dp.product_id = f.product_id
 WHERE f.contact_id IS NOT NULL
-GROUP BY f.contact_id, f.product_id HAVING sum(f.quantity * dp.price) < 0
+GROUP BY f.contact_id, f.product_id HAVING sum(f.quantity) * any_value(dp.price) < 0
 """
 
 CHECK_TICKET_RESOLUTION_ORDER_SQL = """

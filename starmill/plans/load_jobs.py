@@ -24,7 +24,6 @@ from starmill.operators.incremental import (
     merge_upsert,
     watermark_delta,
 )
-from starmill.operators.relational import bounded_broadcast
 from starmill.plans.silver import FCT_PRESCRIPTION_SQL, latest_deals
 from starmill.plans.staging import stg_deals, stg_prescriptions
 from starmill.plans.warehouse import Warehouse
@@ -101,8 +100,8 @@ def deals_bounded_merge(
     """Upsert in which only target rows updated in the last ``window`` before the cutoff may match.
 
     The target is stored partitioned by the month of ``updated_at``. Only the
-    months that can hold matchable rows, plus those receiving batch rows,
-    are rewritten; every other month stays untouched on disk.
+    months that can hold matchable rows are read and written again, with the
+    batch; every earlier month stays untouched on disk.
     """
     deals = Warehouse(spark, root).source("deals")
     path = f"{run_dir(spark, 'deals_bounded_merge')}/deals"
@@ -115,15 +114,11 @@ def deals_bounded_merge(
     boundary = cutoff - window
     matchable = F.col("updated_at") >= to_utc_instant(F.lit(boundary.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
     first_open = date(boundary.year, boundary.month, 1)
-    touched = (
-        target.select("_month").where(F.col("_month") >= F.lit(first_open)).distinct()
-        .unionByName(batch.select(month.alias("_month")).distinct())
-        .distinct()
-    )
-    rewritten = target.join(bounded_broadcast(touched), "_month", "left_semi").select(*cols)
-    merged = bounded_merge(rewritten, batch.select(*cols), "deal_id", matchable)
-    replace_partitions(merged.withColumn("_month", month), path, ["_month"])
-    return spark.read.parquet(path).select(*cols)
+    merged = bounded_merge(target.where(F.col("_month") >= F.lit(first_open)).select(*cols), batch.select(*cols), "deal_id", matchable)
+    # A folder of its own: a month whose rows all moved on leaves nothing behind.
+    merged.withColumn("_month", month).write.partitionBy("_month").parquet(f"{path}-open")
+    closed = target.where(F.col("_month") < F.lit(first_open)).select(*cols)
+    return closed.unionByName(spark.read.schema(merged.schema).parquet(f"{path}-open").select(*cols))
 
 
 def prescriptions_append_load(spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -58,6 +58,10 @@ class UndeclaredSource(KeyError):
     """Raised when a job reads a table that no source declares."""
 
 
+class MissingColumns(ValueError):
+    """A stored table lacks declared columns."""
+
+
 def source_schema(table: str) -> StructType:
     if table not in SOURCE_SCHEMAS:
         raise UndeclaredSource(f"source table {table!r} is not declared")
@@ -69,9 +73,11 @@ def source_path(root: str, table: str) -> str:
 
 
 def source_scan(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one declared raw table from a folder of Parquet tables."""
-    schema = source_schema(table)
-    return spark.read.schema(schema).parquet(source_path(root, table))
+    """Read one declared raw table from a folder of Parquet tables; a declared column that is not stored is an error."""
+    schema, path = source_schema(table), source_path(root, table)
+    if missing := set(schema.names) - set(spark.read.parquet(path).columns):
+        raise MissingColumns(f"source table {table!r} lacks {sorted(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def seed_load(

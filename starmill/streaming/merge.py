@@ -147,11 +147,11 @@ def continuous_revenue(
 
     A deal counts on its close date while its current version is in the won
     stage with a parsed, non-negative amount; money is summed as a decimal
-    so partials add up exactly.
+    so partials add up exactly. An amount too large for it adds nothing.
     """
     amount = parse_amount("amount")
     keep = (F.col("stage_id") == won_stage) & amount.isNotNull() & (amount >= 0) & F.col("close_date").isNotNull()
-    measures = {"won_deals": F.count("*"), "revenue": F.sum(amount.cast("decimal(38,6)"))}
+    measures = {"won_deals": F.count("*"), "revenue": F.sum(amount.try_cast("decimal(38,6)"))}
     out = continuous_aggregate(
         spark, folder, schema, "deal_id", order_by, keep, F.col("close_date"), measures,
         state, partials, checkpoint, buckets, max_files_per_trigger,

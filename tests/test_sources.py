@@ -58,3 +58,11 @@ def test_materialize_table_with_schema_alias_and_comments(spark, tmp_path):
 def test_date_spine_is_end_exclusive(spark):
     days = [r[0] for r in date_spine(spark, date(2024, 2, 27), date(2024, 3, 2)).collect()]
     assert days == [date(2024, 2, 27), date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1)]
+
+
+def test_missing_column_is_an_error(spark, tmp_path):
+    from starmill.sources.declared import MissingColumns
+
+    spark.sql("SELECT 1L AS owner_id, 'a' AS forename").write.parquet(f"{tmp_path}/owners.parquet")
+    with pytest.raises(MissingColumns, match="first_name"):
+        source_scan(spark, str(tmp_path), "owners")
