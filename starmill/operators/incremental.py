@@ -169,15 +169,16 @@ def bounded_merge(
     return frozen.unionByName(kept).unionByName(batch.select(*target.columns))
 
 
-def evolve_schema(target: DataFrame | None, batch: DataFrame, on_schema_change: str = "sync_all_columns") -> tuple[DataFrame | None, DataFrame]:
+def evolve_schema(target: DataFrame | None, batch: DataFrame, on_schema_change: str = "sync_all_columns", key: str | None = None) -> tuple[DataFrame | None, DataFrame]:
     """Reconcile the columns of a target and a batch before a merge or append.
 
     ``ignore`` keeps the target's columns (new batch columns are dropped,
     missing ones become NULL); ``fail`` raises on any difference;
     ``append_new_columns`` adds new columns to the target (NULL for old
     rows); ``sync_all_columns`` also removes target columns the batch no
-    longer has. A column whose type changed always raises. Returns the
-    reshaped ``(target, batch)``.
+    longer has. A column whose type changed always raises. With ``key``, batch
+    rows keep the target's values in columns that the batch lacks. Returns
+    the reshaped ``(target, batch)``.
     """
     if on_schema_change not in SCHEMA_POLICIES:
         raise ValueError(f"unknown schema policy {on_schema_change!r}")
@@ -203,6 +204,10 @@ def evolve_schema(target: DataFrame | None, batch: DataFrame, on_schema_change:
     def shape(df: DataFrame, have: dict) -> DataFrame:
         return df.select(*[F.col(c) if c in have else F.lit(None).cast(types[c]).alias(c) for c in cols])
 
+    kept = [c for c in removed if c in cols]
+    if key and kept:
+        batch = batch.join(target.select(key, *kept), key, "left")
+        b_fields = {**b_fields, **{c: t_fields[c] for c in kept}}
     return shape(target, t_fields), shape(batch, b_fields)
 
 

@@ -338,5 +338,5 @@ def contacts_schema_evolution_load(
     """
     folder = run_dir(spark, "contacts_schema_evolution")
     target = write_table(target_rows, f"{folder}/v1")
-    shaped_target, shaped_batch = evolve_schema(target, batch, on_schema_change)
+    shaped_target, shaped_batch = evolve_schema(target, batch, on_schema_change, key="contact_id")
     return write_table(merge_upsert(shaped_target, shaped_batch, "contact_id"), f"{folder}/v2")

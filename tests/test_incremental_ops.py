@@ -162,3 +162,11 @@ def test_full_refresh_rebuilds_and_can_be_forbidden(spark, data_dir):
     assert sorted(r["deal_id"] for r in merged.collect()) == sorted(r["deal_id"] for r in rebuilt.collect())
     with pytest.raises(FullRefreshForbidden):
         deals_merge_upsert(spark, root, full_refresh=True, allow_full_refresh=False)
+
+
+def test_a_column_the_batch_lacks_keeps_its_stored_value(spark):
+    target = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "k bigint, v string, w bigint")
+    batch = spark.createDataFrame([(2, "c", 5), (3, "d", 6)], "k bigint, v string, x bigint")
+    t, b = evolve_schema(target, batch, "append_new_columns", key="k")
+    rows = sorted(tuple(r) for r in merge_upsert(t, b, "k").select("k", "v", "w", "x").collect())
+    assert rows == [(1, "a", 10, None), (2, "c", 20, 5), (3, "d", None, 6)]
