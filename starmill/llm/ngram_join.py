@@ -11,8 +11,10 @@ that the remaining blocks could not lift over the threshold:
    on, at least l are shared. Rows with fewer are done after this one block.
 2. For the rows left, columns are ordered by frequency. A linked pair meets in
    the first, rarest (1-t)*a + 1 columns. Rows of a column are first joined to
-   one hub of that column; only rows still in different components are then
-   paired, so a large group of copies costs its size, not its square.
+   one hub of that column, so a large group of copies costs its size, not its
+   square. Rows still in different components are paired only if their
+   differences from the hub could be the same ones: two rows that differ from
+   it in other places are less alike than the worse of them and the hub.
 3. The overlap of every pair that meets is accumulated over all shared columns.
 """
 
@@ -135,15 +137,53 @@ def _at_least(percent: int, n: Column) -> Column:
     return F.floor((n * percent + 99) / 100)
 
 
-def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose accumulated overlap reaches the share of the union."""
+def _overlaps(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (a, b) with both sizes and their overlap, accumulated over all shared columns."""
     one = rows.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("s_a"))
     two = rows.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("s_b"))
-    overlap = F.size(F.array_intersect("s_a", "s_b"))
-    return (
-        pairs.join(one, "a").join(two, "b")
-        .where(overlap * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
-        .select("a", "b")
+    overlap = F.size(F.array_intersect("s_a", "s_b")).alias("overlap")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "n_a", "n_b", overlap)
+
+
+def _links(overlaps: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose overlap reaches the share of the union."""
+    return overlaps.where(F.col("overlap") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b")
+
+
+def _last_pairs(member: DataFrame, split: DataFrame, rare: DataFrame, work: Workspace, percent: int) -> DataFrame:
+    """The pairs of rows in different components that meet in a column and may link.
+
+    Against the column's hub of n_h columns, a row lacks some (``lacks``) and adds
+    some (``adds``), of which others have ``spread``. If two rows lack r of the
+    same columns and add s of the same ones, their overlap is
+    n_h - lacks_a - lacks_b + r + s and their union n_h + adds_a + adds_b - r - s.
+    Where they first meet, neither shares more than the columns it has left from there.
+    """
+    sides = ("key", "component", "n", "left", "lacks", "adds", "spread")
+    near = member.join(split.select("column", F.col("hub.key").alias("hub")), "column")
+    to_hub = _overlaps(near.select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), rare)
+    placed = work.keep(
+        near.join(to_hub.select(F.col("a").alias("key"), F.col("b").alias("hub"), F.col("n_b").alias("n_h"), "overlap"), ["key", "hub"])
+        .withColumn("lacks", F.col("n_h") - F.col("overlap"))
+        .withColumn("adds", F.col("n") - F.col("overlap"))
+        .withColumn("spread", F.col("m") - F.col("overlap"))
+        # A row linked to the hub can only gain rows that are not; for those it must have enough to share.
+        .where(
+            (F.col("overlap") * (100 + percent) < (F.col("n") + F.col("n_h")) * percent)
+            | ((F.col("lacks") + F.col("spread")) * (100 + percent) > F.col("lacks") * 100 + F.col("adds") * percent)
+        )
+        .withColumn("left", F.col("m") - F.col("at"))
+        .select("column", "n_h", *sides)
+    )
+    one, two = (placed.select("column", "n_h", *(F.col(c).alias(f"{c}_{side}") for c in sides)) for side in "ab")
+    same = F.least("lacks_a", "lacks_b") + F.least("spread_a", "spread_b")
+    union = F.col("n_h") + F.col("adds_a") + F.col("adds_b")
+    overlap = F.col("n_h") - F.col("lacks_a") - F.col("lacks_b")
+    return one.join(two, ["column", "n_h"]).where(
+        (F.col("key_a") < F.col("key_b"))
+        & (F.col("component_a") != F.col("component_b"))
+        & ((overlap + same) * 100 >= (union - same) * percent)
+        & (F.least("left_a", "left_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
     )
 
 
@@ -225,32 +265,31 @@ def link_near_copies(
     rare = work.keep(_rare_columns(able, percent))
     copies = first.groupBy("key").agg(F.count("*").alias("copies"))
     meetings = work.keep(
-        rare.select("key", "n", F.size("shared").alias("m"), F.explode("rare").alias("column")).join(copies, "key")
+        rare.select("key", "n", F.size("shared").alias("m"), F.posexplode("rare").alias("at", "column")).join(copies, "key")
     )
 
     # The text with most copies is the likeliest source of the others; then any member will do.
-    rank = [F.col("copies"), *(F.xxhash64("column", "key", F.lit(i)) for i in range(HUB_ROUNDS))]
+    rank = [F.col("copies"), *(F.xxhash64("column", "key", F.lit(i)) for i in range(1, HUB_ROUNDS)), F.col("copies")]
     found = None
     member = meetings.withColumn("component", F.col("key"))
     for turn in range(HUB_ROUNDS + 1):
         column = member.groupBy("column").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
-            F.max(F.struct(rank[turn].alias("rank"), "key", "n", "m", "component")).alias("hub"),
+            F.max(F.struct(rank[turn].alias("rank"), (F.col("m") - F.col("n")).alias("own"), "key", "n", "m", "component")).alias("hub"),
         )
         split = column.where("low < high")
         if turn < HUB_ROUNDS:
             pairs = _sides(member, "a").join(
                 split.select("column", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in SIDE)), "column"
             )
+            # Neither row shares more than its m columns with anything.
+            able = F.least("m_a", "m_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+            pairs = pairs.where((F.col("component_a") != F.col("component_b")) & able)
         else:
-            open_rows = member.join(split.select("column"), "column")
-            pairs = _sides(open_rows, "a").join(_sides(open_rows, "b"), "column").where("key_a < key_b")
-        # Neither row shares more than its m columns with anything.
-        able = F.least("m_a", "m_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
-        pairs = pairs.where((F.col("component_a") != F.col("component_b")) & able)
+            pairs = _last_pairs(member, split, rare, work, percent)
         pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
-        links = work.keep(_linked(pairs, rare, percent))
+        links = work.keep(_links(_overlaps(pairs, rare), percent))
         found = links if found is None else found.union(links)
         groups = connected_components(found, work)
         if turn < HUB_ROUNDS:
