@@ -35,11 +35,6 @@ from starmill.llm.members import maybe_members, member_filter
 from starmill.llm.tables import Workspace, corpus_table, text_frame
 from starmill.llm.words import SPACED_LOWER, inner_windows, mix, window_hashes, word_blocks
 
-#: Times that rows are joined to the hubs of their columns before rows are paired.
-HUB_ROUNDS = 2
-#: What pairs are judged by before their columns are compared.
-SIDE = ("key", "n", "m", "component")
-
 
 def _rows(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each block of texts: its first row, the sorted distinct shingles of its texts, and where each text's start.
@@ -150,8 +145,8 @@ def _links(overlaps: DataFrame, percent: int) -> DataFrame:
     return overlaps.where(F.col("overlap") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b")
 
 
-def _last_pairs(member: DataFrame, split: DataFrame, rare: DataFrame, work: Workspace, percent: int) -> DataFrame:
-    """The pairs of rows in different components that meet in a column and may link.
+def _open_pairs(member: DataFrame, to_hub: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of rows in different components that meet in a column and may link.
 
     Against the column's hub of n_h columns, a row lacks some (``lacks``) and adds
     some (``adds``), of which others have ``spread``. If two rows lack r of the
@@ -160,10 +155,11 @@ def _last_pairs(member: DataFrame, split: DataFrame, rare: DataFrame, work: Work
     Where they first meet, neither shares more than the columns it has left from there.
     """
     sides = ("key", "component", "n", "left", "lacks", "adds", "spread")
-    near = member.join(split.select("column", F.col("hub.key").alias("hub")), "column")
-    to_hub = _overlaps(near.select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), rare)
-    placed = work.keep(
-        near.join(to_hub.select(F.col("a").alias("key"), F.col("b").alias("hub"), F.col("n_b").alias("n_h"), "overlap"), ["key", "hub"])
+    split = member.groupBy("column").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = (
+        member.join(split.select("column"), "column")
+        .join(to_hub.select(F.col("a").alias("key"), F.col("b").alias("hub"), F.col("n_b").alias("n_h"), "overlap"), ["key", "hub"])
+        .withColumn("left", F.col("m") - F.col("at"))
         .withColumn("lacks", F.col("n_h") - F.col("overlap"))
         .withColumn("adds", F.col("n") - F.col("overlap"))
         .withColumn("spread", F.col("m") - F.col("overlap"))
@@ -172,19 +168,19 @@ def _last_pairs(member: DataFrame, split: DataFrame, rare: DataFrame, work: Work
             (F.col("overlap") * (100 + percent) < (F.col("n") + F.col("n_h")) * percent)
             | ((F.col("lacks") + F.col("spread")) * (100 + percent) > F.col("lacks") * 100 + F.col("adds") * percent)
         )
-        .withColumn("left", F.col("m") - F.col("at"))
         .select("column", "n_h", *sides)
     )
     one, two = (placed.select("column", "n_h", *(F.col(c).alias(f"{c}_{side}") for c in sides)) for side in "ab")
     same = F.least("lacks_a", "lacks_b") + F.least("spread_a", "spread_b")
     union = F.col("n_h") + F.col("adds_a") + F.col("adds_b")
     overlap = F.col("n_h") - F.col("lacks_a") - F.col("lacks_b")
-    return one.join(two, ["column", "n_h"]).where(
+    met = one.join(two, ["column", "n_h"]).where(
         (F.col("key_a") < F.col("key_b"))
         & (F.col("component_a") != F.col("component_b"))
         & ((overlap + same) * 100 >= (union - same) * percent)
         & (F.least("left_a", "left_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
     )
+    return met.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
 
 
 def _candidate_rows(first: DataFrame, percent: int) -> DataFrame:
@@ -229,10 +225,6 @@ def _rare_columns(rows: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _sides(member: DataFrame, side: str) -> DataFrame:
-    return member.select("column", *(F.col(c).alias(f"{c}_{side}") for c in SIDE))
-
-
 def link_near_copies(
     docs: DataFrame, work: Workspace, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -268,35 +260,20 @@ def link_near_copies(
         rare.select("key", "n", F.size("shared").alias("m"), F.posexplode("rare").alias("at", "column")).join(copies, "key")
     )
 
-    # The text with most copies is the likeliest source of the others; then any member will do.
-    rank = [F.col("copies"), *(F.xxhash64("column", "key", F.lit(i)) for i in range(1, HUB_ROUNDS)), F.col("copies")]
-    found = None
-    member = meetings.withColumn("component", F.col("key"))
-    for turn in range(HUB_ROUNDS + 1):
-        column = member.groupBy("column").agg(
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-            F.max(F.struct(rank[turn].alias("rank"), (F.col("m") - F.col("n")).alias("own"), "key", "n", "m", "component")).alias("hub"),
-        )
-        split = column.where("low < high")
-        if turn < HUB_ROUNDS:
-            pairs = _sides(member, "a").join(
-                split.select("column", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in SIDE)), "column"
-            )
-            # Neither row shares more than its m columns with anything.
-            able = F.least("m_a", "m_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
-            pairs = pairs.where((F.col("component_a") != F.col("component_b")) & able)
-        else:
-            pairs = _last_pairs(member, split, rare, work, percent)
-        pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
-        links = work.keep(_links(_overlaps(pairs, rare), percent))
-        found = links if found is None else found.union(links)
-        groups = connected_components(found, work)
-        if turn < HUB_ROUNDS:
-            member = (
-                meetings.join(groups.withColumnRenamed("node", "key"), "key", "left")
-                .withColumn("component", F.coalesce("component", "key"))
-            )
+    # The text with most copies is the likeliest source of the others.
+    hubs = (
+        meetings.groupBy("column")
+        .agg(F.max(F.struct("copies", F.col("m") - F.col("n"), "key")).alias("hub"), F.min("key").alias("low"), F.max("key").alias("high"))
+        .where("low < high")
+        .select("column", F.col("hub.key").alias("hub"))
+    )
+    member = work.keep(meetings.drop("copies").join(hubs, "column"))
+    to_hub = work.keep(_overlaps(member.select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), rare))
+    links = _links(to_hub, percent)
+    groups = connected_components(links, work)
+    member = member.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    more = work.keep(_links(_overlaps(_open_pairs(work.keep(member), to_hub, percent), rare), percent))
+    groups = connected_components(links.union(more), work)
 
     placed = first.select("doc_id", "n", "key").join(groups.withColumnRenamed("node", "key"), "key", "left").select(
         "doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "key")).alias("component")
