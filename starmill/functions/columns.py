@@ -64,13 +64,13 @@ def to_utc_instant(c: ColumnLike) -> Column:
 
     The result is the same instant whatever the session time zone is.
     """
-    ntz = _col(c).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
+    return F.concat(_col(c).cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def utc_wall(c: ColumnLike) -> Column:
     """A zoned timestamp back to its naive UTC wall clock."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(c).cast("timestamp_ntz"))
+    seconds = F.unix_micros(_col(c).cast("timestamp")).cast("decimal(20,0)") / F.lit(1_000_000)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def utc_date(c: ColumnLike) -> Column:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.relational import BROADCAST_ROW_LIMIT, bounded_broadcast
 from starmill.operators.scans import carry_last
 
 UNKNOWN_MEMBER = "-1"
@@ -16,7 +15,6 @@ UNKNOWN_MEMBER = "-1"
 def lookup_enrich(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str, columns: Sequence[str]) -> DataFrame:
     """Add columns from a small hand-kept lookup; unmatched rows keep NULLs."""
     lk = lookup.select(F.col(right_on).alias("_lookup_key"), *columns)
-    lk = bounded_broadcast(lk)
     return df.join(lk, df[left_on] == lk["_lookup_key"], "left").drop("_lookup_key")
 
 
@@ -45,45 +43,20 @@ def join_current(df: DataFrame, history: DataFrame, left_on: str, right_on: str,
 def join_as_of(
     df: DataFrame,
     versions: DataFrame,
-    left_id: str,
     left_key: str,
     left_ts: str,
     right_key: str,
     right_ts: str,
     columns: Sequence[str],
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Give each row the latest version of its key that started at or before its time.
 
     Versions are ordered by ``right_ts``; a row gets the values of the last
-    one with ``right_ts <= left_ts``, NULL when none. ``left_id`` must be
-    unique on the left. When the versions fit a broadcast, each row meets
-    only the versions of its own key in a broadcast join and the best one is
-    kept. Beyond that size both sides are merged into one time-ordered
-    stream per key and the last version is carried forward, bucketed by day
-    so that a hot key is scanned in parallel; this never builds the pairs of
-    a key's rows and versions.
+    one with ``right_ts <= left_ts``, NULL when none. Both sides are merged
+    into one time-ordered stream per key and the last version is carried
+    forward, bucketed by day so that a hot key is scanned in parallel; the
+    pairs of a key's rows and versions are never built.
     """
-    n = versions.limit(broadcast_limit + 1).count()
-    if n <= broadcast_limit:
-        return _as_of_broadcast(df, versions, left_id, left_key, left_ts, right_key, right_ts, columns)
-    return _as_of_merge(df, versions, left_key, left_ts, right_key, right_ts, columns)
-
-
-def _as_of_broadcast(df, versions, left_id, left_key, left_ts, right_key, right_ts, columns):
-    v = versions.select(
-        F.col(right_key).alias("_v_key"),
-        F.col(right_ts).alias("_v_ts"),
-        F.struct(F.col(right_ts).alias("_v_ts"), *[F.col(c) for c in columns]).alias("_v"),
-    )
-    left = df.select(F.col(left_id).alias("_asof_id"), F.col(left_key).alias("_asof_key"), F.col(left_ts).alias("_asof_ts"))
-    cond = (left["_asof_key"] == v["_v_key"]) & (v["_v_ts"] <= left["_asof_ts"])
-    matched = left.join(F.broadcast(v), cond, "inner").groupBy("_asof_id").agg(F.max("_v").alias("_v"))
-    out = df.join(matched, df[left_id] == matched["_asof_id"], "left")
-    return out.select(*[df[c] for c in df.columns], *[F.col(f"_v.{c}").alias(c) for c in columns])
-
-
-def _as_of_merge(df, versions, left_key, left_ts, right_key, right_ts, columns):
     vtypes = {c: versions.schema[c].dataType for c in columns}
     # Rows without a key match nothing; they skip the per-key stream so that
     # they do not gather in one task.

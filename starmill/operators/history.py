@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from starmill.functions import row_hash, to_utc_instant
+from starmill.operators.incremental import mark_literal
 from starmill.operators.relational import latest_per_key
 from starmill.operators.scans import lag_value, lead_value, prior_max
 
@@ -233,7 +234,7 @@ def scd2_merge_incremental(
 
 def point_in_time(history: DataFrame, at: ColumnLike, valid_from: str = VALID_FROM, valid_to: str = VALID_TO) -> DataFrame:
     """Versions valid at ``at``; a read exactly on a boundary gets the version starting there."""
-    t = F.lit(at) if not isinstance(at, Column) else at
+    t = at if isinstance(at, Column) else mark_literal(at, history.schema[valid_from].dataType)
     return history.where((F.col(valid_from) <= t) & (F.col(valid_to).isNull() | (F.col(valid_to) > t)))
 
 

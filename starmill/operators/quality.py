@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from starmill.functions import to_utc_instant
+from starmill.operators.incremental import mark_literal
 
 ColumnLike = Column | str
 
@@ -129,7 +130,7 @@ def check_no_future(tables: Mapping[str, tuple[DataFrame, str, Sequence[str]]],
     for name, (df, row_id, cols) in tables.items():
         for c in cols:
             parts.append(
-                df.where(F.col(c) > F.lit(now)).select(
+                df.where(F.col(c) > mark_literal(now, df.schema[c].dataType)).select(
                     F.lit(name).alias("table_name"),
                     F.col(row_id).cast("bigint").alias("row_id"),
                     F.lit(c).alias("column_name"),
@@ -210,7 +211,7 @@ def source_freshness(
         warn, err = limits
         latest = df.agg(F.max(loaded_at_field).cast("timestamp_ntz").alias("max_loaded_at"))
         age = (
-            F.unix_micros(to_utc_instant(F.lit(now).cast("timestamp_ntz")))
+            F.unix_micros(to_utc_instant(mark_literal(now)))
             - F.unix_micros(to_utc_instant(F.col("max_loaded_at")))
         ) / F.lit(3_600_000_000.0)
         status = F.when(F.col("max_loaded_at").isNull(), F.lit("error"))

@@ -2,7 +2,7 @@
 
 The operators are written so that a hot key stays cheap: reductions go
 through aggregates (which combine map-side before the shuffle) rather than
-windows, and broadcasts happen only after a size check.
+windows, and Spark picks each join by the sizes it knows.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
-# Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -26,17 +23,6 @@ def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``limit`` rows.
-
-    The check reads at most ``limit + 1`` rows. A larger side is returned
-    unmarked and the join falls back to a shuffled join, which adaptive
-    execution can still turn into a broadcast at run time.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order_by: Sequence[ColumnLike]) -> DataFrame:
     """Keep one row per key: the greatest by ``order_by``, compared left to right.
 

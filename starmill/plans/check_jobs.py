@@ -36,7 +36,7 @@ from starmill.operators.quality import (
     failing_rows,
     source_freshness,
 )
-from starmill.operators.relational import bounded_broadcast, drop_copies
+from starmill.operators.relational import drop_copies
 from starmill.plans.build import MEDICATION_TYPES, silver_checks
 from starmill.plans.silver import DIM_PATIENT_SQL, DIM_PRODUCT_SQL, FCT_DEAL_SQL, FCT_PRESCRIPTION_SQL
 from starmill.plans.warehouse import Warehouse
@@ -98,7 +98,7 @@ def check_zero_dose(spark: SparkSession, root: str) -> DataFrame:
 
 def check_negative_net_revenue(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    prices = bounded_broadcast(wh.dim_product.select("product_id", "price"))
+    prices = wh.dim_product.select("product_id", "price")
     lines = (
         wh.distinct_prescriptions.where(F.col("contact_id").isNotNull())
         .join(prices, "product_id")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.relational import bounded_broadcast
 from starmill.plans.silver import DIM_PATIENT_SQL, FCT_DEAL_SQL, FCT_PRESCRIPTION_SQL
 
 
@@ -47,7 +46,7 @@ def mrt_country_summary(country_codes: DataFrame, patients: DataFrame, deals: Da
             F.coalesce(F.sum("_amount"), F.lit(0.0)).alias("total_deal_amount"),
         )
     )
-    listed = bounded_broadcast(country_codes.select("country_code", "country_name", "region"))
+    listed = country_codes.select("country_code", "country_name", "region")
     out = listed.join(per_country, "country_code", "left")
     return out.select(
         "country_code",

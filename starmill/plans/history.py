@@ -16,7 +16,8 @@ from starmill.operators.history import (
     snapshot_check,
     snapshot_daily_replay,
 )
-from starmill.operators.relational import bounded_broadcast, drop_copies, latest_per_key
+from starmill.operators.incremental import mark_literal
+from starmill.operators.relational import drop_copies, latest_per_key
 from starmill.operators.scans import lag_value, lead_value
 from starmill.plans.silver import DIM_PATIENT_SQL, LATEST_DEAL_SQL
 
@@ -160,7 +161,7 @@ def contact_daily_stage(snapshots: DataFrame, start: date, end: date) -> DataFra
 
 def patients_as_of(snapshots: DataFrame, at: datetime) -> DataFrame:
     """Each contact's version at a UTC instant given as a naive timestamp."""
-    t = to_utc_instant(F.lit(at).cast("timestamp_ntz"))
+    t = to_utc_instant(mark_literal(at))
     cols = [c for c in SNAPSHOT_COLUMNS]
     return point_in_time(snapshots, t).select(*cols)
 
@@ -174,7 +175,7 @@ def open_deal_backlog(deals: DataFrame, stages: DataFrame, start: date, end: dat
 
     versions = latest_per_key(deals.select("deal_id", "updated_at", "_loaded_at", "stage_id"), ["deal_id", "updated_at"], DEAL_VERSION_PICK)
     spans = lead_value(versions, "deal_id", ["updated_at"], F.to_date("updated_at"), "updated_at", "_next")
-    open_stages = bounded_broadcast(stages.where(~F.col("is_closed")).select(F.col("stage_id").alias("_open_stage")))
+    open_stages = stages.where(~F.col("is_closed")).select(F.col("stage_id").alias("_open_stage"))
     spans = spans.join(open_stages, spans["stage_id"] == open_stages["_open_stage"], "left_semi")
     return open_per_day(
         spans,

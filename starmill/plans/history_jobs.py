@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.dimensional import join_as_of, join_current
 from starmill.operators.history import current_rows, scd2_merge, scd2_merge_incremental, version_counts
+from starmill.operators.incremental import mark_literal
 from starmill.operators.quality import check_one_current
 from starmill.plans import history as H
 from starmill.plans.warehouse import Warehouse
@@ -31,8 +32,8 @@ def build_snap_patients_daily_replay(spark: SparkSession, root: str) -> DataFram
 def build_product_price_history(spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     revisions = H.product_revisions(Warehouse(spark, root).source("products"))
     folder = run_dir(spark, "product_price_history")
-    first = write_table(H.product_price_history(revisions.where(F.col("run_at") < F.lit(cutoff))), f"{folder}/run1")
-    later = revisions.where(F.col("run_at") >= F.lit(cutoff))
+    first = write_table(H.product_price_history(revisions.where(F.col("run_at") < mark_literal(cutoff))), f"{folder}/run1")
+    later = revisions.where(F.col("run_at") >= mark_literal(cutoff))
     stored = write_table(H.product_price_history(later, history=first), f"{folder}/run2")
     return H.product_history_view(stored)
 
@@ -42,11 +43,11 @@ def build_contacts_scd2_merge(spark: SparkSession, root: str, cutoff: datetime =
     contacts = Warehouse(spark, root).source("contacts")
     folder = run_dir(spark, "contacts_scd2_merge")
     tracked = H.contact_tracked()
-    early = contacts.where(F.col("_loaded_at") < F.lit(cutoff))
+    early = contacts.where(F.col("_loaded_at") < mark_literal(cutoff))
     first = write_table(
         scd2_merge(early, "id", tracked, "updated_at", "_loaded_at", H.CONTACT_PREFER), f"{folder}/run1"
     )
-    batch = contacts.where(F.col("_loaded_at") >= F.lit(cutoff))
+    batch = contacts.where(F.col("_loaded_at") >= mark_literal(cutoff))
     merged = scd2_merge_incremental(first, contacts, batch, "id", tracked, "updated_at", "_loaded_at", H.CONTACT_PREFER)
     return H.scd2_view(write_table(merged, f"{folder}/run2"))
 
@@ -90,7 +91,7 @@ def deals_with_country_at_creation(spark: SparkSession, root: str) -> DataFrame:
     deals = wh.current_deals.where(F.col("contact_id").isNotNull()).select("deal_id", "contact_id", "created_at")
     versions = wh.snap_patients.select("contact_id", "valid_from", F.col("country_code").alias("country_at_creation"))
     at_creation = join_as_of(
-        deals, versions, "deal_id", "contact_id", "created_at", "contact_id", "valid_from", ["country_at_creation"]
+        deals, versions, "contact_id", "created_at", "contact_id", "valid_from", ["country_at_creation"]
     )
     now = wh.dim_patient.select(F.col("contact_id").alias("_cid"), F.col("country_code").alias("country_now"))
     out = at_creation.join(now, at_creation["contact_id"] == now["_cid"], "left")

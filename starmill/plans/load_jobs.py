@@ -20,6 +20,7 @@ from starmill.operators.incremental import (
     delete_insert,
     evolve_schema,
     incremental_aggregate,
+    mark_literal,
     lookback_delta,
     merge_upsert,
     watermark_delta,
@@ -34,8 +35,8 @@ DEFAULT_CUTOFF = datetime(2025, 7, 1)
 
 
 def _split(df: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    early = df.where(F.col("_loaded_at") < F.lit(cutoff))
-    late = df.where(F.col("_loaded_at") >= F.lit(cutoff))
+    early = df.where(F.col("_loaded_at") < mark_literal(cutoff))
+    late = df.where(F.col("_loaded_at") >= mark_literal(cutoff))
     return early, late
 
 

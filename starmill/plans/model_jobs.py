@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.history import snapshot_by_timestamp
+from starmill.operators.incremental import mark_literal
 from starmill.plans.build import run_checks, silver_checks
 from starmill.plans.history import CONTACT_PREFER, snap_patients_view
 from starmill.plans.warehouse import Warehouse
@@ -114,8 +115,8 @@ def build_snap_patients(spark: SparkSession, root: str, cutoff: datetime = DEFAU
     """
     contacts = Warehouse(spark, root).source("contacts")
     folder = run_dir(spark, "snap_patients")
-    early = contacts.where(F.col("_loaded_at") < F.lit(cutoff))
-    late = contacts.where(F.col("_loaded_at") >= F.lit(cutoff))
+    early = contacts.where(F.col("_loaded_at") < mark_literal(cutoff))
+    late = contacts.where(F.col("_loaded_at") >= mark_literal(cutoff))
     first = write_table(snapshot_by_timestamp(early, "id", "updated_at", "_loaded_at", CONTACT_PREFER), f"{folder}/run1")
     second = snapshot_by_timestamp(late, "id", "updated_at", "_loaded_at", CONTACT_PREFER, history=first)
     stored = write_table(second, f"{folder}/run2")

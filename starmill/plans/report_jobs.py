@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from starmill.functions import classify_deal, map_labels, normalize_label, safe_divide, sla_bucket, to_utc_instant, utc_date
 from starmill.operators.scans import lag_value, lead_value, running_sum
 from starmill.operators.dimensional import join_as_of, resolve_key, unknown_member
+from starmill.operators.incremental import mark_literal
 from starmill.operators.relational import (
-    bounded_broadcast,
     column_values,
-    distinct_values,
     drop_copies,
     key_subset,
     latest_per_key,
@@ -75,10 +74,9 @@ def doctor_category_coverage(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("owner_id", "category_code")
         .agg(F.sum("_n").alias("_n"))
     )
-    # The category lookup is fixed and small: its codes (checked in number)
-    # become a literal array that every doctor row expands, with no join.
-    codes = distinct_values(wh.source("product_categories"), "category_code", limit=1000)
-    grid = wh.dim_doctor.select("doctor_id", F.explode(F.array(*[F.lit(c) for c in codes])).alias("category_code"))
+    # The report is the full grid of doctors and the hand-kept category list.
+    codes = wh.source("product_categories").select("category_code").where("category_code IS NOT NULL").distinct()
+    grid = wh.dim_doctor.select("doctor_id").crossJoin(codes)
     out = grid.join(
         counts,
         (grid["doctor_id"] == counts["owner_id"]) & (grid["category_code"] == counts["category_code"]),
@@ -159,7 +157,7 @@ def top_products_per_country(spark: SparkSession, root: str, n: int = 3) -> Data
         .groupBy("contact_id", "product_id")
         .agg(F.sum("quantity").alias("_qty"))
     )
-    listed = bounded_broadcast(wh.source("country_codes").select("country_code"))
+    listed = wh.source("country_codes").select("country_code")
     rows = per_contact.join(wh.dim_patient.select("contact_id", "country_code"), "contact_id").join(
         listed, "country_code", "left_semi"
     )
@@ -240,7 +238,7 @@ def country_win_rates(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("country_code")
         .agg(F.sum("_n").alias("_n"), F.sum("_won").alias("_won"))
     )
-    listed = bounded_broadcast(wh.source("country_codes").select("country_code"))
+    listed = wh.source("country_codes").select("country_code")
     out = listed.join(per_country, "country_code", "left")
     deals = F.coalesce("_n", F.lit(0)).cast("bigint")
     won = F.coalesce("_won", F.lit(0)).cast("bigint")
@@ -259,7 +257,7 @@ def duplicate_contacts_by_email(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_deals_window(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, days: int = 90) -> DataFrame:
     fct = Warehouse(spark, root).fct_deal
-    since = to_utc_instant(F.lit(now - timedelta(days=days)).cast("timestamp_ntz"))
+    since = to_utc_instant(mark_literal(now - timedelta(days=days)))
     return fct.where(F.col("created_at") >= since)
 
 
@@ -280,7 +278,7 @@ def fct_revenue(spark: SparkSession, root: str) -> DataFrame:
         "prescription_id", "contact_id", "product_id", "quantity", "created_at"
     )
     revisions = drop_copies(wh.source("products"), ["product_id", "_loaded_at"]).select("product_id", "_loaded_at", "price")
-    priced = join_as_of(rx, revisions, "prescription_id", "product_id", "created_at", "product_id", "_loaded_at", ["price"])
+    priced = join_as_of(rx, revisions, "product_id", "created_at", "product_id", "_loaded_at", ["price"])
     priced = resolve_key(priced, wh.dim_patient, "contact_id", "contact_id", "patient_key")
     priced = resolve_key(priced, wh.dim_product, "product_id", "product_id", "product_key")
     return priced.select(
@@ -303,8 +301,8 @@ def fct_prescription_unknown_member(spark: SparkSession, root: str) -> DataFrame
     wh = Warehouse(spark, root)
     rx = wh.distinct_prescriptions.select("prescription_id", "contact_id", "owner_id", "product_id")
     rx = resolve_key(rx, wh.dim_patient, "contact_id", "contact_id", "patient_key")
-    rx = resolve_key(rx, bounded_broadcast(wh.dim_doctor), "owner_id", "doctor_id", "doctor_key")
-    rx = resolve_key(rx, bounded_broadcast(wh.dim_product), "product_id", "product_id", "product_key")
+    rx = resolve_key(rx, wh.dim_doctor, "owner_id", "doctor_id", "doctor_key")
+    rx = resolve_key(rx, wh.dim_product, "product_id", "product_id", "product_key")
     out = rx.select("prescription_id", "patient_key", "doctor_key", "product_key")
     return unknown_member(out, ["patient_key", "doctor_key", "product_key"])
 
@@ -329,7 +327,7 @@ def deal_stage_durations(spark: SparkSession, root: str) -> DataFrame:
         F.count("_next").alias("completed_spans"),
         F.avg(seconds / F.lit(86_400_000_000.0)).alias("avg_days_in_stage"),
     )
-    stages = bounded_broadcast(wh.source("pipeline_stages").select("stage_id", "stage_name"))
+    stages = wh.source("pipeline_stages").select("stage_id", "stage_name")
     out = stages.join(per_stage, "stage_id", "left")
     return out.select(
         F.col("stage_id").alias("pipeline_stage_id"),

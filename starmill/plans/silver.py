@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions import surrogate_key
 from starmill.operators.dimensional import lookup_enrich, resolve_key
-from starmill.operators.relational import bounded_broadcast, drop_copies, latest_per_key
+from starmill.operators.relational import drop_copies, latest_per_key
 from starmill.plans.staging import (
     stg_contacts,
     stg_deal_stages,
@@ -121,7 +121,7 @@ def fct_deal(
 ) -> DataFrame:
     cur = current_deals(deals, min_deal_amount, order)
     cur = resolve_key(cur, patients, "contact_id", "contact_id", "patient_key")
-    cur = resolve_key(cur, bounded_broadcast(stages), "pipeline_stage_id", "pipeline_stage_id", "pipeline_stage_key")
+    cur = resolve_key(cur, stages, "pipeline_stage_id", "pipeline_stage_id", "pipeline_stage_key")
     return cur.select(
         surrogate_key("deal_id").alias("deal_key"),
         "deal_id",
@@ -143,7 +143,7 @@ def distinct_prescriptions(prescriptions: DataFrame) -> DataFrame:
 def fct_prescription(prescriptions: DataFrame, patients: DataFrame, doctors: DataFrame) -> DataFrame:
     rows = distinct_prescriptions(prescriptions)
     rows = resolve_key(rows, patients, "contact_id", "contact_id", "patient_key")
-    rows = resolve_key(rows, bounded_broadcast(doctors), "owner_id", "doctor_id", "doctor_key")
+    rows = resolve_key(rows, doctors, "owner_id", "doctor_id", "doctor_key")
     return rows.select(
         surrogate_key("prescription_id").alias("prescription_key"),
         "prescription_id",

@@ -97,7 +97,12 @@ def materialize_table(
     df.write.mode("overwrite").parquet(location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     qualified = f"`{db}`.`{table}`"
-    if spark.catalog.tableExists(f"{db}.{table}"):
+    exists = spark.catalog.tableExists(f"{db}.{table}")
+    if exists and _columns(spark.table(f"{db}.{table}")) != _columns(df):
+        # Dropping an external table leaves its files where they are.
+        spark.sql(f"DROP TABLE {qualified}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
         spark.catalog.refreshTable(f"{db}.{table}")
     else:
@@ -114,5 +119,9 @@ def materialize_table(
     return spark.table(f"{db}.{table}")
 
 
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
 def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")

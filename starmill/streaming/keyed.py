@@ -32,7 +32,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored keyed table, or ``None`` before the first fold."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -128,3 +128,19 @@ def test_version_id_format(spark):
     df = spark.createDataFrame([(7, datetime(2024, 1, 2, 3, 4, 5, 6))], "k bigint, t timestamp_ntz")
     got = df.select(version_id("k", "t")).first()[0]
     assert got == hashlib.sha1(b"7|2024-01-02 03:04:05.000006").hexdigest()
+
+
+def test_utc_conversion_keeps_both_hours_of_an_autumn_change(spark):
+    from starmill.functions.columns import to_utc_instant, utc_wall
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        texts = ["2024-10-27 00:30:00", "2024-10-27 01:30:00.000001", "2024-03-31 02:30:00", "1969-12-31 23:59:59.5"]
+        df = spark.createDataFrame([(t,) for t in texts], "t string").selectExpr("cast(t AS timestamp_ntz) AS t")
+        instant = to_utc_instant("t")
+        rows = df.select(F.unix_micros(instant).alias("m"), utc_wall(instant).eqNullSafe(F.col("t")).alias("same")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.m for r in rows] == [1729989000000000, 1729992600000001, 1711852200000000, -500000]
+    assert all(r.same for r in rows)

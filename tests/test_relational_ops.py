@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from starmill.operators.dimensional import join_as_of, join_current, lookup_enrich, unknown_member
 from starmill.operators.relational import (
-    bounded_broadcast,
     key_subset,
     latest_per_key,
     orphan_rows,
@@ -45,13 +44,6 @@ def test_latest_per_key_nulls_lowest_and_hot_key(spark):
     assert got == {k: (r[1], r[2], r[3]) for k, r in want.items()}
 
 
-def test_bounded_broadcast_marks_only_small_sides(spark):
-    small = spark.range(5)
-    big = spark.range(50)
-    assert "broadcast" in bounded_broadcast(small, limit=10)._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in bounded_broadcast(big, limit=10)._jdf.queryExecution().analyzed().toString().lower()
-
-
 def test_key_subset_keeps_all_rows_of_the_smallest_keys(spark):
     keys = spark.createDataFrame([(5,), (1,), (3,), (None,), (3,)], "id bigint")
     facts = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (5, "d"), (None, "e")], "k bigint, v string")
@@ -91,9 +83,9 @@ def test_rows_diff_counts_multiplicity(spark):
     assert [tuple(r) for r in rows_diff(a, b).collect()] == [(1, "unexpected")]
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 0])
-def test_join_as_of_matches_brute_force(spark, limit):
-    rng = random.Random(limit)
+@pytest.mark.parametrize("seed", [1_000_000, 0])
+def test_join_as_of_matches_brute_force(spark, seed):
+    rng = random.Random(seed)
     t0 = datetime(2024, 1, 1)
     versions = [(k, t0 + timedelta(hours=rng.randint(0, 200)), rng.choice(["DE", "FR", None])) for k in range(1, 8) for _ in range(4)]
     left = [(i, rng.choice([1, 2, 3, 9, None]), t0 + timedelta(hours=rng.randint(-10, 220))) for i in range(200)]
@@ -102,7 +94,7 @@ def test_join_as_of_matches_brute_force(spark, limit):
     v = spark.createDataFrame(versions, "k bigint, t timestamp_ntz, c string").dropDuplicates(["k", "t"])
     vs = [tuple(r) for r in v.collect()]
     df = spark.createDataFrame(left, "id bigint, k bigint, t timestamp_ntz")
-    got = {r["id"]: r["c"] for r in join_as_of(df, v, "id", "k", "t", "k", "t", ["c"], broadcast_limit=limit).collect()}
+    got = {r["id"]: r["c"] for r in join_as_of(df, v, "k", "t", "k", "t", ["c"]).collect()}
     want = {}
     for i, k, t in left:
         cands = [x for x in vs if x[0] == k and x[1] <= t]

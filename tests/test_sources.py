@@ -53,6 +53,8 @@ def test_materialize_table_with_schema_alias_and_comments(spark, tmp_path):
     assert cols["k"] == "the key"
     again = materialize_table(df.union(df), str(tmp_path), "dim_x", schema="silver", alias="x_current")
     assert again.count() == 2
+    wider = materialize_table(df.selectExpr("*", "k + 1 AS extra"), str(tmp_path), "dim_x", schema="silver", alias="x_current")
+    assert wider.collect()[0].asDict() == {"k": 1, "v": "a", "extra": 2}
 
 
 def test_date_spine_is_end_exclusive(spark):
