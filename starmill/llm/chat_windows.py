@@ -1,6 +1,6 @@
 """Format conversations as training texts that fit a token budget.
 
-Running sums of the turns' tokens cut a conversation into stretches at turn
+Running sums of the turns' pieces cut a conversation into stretches at turn
 boundaries. Each stretch becomes one text: the opening system turn, some turns
 of history repeated from before it, and its own turns. Only the assistant texts
 of its own turns count for the loss, so each is learned from once.
@@ -8,40 +8,42 @@ of its own turns count for the loss, so each is learned from once.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from starmill.llm.piece_codec import piece_counts
+from starmill.llm.tables import share_package
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>\n"
 
 
 def escape(text: Column) -> Column:
     """Put a backslash into ``<|``, so no text can hold a mark; ``<\\|`` gets another one."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+    return F.when(text.contains("|"), F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")).otherwise(text)
 
 
 def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
-def rough_tokens(text: Column) -> Column:
-    """Words and punctuation marks: a quick stand-in for a tokenizer's count."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"))
-
-
-def format_conversations(turns: DataFrame, budget: int = 2_048, history: int = 512, tokens=rough_tokens) -> DataFrame:
+def format_conversations(turns: DataFrame, budget: int = 2_048, history: int = 512, model_file: str | None = None) -> DataFrame:
     """Training texts of all conversations, from rows (conv_id, turn, role, text).
 
     Returns (conv_id, part, text, repeated, loss): the texts of a conversation in
     order, the number of turns at the start of each that repeat earlier ones, and
-    the places of its targets as (start, length) in characters. A text's own turns
-    start within ``budget - history`` tokens of each other; turns are never cut,
-    so one long turn may exceed the budget. Turns follow by number, NULL first,
-    then role and text; repeated rows are turns of their own. NULL text and role
-    count as empty, and rows without a conv_id form one conversation. Other
-    columns are ignored.
+    the places of its targets as (start, length) in characters. A text has at most
+    ``budget`` pieces of the vocabulary, marks, repeated turns and the system turn
+    included, and up to ``history`` of them repeat the turns just before. Turns are
+    never cut: one that does not fit beside the system turn has a text of its own,
+    which exceeds the budget. Turns follow by number, NULL first, then role and
+    text; repeated rows are turns of their own. NULL text and role count as empty,
+    and rows without a conv_id form one conversation. Other columns are ignored.
     """
-    stretch = budget - history
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    share_package(turns.sparkSession)
     clean = turns.select(
         "conv_id", "turn", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text"))
     )
@@ -49,49 +51,58 @@ def format_conversations(turns: DataFrame, budget: int = 2_048, history: int = 5
     so_far = talk.rowsBetween(W.unboundedPreceding, W.currentRow)
     safe = escape(F.col("text"))
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT))
-    placed = (
-        clean.withColumn("tokens", tokens(F.col("text")) + 4)
+    piece = F.concat(head, safe, F.lit(END))
+    system = F.coalesce(F.first(F.when(F.col("role") == "system", F.col("tokens"))).over(so_far), F.lit(0))
+    # The system turn stands in front of every text, so the others share what it leaves.
+    room = F.when(F.col("system") < budget, budget - F.col("system")).otherwise(budget)
+    stretch = F.col("room") - F.least(F.lit(history), F.floor(F.col("room") / 2))
+    entered = F.coalesce(F.lag("stretch").over(talk) != F.col("stretch"), F.lit(True))
+    # Only a stretch's last turn can reach beyond the room; it then gets a text of its own.
+    beyond = (F.col("end") - F.col("from") > F.col("room")) & (F.col("start") > F.col("from"))
+    own = (
+        clean.withColumn("tokens", piece_counts(piece, model_file))
         .withColumn("head", F.char_length(head))
         .withColumn("size", F.char_length(safe))
-        .withColumn("piece", F.concat(head, safe, F.lit(END)))
+        .withColumn("chars", F.col("head") + F.col("size") + len(END))
         .withColumn("at", F.row_number().over(talk))
-        .withColumn("end", F.sum("tokens").over(so_far))
-        .withColumn("start", F.col("end") - F.col("tokens"))
-        .withColumn("opening", F.first(F.when(F.col("role") == "system", F.col("piece"))).over(so_far))
-        .withColumn("part", F.floor(F.col("start") / stretch))
-        .withColumn("last", F.max("end").over(W.partitionBy("conv_id", "part")))
-    )
-    own = F.struct("part", F.lit(False).alias("again"))
-    later = F.struct(F.floor(F.col("last") / stretch).alias("part"), F.lit(True).alias("again"))
-    near = (F.col("last") - F.col("start") <= history) & (F.floor(F.col("last") / stretch) > F.col("part"))
-    shown = placed.withColumn("place", F.explode(F.when(near, F.array(own, later)).otherwise(F.array(own)))).select(
-        "conv_id", "place.*", "at", "head", "size", "piece", "opening", "role"
-    )
-    inside = W.partitionBy("conv_id", "part").orderBy("at").rowsBetween(W.unboundedPreceding, W.currentRow)
-    offset = F.sum(F.char_length("piece")).over(inside) - F.char_length("piece") + F.col("head")
-    target = ~F.col("again") & (F.col("role") == "assistant")
-    grouped = (
-        shown.withColumn("offset", offset)
+        .withColumn("offset", F.sum("chars").over(so_far) - F.col("chars"))
+        .withColumn("system", system)
+        .withColumn("end", F.sum("tokens").over(so_far) - F.col("system"))
+        .withColumn("start", F.greatest(F.lit(0), F.col("end") - F.col("tokens")))
+        .withColumn("room", room)
+        .withColumn("stretch", F.floor(F.col("start") / stretch))
+        .withColumn("entered", F.when(entered, F.col("start")))
+        .withColumn("from", F.max("entered").over(so_far))
+        .withColumn("part", F.col("stretch") * 2 + beyond.cast("int"))
         .groupBy("conv_id", "part")
         .agg(
-            F.sort_array(F.collect_list(F.struct("at", "piece"))).alias("pieces"),
-            F.sort_array(F.collect_list(F.when(target, F.struct("offset", "size")))).alias("targets"),
-            F.count_if("again").alias("again"),
-            F.count_if(~F.col("again")).alias("new"),
-            F.min("at").alias("first"),
-            F.first("opening", ignorenulls=True).alias("opening"),
+            F.sort_array(F.collect_list(F.struct("at", "start", "offset", "head", "size", "role", piece.alias("piece")))).alias("own"),
+            F.min("start").alias("start"),
+            (F.first("room") - F.max("end") + F.min("start")).alias("left"),
         )
-        .where("new > 0")
     )
-    front = F.when(F.col("first") > 1, F.coalesce("opening", F.lit(""))).otherwise("")
-    return grouped.withColumn("front", front).select(
-        "conv_id",
-        "part",
-        F.concat("front", F.array_join("pieces.piece", "")).alias("text"),
-        (F.col("again") + (F.col("front") != "").cast("int")).alias("repeated"),
-        F.transform(
-            "targets", lambda t: F.struct((t["offset"] + F.char_length("front")).alias("start"), t["size"].alias("length"))
-        ).alias("loss"),
+    texts = W.partitionBy("conv_id").orderBy("part")
+    first = F.col("own")[0]
+    opening = F.first(F.when((first["at"] == 1) & (first["role"] == "system"), first["piece"]))
+    # Turns before the last text's own never fit into the history.
+    near = F.filter("before", lambda t: F.col("start") - t["start"] <= F.least(F.lit(history), F.col("left")))
+    front = F.when(F.col("shown")[0]["at"] > 1, F.coalesce("opening", F.lit(""))).otherwise("")
+    shift = F.char_length("front") - F.col("shown")[0]["offset"]
+    return (
+        own.withColumn("before", F.lag("own").over(texts))
+        .withColumn("opening", opening.over(texts.rowsBetween(W.unboundedPreceding, W.currentRow)))
+        .withColumn("shown", F.coalesce(F.concat(near, "own"), "own"))
+        .withColumn("front", front)
+        .select(
+            "conv_id",
+            "part",
+            F.concat("front", F.array_join("shown.piece", "")).alias("text"),
+            (F.size("shown") - F.size("own") + (F.col("front") != "").cast("int")).alias("repeated"),
+            F.transform(
+                F.filter("own", lambda t: t["role"] == "assistant"),
+                lambda t: F.struct((t["offset"] + t["head"] + shift).alias("start"), t["size"].alias("length")),
+            ).alias("loss"),
+        )
     )
 
 

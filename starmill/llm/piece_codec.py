@@ -270,6 +270,18 @@ def encode_texts(
     )
 
 
+def piece_counts(text: Column, model_file: str) -> Column:
+    """The number of pieces of each text."""
+
+    @F.arrow_udf("int")
+    def counts(texts: pa.Array) -> pa.Array:
+        coder = codec(model_file)
+        parts = [coder.encode(texts.slice(low, 256).to_pylist())[1] for low in range(0, len(texts), 256)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *map(np.diff, parts)]), pa.int32())
+
+    return counts(text)
+
+
 def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
     """The texts of ``encode_texts``' rows: (doc_id, ids, text)."""
     return encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")).mapInArrow(

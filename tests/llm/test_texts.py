@@ -88,6 +88,24 @@ def test_conversations_read_back(spark):
     assert [(t.role, t.text) for t in rows[2].turns] == [("assistant", "x"), ("", ""), ("", "")]
 
 
+def test_conversation_texts_fit_the_budget(spark, model_file):
+    library = codec(model_file).library
+    # Made up: long words, text without spaces, and a system turn that is repeated.
+    said = ["incomprehensibilities " * 9, "吾輩は猫である名前はまだ無い" * 4, "ok", "a <|b|> c " * 6]
+    turns = [(c, i, ("user", "assistant")[i % 2], said[i * i % 7 % 4]) for c in (1, 2) for i in range(1, 50)]
+    turns += [(1, 0, "system", "Answer briefly and politely. " * 12), (3, 0, "user", "hi"), (3, 1, "user", "猫" * 900), (3, 2, "assistant", "x")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    formatted = format_conversations(frame, 400, 100, model_file=model_file).orderBy("conv_id", "part").collect()
+    sizes = [(r.conv_id, len(library.encode(r.text))) for r in formatted]
+    assert max(n for c, n in sizes if c < 3) <= 400 and max(n for c, n in sizes if c == 1) > 250
+    assert [n > 400 for c, n in sizes if c == 3] == [False, True, False]
+    assert all("Answer briefly" in r.text for r in formatted if r.conv_id == 1)
+    assert any(r.repeated > 1 for r in formatted if r.conv_id == 1)
+    assert [r.text[s.start : s.start + s.length] for r in formatted if r.conv_id == 2 for s in r.loss] == [
+        t[3].replace("<|", "<\\|") for t in turns if t[0] == 2 and t[2] == "assistant"
+    ]
+
+
 def test_token_totals_follow_changes(spark):
     table = Workspace(spark, "t").folder + "/totals"
 
