@@ -11,42 +11,93 @@ on length and on the place of the shared word come before the full comparison.
 from __future__ import annotations
 
 import math
+import re
 import string
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm.tables import corpus_table
 
+#: Passages by label: one, or several of which any will do.
+Notices = dict[str, str | list[str]]
+
 PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Opening words of well-known public licence notices.
+#: Passages of well-known public licence notices: openings, conditions and disclaimers. The warranty sentences of BSD and
+#: MIT share too many words to tell one from the other; the liability sentences after them do.
 NOTICES = {
-    "apache": "licensed under the apache license version 2 0 you may not use this file except in compliance with the license",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that "
-    "the following conditions are met",
-    "cc-by": "this work is licensed under a creative commons attribution international license",
-    "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-    "public license as published by the free software foundation",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-    "documentation files",
-    "mpl": "this source code form is subject to the terms of the mozilla public license",
+    "apache": [
+        "licensed under the apache license version 2 0 you may not use this file except in compliance with the license",
+        "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an "
+        "as is basis without warranties or conditions of any kind either express or implied see the license for the specific "
+        "language governing permissions and limitations under the license",
+    ],
+    "bsd": [
+        "redistribution and use in source and binary forms with or without modification are permitted provided that "
+        "the following conditions are met",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
+        "disclaimer in the documentation and or other materials provided with the distribution",
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission",
+        "in no event shall the copyright holder or contributors be liable for any direct indirect incidental special exemplary or "
+        "consequential damages including but not limited to procurement of substitute goods or services loss of use data or "
+        "profits or business interruption however caused and on any theory of liability whether in contract strict liability or "
+        "tort including negligence or otherwise arising in any way out of the use of this software even if advised of the "
+        "possibility of such damage",
+    ],
+    "cc-by": [
+        "this work is licensed under a creative commons attribution international license",
+        "you must give appropriate credit provide a link to the license and indicate if changes were made you may do so in any "
+        "reasonable manner but not in any way that suggests the licensor endorses you or your use",
+    ],
+    "gpl": [
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+        "public license as published by the free software foundation",
+        "this program is distributed in the hope that it will be useful but without any warranty without even the implied "
+        "warranty of merchantability or fitness for a particular purpose see the gnu general public license for more details",
+    ],
+    "isc": [
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+        "the software is provided as is and the author disclaims all warranties with regard to this software including all implied "
+        "warranties of merchantability and fitness",
+        "in no event shall the author be liable for any special direct indirect or consequential damages or any damages whatsoever "
+        "resulting from loss of use data or profits whether in an action of contract negligence or other tortious action arising "
+        "out of or in connection with the use or performance of this software",
+    ],
+    "mit": [
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+        "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an action "
+        "of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the "
+        "software",
+    ],
+    "mpl": [
+        "this source code form is subject to the terms of the mozilla public license",
+        "if a copy of the mpl was not distributed with this file you can obtain one at mozilla org mpl 2 0",
+        "covered software is provided under this license on an as is basis without warranty of any kind either expressed implied or "
+        "statutory including without limitation warranties that the covered software is free of defects merchantable fit for a "
+        "particular purpose or non infringing",
+    ],
 }
 #: Share of a template's distinct words that a block must contain.
 CONTAINMENT = 0.8
-#: Words in a block, and words from one block's start to the next; a notice fits into one block.
-BLOCK, STEP = 64, 32
+#: Words from one block's start to the next, at least; doubled until a template fits. A block has two steps.
+STEP = 32
+_OTHER = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def normal_words(text: Column) -> Column:
     """The words of a text, each followed by a space: letters, digits and non-ASCII, A-Z in lower case."""
     lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.ltrim(F.regexp_replace(F.concat(lower, F.lit(" ")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+    return F.ltrim(F.regexp_replace(F.concat(lower, F.lit(" ")), _OTHER, " "))
 
 
 def _spaces(text: Column) -> Column:
@@ -67,50 +118,66 @@ def phrase_places(words: Column, n_words: Column, phrase: str) -> Column:
     return F.when(hit, found).otherwise(none)
 
 
-def _ordered_templates(texts: DataFrame, notices: dict[str, str]) -> dict[str, list[str]]:
-    """Each template's distinct words, those that fewest texts have first."""
-    every = sorted({w for t in notices.values() for w in t.split()})
+@dataclass
+class Template:
+    """A passage of a notice: its distinct words, those that fewest texts have first."""
+
+    notice: str
+    words: list[str]
+    needed: int
+    step: int
+
+    @property
+    def prefix(self) -> list[str]:
+        """The words of which every match has one."""
+        return self.words[: len(self.words) - self.needed + 1]
+
+
+def _templates(texts: DataFrame, notices: Notices, containment: float) -> list[Template]:
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+    passages = [(k, p) for k, t in notices.items() for p in ([t] if isinstance(t, str) else t)]
+    lists = [(k, words) for k, p in passages if (words := re.sub(_OTHER, " ", p.translate(lower)).split())]
+    every = sorted({w for _, words in lists for w in words})
     held = F.array_intersect(F.split("words", " "), F.array(*map(F.lit, every)))
     # One row for each template word, however many texts there are.
     often = dict(texts.select(F.explode(held).alias("word")).groupBy("word").count().collect())
-    return {k: sorted(set(t.split()), key=lambda w: (often.get(w, 0), w)) for k, t in notices.items()}
+    found = []
+    for notice, words in lists:
+        distinct, step = sorted(set(words), key=lambda w: (often.get(w, 0), w)), STEP
+        while step < len(words):
+            step *= 2
+        found.append(Template(notice, distinct, math.ceil(containment * len(distinct) - 1e-9), step))
+    return found
+
+
+def _blocks(step: int, rare: list[str]) -> Column:
+    """Blocks of two steps, so that any ``step`` words in a row lie whole in one; none without a rare word."""
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("list") - step - 1), F.lit(step))
+    cut = F.transform(
+        starts, lambda i: F.struct(F.lit(step).alias("step"), F.array_distinct(F.slice("list", i + 1, 2 * step)).alias("block"))
+    )
+    return F.when(F.arrays_overlap("list", F.array(*map(F.lit, rare))), cut).otherwise(F.slice(cut, 1, 0))
 
 
-def matching_notices(texts: DataFrame, notices: dict[str, str], containment: float) -> DataFrame:
-    """The templates that a block of each text contains: (row, notices, containment), from (row, words)."""
-    templates = _ordered_templates(texts, notices)
-    needed = {k: math.ceil(containment * len(t) - 1e-9) for k, t in templates.items()}
-    prefixes = {k: t[: len(t) - needed[k] + 1] for k, t in templates.items()}
-    first = sorted({w for p in prefixes.values() for w in p})
+def matching_notices(texts: DataFrame, notices: Notices, containment: float) -> DataFrame:
+    """The notices of which a block of each text contains a passage: (row, notices, containment), from (row, words)."""
+    templates = _templates(texts, notices, containment)
+    first = {s: sorted({w for t in templates if t.step == s for w in t.prefix}) for s in sorted({t.step for t in templates})}
+    rare = F.array(*map(F.lit, sorted({w for words in first.values() for w in words})))
     # One row for each word of a template's prefix: as small as the templates.
-    entries = texts.sparkSession.range(1).select(
-        F.inline(
-            F.array(
-                *(
-                    F.struct(
-                        F.lit(w).alias("word"),
-                        F.lit(k).alias("notice"),
-                        F.array(*map(F.lit, templates[k])).alias("template"),
-                        F.lit(needed[k]).alias("needed"),
-                        F.lit(len(templates[k]) - i).alias("left"),
-                    )
-                    for k, p in prefixes.items()
-                    for i, w in enumerate(p)
-                )
-            )
-        )
+    entries = texts.sparkSession.createDataFrame(
+        [(w, t.step, t.notice, t.words, t.needed, len(t.words) - i) for t in templates for i, w in enumerate(t.prefix)],
+        "word string, step int, notice string, template array<string>, needed int, left int",
     )
-    words, rare = F.split(F.rtrim("words"), " "), F.array(*map(F.lit, first))
-    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("list") - (BLOCK - STEP) - 1), F.lit(STEP))
     blocks = (
-        texts.select("row", words.alias("list"))
+        texts.select("row", F.split(F.rtrim("words"), " ").alias("list"))
         .where(F.arrays_overlap("list", rare))
-        .select("row", F.explode(F.transform(starts, lambda i: F.array_distinct(F.slice("list", i + 1, BLOCK)))).alias("block"))
+        .select("row", F.inline(F.concat(*(_blocks(step, words) for step, words in first.items()))))
     )
     shared = F.size(F.array_intersect("block", "template"))
     return (
         blocks.withColumn("word", F.explode(F.array_intersect("block", rare)))
-        .join(F.broadcast(entries), "word")
+        .join(F.broadcast(entries), ["word", "step"])
         # The first shared word leaves at most the rest of the template to share.
         .where((F.size("block") >= F.col("needed")) & (F.col("left") >= F.col("needed")))
         .withColumn("shared", shared)
@@ -123,7 +190,7 @@ def matching_notices(texts: DataFrame, notices: dict[str, str], containment: flo
 def scan_licenses(
     docs: DataFrame,
     phrases: dict[str, str] = PHRASES,
-    notices: dict[str, str] = NOTICES,
+    notices: Notices = NOTICES,
     containment: float = CONTAINMENT,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -134,6 +201,7 @@ def scan_licenses(
     are the first and last word that one starts at (from 0, else NULL), and
     ``base_labels`` their labels. ``labels`` adds those of the notices found;
     ``score`` is 1 for a phrase, else the best containment of a notice, else 0.
+    A notice is a passage of any length, up to a whole licence, or a list of them.
     NULL and empty texts have no words and no labels. Rows may repeat; other
     columns are ignored.
     """

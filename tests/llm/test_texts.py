@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.chat_windows import format_conversations, read_conversations
 from starmill.llm.html_text import extract_texts
-from starmill.llm.license_scan import scan_licenses
+from starmill.llm.license_scan import NOTICES, scan_licenses
 from starmill.llm.piece_codec import codec, decode_ids, encode_texts
 from starmill.llm.quality_bands import quality_bands
 from starmill.llm.tables import Workspace
@@ -65,6 +65,21 @@ def test_licences(spark, odd_texts):
     assert scan_licenses(odd_texts).count() == 9 and scan_licenses(odd_texts.where("false")).count() == 0
 
 
+def test_licence_passages_of_any_length_and_place(spark):
+    # Made up: words around real licence passages, so that they start at any place of a block.
+    whole = {k: ". ".join(passages) for k, passages in NOTICES.items()}
+    docs = [(i, k, f"{'word ' * (i * 37 % 130)}{text.upper()} {'word ' * 90}") for i, (k, text) in enumerate(sorted(whole.items()) * 3)]
+    docs += [(100 + i, k, "word " * (i * 23 % 64) + p) for i, (k, p) in enumerate((k, p) for k, v in NOTICES.items() for p in v)]
+    frame = spark.createDataFrame(docs, "doc_id long, label string, text string")
+    expected = {i: k for i, k, _ in docs}
+    assert {r.doc_id: r.labels for r in scan_licenses(frame, phrases={"no such phrase": "x"}).collect()} == expected
+    found = scan_licenses(frame.where("doc_id < 100"), phrases={"no such phrase": "x"}, notices=whole).collect()
+    assert {r.doc_id: r.labels for r in found} == {i: k for i, k in expected.items() if i < 100}
+    middle = {"x": " ".join(f"m{i}" for i in range(50))}
+    shifted = spark.createDataFrame([(i, "word " * i + middle["x"] + " word" * 70) for i in range(64)], "doc_id long, text string")
+    assert scan_licenses(shifted, notices=middle).where("labels = 'x' AND score = 1").count() == 64
+
+
 def test_pages_follow_their_host(spark):
     body = "<p>One long paragraph of the article, number {0}.</p><p>Then &amp; another\n one.</p>"
     page = '<html><nav>Menu</nav><div class="post-{0}">' + body + '</div><div class="comments"><p>First!</p></div><footer>f</footer>'
