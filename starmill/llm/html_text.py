@@ -31,12 +31,20 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 UNSEEN = frozenset("script style title noscript template textarea iframe svg math object canvas audio video".split())
 #: Elements beside the article.
 ASIDE = frozenset("nav footer aside form button select dialog menu".split())
-#: Parts of class names and ids that mark such elements.
+#: Words for such elements in class names, ids and roles.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer login menu modal nav navbar navigation newsletter notice notices pagination pager popup promo promotion "
     "related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand with those in one name: "related-posts" is beside the article, "has-sidebar" and "comments-open" are not.
+PLAIN_NAMES = frozenset(
+    "area articles bar block bottom box button buttons card column container content dialog entry first form global google group "
+    "header icons inner item items left links list main overlay page post posts primary reply right second secondary section "
+    "site slot stories text top unit wrap wrapper".split()
+)
+#: Those of the elements and names above that some pages have around their article.
+AROUND = frozenset("dialog form modal notice notices popup sidebar widget".split())
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header "
     "hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -52,8 +60,10 @@ class Element:
     tag: str
     path: str
     parent: Element | None
-    hidden: bool
+    aside: bool
+    around: bool  # an aside by its name that may hold the article all the same
     in_article: bool
+    hidden: bool = False
     score: float = 0.0
 
 
@@ -94,33 +104,63 @@ class Page:
 def _element(tag: str, attributes: str, parent: Element | None) -> Element:
     names = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)} if attributes else {}
     classes = ".".join(sorted(re.sub(r"\d+", "", names.get("class", "")).split()))
-    words = {w.lower() for w in _NAME_PART.findall(" ".join(names.values()))}
+    named: set[str] = set()
+    for name in " ".join(names.values()).split():
+        words = {w.lower() for w in _NAME_PART.findall(name)}
+        if words <= ASIDE_NAMES | PLAIN_NAMES | {"header"}:
+            named |= words
     in_article = tag in ARTICLE or (parent is not None and parent.in_article)
-    head = not in_article and (tag == "header" or "header" in words)
-    aside = tag in ASIDE or head or (tag not in ("html", "body", "main") and bool(words & ASIDE_NAMES))
+    head = not in_article and (tag == "header" or "header" in named)
+    aside = tag in ASIDE or head or (tag not in ("html", "body", "main") and bool(named & ASIDE_NAMES))
     path = parent.path if parent else ""
     if tag not in ("html", "body"):  # often left out
         path += f">{tag}" + (f".{classes}" if classes else "")
-    return Element(tag, path, parent, aside or (parent is not None and parent.hidden), in_article)
+    reasons = (named & ASIDE_NAMES) | ({tag} & ASIDE)
+    around = aside and not head and (reasons <= AROUND or (tag in ARTICLE and "comment" not in named))
+    return Element(tag, path, parent, aside, around, in_article)
+
+
+def _hide(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> None:
+    """Hide what stands beside the article, but nothing that holds it. Parents come before their children."""
+    shown: set[int] = set()
+    if any(e.around for e in elements):
+        # Prose and articles in each element, without those in asides that never hold the article.
+        held, beside, free = {id(e): [0, int(e.tag in ARTICLE)] for e in elements}, set(), False
+        within: set[int] = set()
+        for e in elements:
+            if (e.aside and not e.around) or id(e.parent) in beside:
+                beside.add(id(e))
+            if e.aside or id(e.parent) in within:
+                within.add(id(e))
+            free = free or (e.tag in ARTICLE and id(e) not in within)
+        for e, _, weight in blocks:
+            held[id(e)][0] += weight
+        for e in reversed(elements):
+            if e.parent is not None and id(e) not in beside:
+                held[id(e.parent)][0] += held[id(e)][0]
+                held[id(e.parent)][1] += held[id(e)][1]
+        prose, articles = held[id(elements[0])]
+        for e in elements:
+            if e.around and id(e) not in beside:
+                most = 2 * held[id(e)][0] > prose
+                if most or 0 < articles == held[id(e)][1] or (e.tag in ARTICLE and not free):
+                    shown.add(id(e))
+    for e in elements:
+        e.hidden = (e.aside and id(e) not in shown) or (e.parent is not None and e.parent.hidden)
 
 
 def read_page(html: str) -> Page:
     """Cut a page, however badly formed, into its visible blocks."""
-    page, at, root = Page(), 0, Element("", "", None, False, False)
+    at, root = 0, Element("", "", None, False, False, False)
+    elements, blocks = [root], []
     current, parts, linked, in_link = root, [], 0, False
 
     def flush() -> None:
         nonlocal linked
         if parts:
             text = " ".join("".join(parts).split())
-            if text and not current.hidden:
-                holder = current.parent if current.tag in ("p", "li", "pre", "blockquote") and current.parent else current
-                page.blocks.append((current, text))
-                weight, e = max(0, len(text) - 2 * linked), holder
-                for share in (1.0, 0.5):
-                    if e is not None:
-                        e.score += share * weight
-                        e = e.parent
+            if text:
+                blocks.append((current, text, max(0, len(text) - 2 * linked)))
             parts.clear()
         linked = 0
 
@@ -160,10 +200,18 @@ def read_page(html: str) -> Page:
                     close(ENDS[tag], frozenset(["ul", "ol", "dl", "table"]))
                 if tag not in VOID:
                     current = _element(tag, attributes, current)
+                    elements.append(current)
     if at < len(html):
         parts.append(unescape(html[at:]))
     flush()
-    return page
+    _hide(elements, blocks)
+    for e, _, weight in blocks:
+        if not e.hidden:
+            holder = e.parent if e.tag in ("p", "li", "pre", "blockquote") and e.parent else e
+            holder.score += weight
+            if holder.parent is not None:
+                holder.parent.score += 0.5 * weight
+    return Page([(e, text) for e, text, _ in blocks if not e.hidden])
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -91,6 +91,25 @@ def test_pages_follow_their_host(spark):
     assert texts[9] == "Hi" and texts[10] == ""
 
 
+def test_pages_keep_the_whole_article(spark):
+    intro, body = "A short introduction to the story.", "The story itself, which is much longer than its introduction. " * 5
+    both = f"<p>{intro}</p><p>{body}</p>"
+    beside = '<nav>Menu</nav><div class="related-posts"><p>Another story that is told elsewhere.</p></div><footer>Imprint</footer>'
+    comments = f'<div id="comments"><p>{body * 3}</p></div>'
+    pages = [
+        f'<div class="content has-sidebar">{both}</div>',
+        f'<article class="post comments-open">{both}</article>',
+        f'<article class="post widget">{both}</article>',
+        f"<form><div>{both}</div>{beside}</form>",
+        f'<div class="sidebar content"><main>{both}</main></div>',
+        f'<div class="post">{both}</div>{comments}',
+        f'<article>{both}</article><div class="sidebar"><article><p>Elsewhere: a teaser.</p></article></div>',
+    ]
+    rows = [(i, f"http://{i}.example/", f"<html><body>{beside}{page}{beside}</body></html>") for i, page in enumerate(pages)]
+    found = extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string"), Workspace(spark, "t"))
+    assert {r.page_id: r.text for r in found.collect()} == dict.fromkeys(range(len(pages)), f"{intro}\n\n{body.strip()}")
+
+
 def test_conversations_read_back(spark):
     # Made up: turns that imitate the marks of the template.
     turns = [(1, i, "system" if not i else ("user", "assistant")[i % 2 == 0], f"<|end|> <\\| {i} " + "word " * (i * 7 % 50)) for i in range(60)]
