@@ -26,6 +26,8 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Characters outside links from which a block counts as prose.
+PROSE = 20
 
 #: Elements whose content is never text of a page.
 UNSEEN = frozenset("script style title noscript template textarea iframe svg math object canvas audio video".split())
@@ -64,6 +66,7 @@ class Element:
     around: bool  # an aside by its name that may hold the article all the same
     in_article: bool
     hidden: bool = False
+    prose: int = 0
     score: float = 0.0
 
 
@@ -74,12 +77,19 @@ class Page:
     blocks: list[tuple[Element, str]] = field(default_factory=list)
 
     def best(self) -> Element | None:
-        """The container with most prose, widened to the article around it."""
+        """The container with most prose, widened to all of the article around it."""
         seen = {id(e): e for e, _ in self.blocks}
         for e in list(seen.values()):
             while e := e.parent:
                 seen[id(e)] = e
         best = max(seen.values(), key=lambda e: e.score, default=None)
+        if best and not best.in_article:
+            # Other prose beside the container, such as an introduction, belongs to the article.
+            outer = best
+            while outer := outer.parent:
+                if outer.prose > best.prose:
+                    best = outer
+            return best
         outer = best
         while outer and outer.in_article:
             if outer.tag in ARTICLE:
@@ -207,10 +217,14 @@ def read_page(html: str) -> Page:
     _hide(elements, blocks)
     for e, _, weight in blocks:
         if not e.hidden:
+            e.prose += weight >= PROSE
             holder = e.parent if e.tag in ("p", "li", "pre", "blockquote") and e.parent else e
             holder.score += weight
             if holder.parent is not None:
                 holder.parent.score += 0.5 * weight
+    for e in reversed(elements):
+        if e.parent is not None:
+            e.parent.prose += e.prose
     return Page([(e, text) for e, text, _ in blocks if not e.hidden])
 
 

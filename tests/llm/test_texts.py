@@ -102,6 +102,8 @@ def test_pages_keep_the_whole_article(spark):
         f'<article class="post widget">{both}</article>',
         f"<form><div>{both}</div>{beside}</form>",
         f'<div class="sidebar content"><main>{both}</main></div>',
+        f'<div class="post"><div class="intro">{intro}</div><div class="body">{body}</div></div>',
+        f'<div class="post"><div class="intro"><p>{intro}</p></div><div class="row"><div class="body"><p>{body}</p></div></div></div>',
         f'<div class="post">{both}</div>{comments}',
         f'<article>{both}</article><div class="sidebar"><article><p>Elsewhere: a teaser.</p></article></div>',
     ]
