@@ -25,6 +25,8 @@ BANDS = ((0, 0.0, 3.0), (256, 1.1, 3.0), (1_024, 1.4, 3.2), (4_096, 1.5, 3.6), (
 CHUNK_BYTES = 4_096
 #: A text fails when more than this share of its chunks lies outside the band.
 BAD_CHUNKS = 0.3
+#: So many chunks outside the band in a row fail a text of any length.
+BAD_RUN = 2
 COLUMNS = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "ratio double, bad_chunks double, in_band boolean"
@@ -62,23 +64,25 @@ def band_limits(size: int) -> tuple[float, float]:
     return next((low, high) for least, low, high in reversed(BANDS) if size >= least)
 
 
-def compression(text: bytes, press: zstandard.ZstdCompressor) -> tuple[float, float]:
-    """The ratio of the whole text, and the share of its chunks outside their band."""
+def compression(text: bytes, press: zstandard.ZstdCompressor) -> tuple[float, float, int]:
+    """The ratio of the whole text, the share of its chunks outside their band, and the most of them in a row."""
     if not text:
-        return 1.0, 0.0
+        return 1.0, 0.0, 0
     chunks = [text[i : i + CHUNK_BYTES] for i in range(0, len(text), CHUNK_BYTES)]
     if len(chunks) > 1 and len(chunks[-1]) < CHUNK_BYTES // 2:
         chunks[-2:] = [chunks[-2] + chunks[-1]]
-    outside = 0
+    outside = run = longest = 0
     for chunk in chunks if len(chunks) > 1 else []:
         low, high = band_limits(len(chunk))
-        outside += not low <= len(chunk) / len(press.compress(chunk)) <= high
-    return len(text) / len(press.compress(text)), outside / len(chunks)
+        bad = not low <= len(chunk) / len(press.compress(chunk)) <= high
+        outside, run = outside + bad, run + 1 if bad else 0
+        longest = max(longest, run)
+    return len(text) / len(press.compress(text)), outside / len(chunks), longest
 
 
-def _in_band(size: int, ratio: float, bad_chunks: float) -> bool:
+def _in_band(size: int, ratio: float, bad_chunks: float, bad_run: int) -> bool:
     low, high = band_limits(size)
-    return low <= ratio <= high and bad_chunks <= BAD_CHUNKS
+    return low <= ratio <= high and bad_chunks <= BAD_CHUNKS and bad_run < BAD_RUN
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,8 +100,8 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(_sums(_SYMBOL[block.data], block.offsets)),
                     pa.array([_repeated_lines(t) for t in texts], pa.int64()),
                     pa.array(_sums(repeated_words(block), block.first)),
-                    pa.array([r for r, _ in ratios]),
-                    pa.array([b for _, b in ratios]),
+                    pa.array([r for r, _, _ in ratios]),
+                    pa.array([b for _, b, _ in ratios]),
                     pa.array([_in_band(len(t), *r) for t, r in zip(texts, ratios, strict=True)]),
                 ],
                 [c.split()[0] for c in COLUMNS.split(", ")],

@@ -38,6 +38,17 @@ def test_quality_rejects_repeats_and_noise(spark, odd_texts):
     assert [r.n_words for r in quality_bands(odd_texts).orderBy("doc_id").limit(4).collect()] == [0, 0, 0, 1]
 
 
+def test_quality_sees_a_bad_stretch_in_a_long_text(spark):
+    draw = random.Random(3)
+    # Made up: varied words, and 12 KB of random characters in the middle of 100 KB of them.
+    names = ["".join(draw.choice("aeioulnrst") for _ in range(draw.randrange(2, 9))) for _ in range(3_000)]
+    prose = " ".join(names[int(3_000 * draw.random() ** 3)] for _ in range(16_000))
+    noise = " ".join("".join(chr(draw.randrange(0x4E00, 0x9FFF)) for _ in range(12)) for _ in range(330))
+    docs = spark.createDataFrame([(1, prose), (2, prose[:50_000] + noise + prose[50_000:])], "doc_id long, text string")
+    rows = {r.doc_id: r for r in quality_bands(docs).collect()}
+    assert rows[1].kept and not rows[2].base_failed and rows[2].bad_chunks < 0.3 and not rows[2].kept
+
+
 def test_toxicity_learns_terms_and_their_forms(spark, odd_texts):
     draw = random.Random(2)
 
