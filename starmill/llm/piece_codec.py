@@ -66,10 +66,6 @@ class PieceCodec:
         at = np.argsort(keys)
         self.pair_keys, self.pair_ranks = keys[at], np.array(list(merges.values()), np.int32)[at]
 
-        surface = [self._surface(i, k) for i, k in enumerate(kinds)]
-        self.surface = np.frombuffer(b"".join(surface), np.uint8)
-        self.surface_at = np.concatenate([[0], np.cumsum([len(s) for s in surface])])
-        self.prefixed = self.library.normalize("a").startswith(MARK)
         joined = {c for p in normal if len(p) > 1 for c in p}
         inner = any(MARK in p.lstrip(MARK) for p in normal)
         alone = "".join(c for c in "\n\t\r" if c not in joined)
@@ -80,11 +76,6 @@ class PieceCodec:
         sp = self.library
         return "byte" if sp.is_byte(i) else "control" if sp.is_control(i) else "unknown" if sp.is_unknown(i) else "piece"
 
-    def _surface(self, i: int, kind: str) -> bytes:
-        if kind == "byte":
-            return bytes([int(self.pieces[i][1:-1], 16)])
-        return {"control": b"", "unknown": " ⁇ ".encode()}.get(kind, self.pieces[i].replace(MARK, " ").encode())
-
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.used = np.zeros(1 << 16, np.int32), 0
@@ -107,14 +98,6 @@ class PieceCodec:
         ends = np.concatenate([[0], np.cumsum(sizes)])
         return ids, ends[np.concatenate([[0], np.cumsum([len(t) for t in words])]).astype(np.int64)]
 
-    def decode(self, ids: np.ndarray, first: np.ndarray) -> list[str]:
-        """The texts whose ids start at ``first``."""
-        sizes = (self.surface_at[1:] - self.surface_at[:-1])[ids]
-        data = self.surface[_runs(self.surface_at[ids], sizes)].tobytes()
-        ends = np.concatenate([[0], np.cumsum(sizes)])[first].tolist()
-        texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:], strict=False)]
-        return [t[1:] if self.prefixed and t.startswith(" ") else t for t in texts]
-
     def _learn(self, words: list[str]) -> None:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -230,15 +213,16 @@ def codec(model_file: str) -> PieceCodec:
     return PieceCodec(model_file)
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], model_file: str, check_every: int) -> Iterator[pa.RecordBatch]:
+def _encoded(batches: Iterator[pa.RecordBatch], model_file: str, check_every: int = 1) -> Iterator[pa.RecordBatch]:
     coder = codec(model_file)
     for batch in batches:
         for low in range(0, len(batch), 256):
             part = batch.slice(low, 256)
             texts = part.column(1).to_pylist()
             ids, first = coder.encode(texts)
-            for i in range(0, len(texts), check_every):
-                if coder.library.encode(texts[i]) != ids[first[i] : first[i + 1]].tolist():
+            right = coder.library.encode(texts[::check_every], num_threads=1)
+            for i, expected in zip(range(0, len(texts), check_every), right, strict=True):
+                if expected != ids[first[i] : first[i + 1]].tolist():
                     raise ValueError(f"text {part.column(0)[i]} is encoded differently by the library")
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids))], ["doc_id", "ids"]
@@ -251,19 +235,18 @@ def _decoded(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.
         for low in range(0, len(batch), 256):
             part = batch.slice(low, 256)
             lists = part.column(1)
-            first = np.asarray(lists.offsets)
-            texts = coder.decode(np.asarray(lists.flatten()), first - first[0])
+            texts = coder.library.decode(lists.to_pylist(), num_threads=1)
             yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
 
 def encode_texts(
-    docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", check_every: int = 32, id_type: str = "long"
+    docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", check_every: int = 1, id_type: str = "long"
 ) -> DataFrame:
     """The piece ids of every text: (doc_id, ids array<int>), a row for each input row.
 
-    No begin or end ids are added; NULL and empty texts have no ids. In every
-    Arrow batch one text in ``check_every`` is also encoded by the SentencePiece
-    library, and a difference stops the job. Other columns are ignored.
+    No begin or end ids are added; NULL and empty texts have no ids. Every text,
+    or one in ``check_every``, is also encoded by the SentencePiece library, and a
+    difference stops the job. Other columns are ignored.
     """
     return text_frame(docs, id_col, text_col, id_type).mapInArrow(
         partial(_encoded, model_file=model_file, check_every=check_every), f"doc_id {id_type}, ids array<int>"
@@ -283,7 +266,7 @@ def piece_counts(text: Column, model_file: str) -> Column:
 
 
 def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
-    """The texts of ``encode_texts``' rows: (doc_id, ids, text)."""
+    """The texts of ``encode_texts``' rows, decoded by the SentencePiece library: (doc_id, ids, text)."""
     return encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")).mapInArrow(
         partial(_decoded, model_file=model_file), "doc_id long, ids array<int>, text string"
     )

@@ -1,7 +1,9 @@
 """Encoding, quality, toxicity, licences, pages, conversations and token totals."""
 
 import random
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmill.llm.chat_windows import format_conversations, read_conversations
@@ -26,6 +28,24 @@ def test_pieces_equal_the_library(spark, odd_texts, model_file):
         assert found.ids == library.encode(text) and found.text == library.decode(found.ids)
 
 
+def test_a_difference_from_the_library_stops_the_job(spark, model_file):
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(9)] + [(9, "spoilt")], "doc_id long, text string").coalesce(1)
+
+    def spoil(batches):
+        coder = codec(model_file)
+        ids, _ = coder.encode(["spoilt"])
+        coder.ids[coder.used - len(ids) : coder.used] += 1
+        yield from encode.func(batches, **encode.keywords)
+
+    with patch.object(type(texts), "mapInArrow", lambda frame, f, schema: f):
+        encode = encode_texts(texts, model_file)
+    try:
+        with pytest.raises(ValueError, match="text 9 is encoded differently"):
+            list(spoil(texts.toArrow().to_batches()))
+    finally:
+        codec(model_file).forget()
+
+
 def test_quality_rejects_repeats_and_noise(spark, odd_texts):
     draw = random.Random(1)
     # Made up: prose-like text, one line over and over, and random characters.
