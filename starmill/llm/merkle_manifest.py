@@ -18,6 +18,8 @@ from starmill.llm.tables import Workspace, corpus_table
 
 #: Consecutive nodes that share a parent.
 FAN = 3
+#: Node rows that one task writes: the many small levels take few files and tasks.
+TASK_ROWS = 100_000
 #: A node's number leaves room for its level.
 LEVELS = 128
 
@@ -47,6 +49,10 @@ def row_digest(columns: list[str], replaced: dict[str, Column] | None = None) ->
     return digest_of(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])
 
 
+def _tasks(rows: int) -> int:
+    return max(1, -(-rows // TASK_ROWS))
+
+
 def _numbered(leaves: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """Number the leaves by group and id without gathering a group, and describe each group's tree."""
     order = ["grp", "id", "leaf"]
@@ -58,7 +64,7 @@ def _numbered(leaves: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]
     runs = placed.groupBy("grp", part).agg(F.min("seq").alias("start"), F.count("*").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     runs = runs.withColumn("first_no", before).withColumn("tree", F.dense_rank().over(Window.orderBy("grp")) - 1)
-    runs = work.keep_small(runs, "runs")
+    runs = work.keep_small(runs.coalesce(1), "runs")
     trees = runs.groupBy("tree").agg(F.min("first_no").alias("tree_no"), F.sum("n").alias("nodes"))
     spans = runs.join(trees, "tree").select(F.col("grp").alias("run_grp"), "part", "start", "first_no", "tree", "tree_no", "nodes")
     at = placed.withColumn("at", F.shiftright("seq", 33)).join(spans, F.col("grp").eqNullSafe(F.col("run_grp")) & (F.col("at") == F.col("part")))
@@ -71,7 +77,7 @@ def _number(level: int, top: int) -> Column:
     return F.when(F.col("nodes") == 1, F.col("tree") * LEVELS + top).otherwise(first * LEVELS + level)
 
 
-def _grow(nodes: DataFrame, largest: int, level: int, top: int, name: str, work: Workspace) -> tuple[list[str], DataFrame]:
+def _grow(nodes: DataFrame, rows: int, largest: int, n_trees: int, level: int, top: int, name: str, work: Workspace) -> tuple[list[str], DataFrame]:
     """Store level after level of trees (tree, tree_no, nodes, place, digest); return the levels' tables and the trees' roots."""
     levels, roots = [], nodes.where("nodes = 1").select("tree", "digest")
     height = 0
@@ -79,20 +85,20 @@ def _grow(nodes: DataFrame, largest: int, level: int, top: int, name: str, work:
         run = F.array_sort(F.collect_list(F.struct("place", "digest")))
         runs = nodes.where("nodes > 1").groupBy("tree", "tree_no", "nodes", F.expr(f"place div {FAN}").alias("above")).agg(run.alias("run"))
         joined = lambda part: F.aggregate(part, F.lit(b""), lambda done, x: F.concat(done, x["digest"]))
-        rows = runs.select("*", F.posexplode("run").alias("i", "own")).select(
+        members = runs.select("*", F.posexplode("run").alias("i", "own")).select(
             "tree", "tree_no", "nodes", "above", "i",
             F.col("own.place").alias("place"), F.col("own.digest").alias("digest"),
             joined(F.slice("run", F.lit(1), F.col("i"))).alias("before"),
             joined(F.slice("run", F.col("i") + 2, F.lit(FAN))).alias("after"),
         )
-        rows = rows.withColumn("node", _number(height, top) if level == 0 else F.col("place") * F.lit(FAN**height) * LEVELS + level + height)
-        up = rows.withColumn("place", F.col("above")).withColumn("nodes", F.expr(f"(nodes + {FAN - 1}) div {FAN}"))
+        members = members.withColumn("node", _number(height, top) if level == 0 else F.col("place") * F.lit(FAN**height) * LEVELS + level + height)
+        up = members.withColumn("place", F.col("above")).withColumn("nodes", F.expr(f"(nodes + {FAN - 1}) div {FAN}"))
         above = _number(height + 1, top) if level == 0 else F.col("place") * F.lit(FAN ** (height + 1)) * LEVELS + level + height + 1
-        stored = work.keep_small(up.withColumn("parent", above).drop("above"), f"{name}-{height}")
+        stored = work.keep_small(up.withColumn("parent", above).drop("above").coalesce(_tasks(rows)), f"{name}-{height}")
         levels.append(f"{work.folder}/{name}-{height}")
         nodes = stored.where("i = 0").select("tree", "tree_no", "nodes", "place", digest_of(_hex("digest"), _hex("after")).alias("digest"))
         roots = roots.unionByName(nodes.where("nodes = 1").select("tree", "digest"))
-        largest, height = -(-largest // FAN), height + 1
+        rows, largest, height = rows // FAN + n_trees, -(-largest // FAN), height + 1
     return levels, roots
 
 
@@ -122,15 +128,15 @@ def check_rows(rows: DataFrame, work: Workspace, columns: list[str], id_col: str
         F.col(id_col).alias("id"), F.col(group_col).alias("grp"), row_digest(columns).alias("leaf"), row_digest(columns, shown).alias("shown")
     )
     placed, trees = _numbered(work.keep(leaves), work)
-    largest, n_trees = trees.agg(F.coalesce(F.max("nodes"), F.lit(0)), F.count("*")).first()
+    n_leaves, largest, n_trees = trees.agg(F.coalesce(F.sum("nodes"), F.lit(0)), F.coalesce(F.max("nodes"), F.lit(0)), F.count("*")).first()
     top = 64
     placed = placed.withColumn("place", F.col("leaf_no") - F.col("tree_no")).withColumn("node", _number(0, top))
-    placed = work.keep(placed.select("id", "leaf_no", "leaf", "shown", "tree", "tree_no", "nodes", "place", "node"))
+    placed = work.keep(placed.select("id", "leaf_no", "leaf", "shown", "tree", "tree_no", "nodes", "place", "node").coalesce(_tasks(n_leaves)))
 
-    levels, subroots = _grow(placed.select("tree", "tree_no", "nodes", "place", F.col("leaf").alias("digest")), largest, 0, top, "rows", work)
-    subroots = work.keep_small(subroots, "subroots")
+    levels, subroots = _grow(placed.select("tree", "tree_no", "nodes", "place", F.col("leaf").alias("digest")), n_leaves, largest, n_trees, 0, top, "rows", work)
+    subroots = work.keep_small(subroots.coalesce(_tasks(n_trees)), "subroots")
     crown = subroots.select(F.lit(0).alias("tree"), F.lit(0).alias("tree_no"), F.lit(n_trees).alias("nodes"), F.col("tree").alias("place"), "digest")
-    crown_levels, root = _grow(crown, n_trees, top, top, "groups", work)
+    crown_levels, root = _grow(crown, n_trees, n_trees, 1, top, top, "groups", work)
 
     spark, links = rows.sparkSession, "node long, parent long, before binary, after binary"
     stored = levels + crown_levels
