@@ -49,8 +49,12 @@ def latest_deals(deals: DataFrame, order=DEAL_VERSION_ORDER) -> DataFrame:
 
 
 def dim_patient(contacts: DataFrame) -> DataFrame:
-    cur = stg_contacts(latest_contacts(contacts))
-    return cur.select(
+    return patient_members(latest_contacts(contacts))
+
+
+def patient_members(latest: DataFrame) -> DataFrame:
+    """Patient members from one raw row per contact."""
+    return stg_contacts(latest).select(
         surrogate_key("contact_id").alias("patient_key"),
         "contact_id",
         "first_name",
@@ -88,9 +92,13 @@ def dim_deal_stage(pipeline_stages: DataFrame) -> DataFrame:
 
 
 def dim_product(products: DataFrame, product_categories: DataFrame) -> DataFrame:
-    cur = stg_products(latest_per_key(products, "product_id", PRODUCT_REVISION_ORDER))
+    return product_members(latest_per_key(products, "product_id", PRODUCT_REVISION_ORDER), product_categories)
+
+
+def product_members(latest: DataFrame, product_categories: DataFrame) -> DataFrame:
+    """Product members from one raw row per product."""
     enriched = lookup_enrich(
-        cur, product_categories, "category_code", "category_code", ["category_label", "is_prescription_required"]
+        stg_products(latest), product_categories, "category_code", "category_code", ["category_label", "is_prescription_required"]
     )
     return enriched.select(
         surrogate_key("product_id").alias("product_key"),
@@ -122,7 +130,12 @@ def fct_deal(
     cur = current_deals(deals, min_deal_amount, order)
     cur = resolve_key(cur, patients, "contact_id", "contact_id", "patient_key")
     cur = resolve_key(cur, stages, "pipeline_stage_id", "pipeline_stage_id", "pipeline_stage_key")
-    return cur.select(
+    return deal_facts(cur)
+
+
+def deal_facts(resolved: DataFrame) -> DataFrame:
+    """Deal facts from staged deals with their dimension keys."""
+    return resolved.select(
         surrogate_key("deal_id").alias("deal_key"),
         "deal_id",
         "deal_name",
@@ -144,7 +157,12 @@ def fct_prescription(prescriptions: DataFrame, patients: DataFrame, doctors: Dat
     rows = distinct_prescriptions(prescriptions)
     rows = resolve_key(rows, patients, "contact_id", "contact_id", "patient_key")
     rows = resolve_key(rows, doctors, "owner_id", "doctor_id", "doctor_key")
-    return rows.select(
+    return prescription_facts(rows)
+
+
+def prescription_facts(resolved: DataFrame) -> DataFrame:
+    """Prescription facts from staged prescriptions with their dimension keys."""
+    return resolved.select(
         surrogate_key("prescription_id").alias("prescription_key"),
         "prescription_id",
         "patient_key",

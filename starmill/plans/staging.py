@@ -27,7 +27,8 @@ def stg_contacts(contacts: DataFrame) -> DataFrame:
     )
 
 
-def stg_deals(deals: DataFrame) -> DataFrame:
+def stg_deals(deals: DataFrame, *carried: str) -> DataFrame:
+    """Staged deals; ``carried`` columns come along unchanged."""
     return deals.select(
         "deal_id",
         "deal_name",
@@ -38,6 +39,7 @@ def stg_deals(deals: DataFrame) -> DataFrame:
         to_utc_instant("_loaded_at").alias("loaded_at"),
         to_utc_instant("created_at").alias("created_at"),
         to_utc_instant("updated_at").alias("updated_at"),
+        *carried,
     )
 
 
@@ -63,7 +65,8 @@ def stg_deal_stages(pipeline_stages: DataFrame) -> DataFrame:
     )
 
 
-def stg_prescriptions(prescriptions: DataFrame) -> DataFrame:
+def stg_prescriptions(prescriptions: DataFrame, *carried: str) -> DataFrame:
+    """Staged prescriptions; ``carried`` columns come along unchanged."""
     return prescriptions.select(
         "prescription_id",
         "contact_id",
@@ -76,6 +79,7 @@ def stg_prescriptions(prescriptions: DataFrame) -> DataFrame:
         "notes",
         to_utc_instant("created_at").alias("created_at"),
         to_utc_instant("_loaded_at").alias("loaded_at"),
+        *carried,
     )
 
 
