@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Raw feeds of the CRM, prescription feed, catalogue and help desk, and the
 # three fixed lookups, as DDL schemas.
@@ -54,6 +55,10 @@ RAW_FEEDS = ("contacts", "deals", "owners", "pipeline_stages", "prescriptions",
 LOOKUPS = ("pipeline_stages", "product_categories", "country_codes")
 
 
+#: How seed files write naive timestamps.
+SEED_TIMESTAMP = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
+
 class UndeclaredSource(KeyError):
     """Raised when a job reads a table that no source declares."""
 
@@ -86,21 +91,20 @@ def seed_load(
     """Load a hand-kept CSV lookup with a header.
 
     Listed columns get their declared type at read time, so codes such as
-    ``01`` keep their leading zero; the others are inferred. An empty field
-    is NULL.
+    ``01`` keep their leading zero; the others are inferred, and with all
+    columns listed the file is read once. Quoted values may hold separators,
+    doubled quotes and line breaks; spaces are kept. An empty field is NULL,
+    quoted or not. A value that does not fit its type stops the load.
     """
     overrides = dict(column_types or {})
-    reader = spark.read.option("header", True).option("sep", sep)
+    reader = spark.read.options(
+        header=True, sep=sep, multiLine=True, quote='"', escape='"', timestampNTZFormat=SEED_TIMESTAMP, mode="FAILFAST",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
     header = reader.option("inferSchema", False).csv(path).columns
-    inferred = reader.option("inferSchema", True).csv(path).schema
-    parts = []
-    for name in header:
-        dtype = overrides.get(name) or inferred[name].dataType.simpleString()
-        parts.append(f"`{name}` {dtype}")
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("enforceSchema", True)
-        .schema(", ".join(parts))
-        .csv(path)
-    )
+    if set(header) - set(overrides):
+        inferred = reader.option("inferSchema", True).csv(path).schema
+        overrides = {c: inferred[c].dataType.simpleString() for c in header} | overrides
+    seed = reader.schema(", ".join(f"`{c}` {overrides[c]}" for c in header)).csv(path)
+    texts = {f.name for f in seed.schema.fields if f.dataType == StringType()}
+    return seed.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) if c in texts else F.col(f"`{c}`") for c in header])

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from starmill.functions import date_spine
+from starmill.plans.seed_jobs import column_profile
 from starmill.sources import (
     UndeclaredSource,
     materialize_table,
@@ -34,6 +35,24 @@ def test_seed_load_keeps_leading_zeros_and_reads_empty_fields_as_null(spark, tmp
     assert [tuple(r) for r in df.collect()] == [("01", "Alpha", 10), ("002", None, 20), ("3", "Gamma", None)]
 
 
+def test_seed_values_survive_quotes_breaks_and_spaces(spark, tmp_path):
+    # Made-up values that a careless reader would split, trim or retype.
+    values = ["007", " padded ", 'say "hi"', "a,b", "two\nlines", "cr\r\nlf", "é😀", "back\\slash", '"', None, "", "1e5"]
+    frame = spark.createDataFrame([(i, v, 0.1 * i) for i, v in enumerate(values)], "id bigint, code string, rate double")
+    frame.write.options(header=True, quote='"', escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{tmp_path}/s.csv")
+    seed = seed_load(spark, f"{tmp_path}/s.csv", {"id": "bigint", "code": "string", "rate": "double"})
+    assert sorted(seed.collect()) == [(i, v or None, 0.1 * i) for i, v in enumerate(values)]
+    profile = {r.column_name: tuple(r)[2:] for r in column_profile(seed, "s").collect()}
+    assert profile == {"id": ("bigint", 12, 0, 12), "code": ("string", 12, 2, 10), "rate": ("double", 12, 0, 12)}
+    assert [tuple(r)[3:] for r in column_profile(seed.limit(0), "s").collect()] == [(0, 0, 0)] * 3
+
+
+def test_seed_value_of_another_type_stops_the_load(spark, tmp_path):
+    (tmp_path / "bad.csv").write_text("id\nseven\n")
+    with pytest.raises(Exception, match="MALFORMED|CANNOT_PARSE|FAILED_READ"):
+        seed_load(spark, f"{tmp_path}/bad.csv", {"id": "bigint"}).collect()
+
+
 def test_views_show_latest_rows_and_tables_are_written(spark, tmp_path):
     df = spark.createDataFrame([(1, "a")], "k bigint, v string")
     assert materialize_view(df, "tmp_view").count() == 1
