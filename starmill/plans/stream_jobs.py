@@ -9,13 +9,14 @@ from starmill.plans.build import MEDICATION_TYPES
 from starmill.plans.silver import CONTACT_VERSION_ORDER, DEAL_VERSION_ORDER
 from starmill.plans.staging import stg_contacts, stg_prescriptions
 from starmill.sources import source_schema
+from starmill.streaming.keyed import DEFAULT_BUCKETS
 from starmill.streaming.merge import continuous_revenue, ingest_with_quarantine, stream_merge
 
 # Files taken per micro-batch: bounds a batch's size when a backlog has built up.
 MAX_FILES_PER_BATCH = 1000
 
 
-def contacts_stream_merge(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
+def contacts_stream_merge(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Fold arriving contact files into the current-contacts table, staged.
 
     Per contact the newest version wins (updated_at, then load time, then
@@ -29,21 +30,22 @@ def contacts_stream_merge(spark: SparkSession, landing: str, work: str, max_file
         CONTACT_VERSION_ORDER,
         f"{work}/contacts_current",
         f"{work}/contacts_current_checkpoint",
+        buckets=buckets,
         max_files_per_trigger=max_files_per_trigger,
     )
     return stg_contacts(table)
 
 
-def deal_revenue_daily_stream(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
+def deal_revenue_daily_stream(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Daily won-deal revenue kept current from arriving deal files."""
     return continuous_revenue(
         spark,
         landing,
         source_schema("deals"),
         f"{work}/deal_state",
-        f"{work}/won_revenue_partials",
         f"{work}/deal_revenue_checkpoint",
         DEAL_VERSION_ORDER,
+        buckets=buckets,
         max_files_per_trigger=max_files_per_trigger,
     )
 
@@ -60,7 +62,7 @@ def prescription_rules() -> list:
     ]
 
 
-def prescriptions_stream_ingest(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
+def prescriptions_stream_ingest(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int | None = MAX_FILES_PER_BATCH, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Ingest arriving prescription files: valid rows once per id, the rest quarantined with a reason."""
     table = ingest_with_quarantine(
         spark,
@@ -72,6 +74,7 @@ def prescriptions_stream_ingest(spark: SparkSession, landing: str, work: str, ma
         f"{work}/prescriptions_quarantine",
         f"{work}/prescriptions_checkpoint",
         ("_loaded_at",),
+        buckets=buckets,
         max_files_per_trigger=max_files_per_trigger,
     )
     return stg_prescriptions(table)

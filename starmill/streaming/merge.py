@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.functions import parse_amount, to_utc_instant, utc_wall
-from starmill.sources import replace_partitions
-from starmill.streaming.keyed import BUCKET, DEFAULT_BUCKETS, fold_into, read_buckets, read_table
+from starmill.streaming.keyed import BUCKET, DEFAULT_BUCKETS, KeyedTable
 
 
 def _run(stream: DataFrame, fold, checkpoint: str) -> None:
@@ -51,36 +50,10 @@ def stream_merge(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Fold newly arrived files into a keyed table; returns the table as stored."""
-
-    def fold(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            fold_into(batch, target, key, order_by, buckets)
-        finally:
-            batch.unpersist()
-
-    _run(arriving(spark, folder, schema, max_files_per_trigger), fold, checkpoint)
-    stored = read_table(spark, target)
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    return stored.select(*schema.fieldNames())
-
-
-def bucket_partials(current: DataFrame, keep: Column, group: Column, measures: dict[str, Column]) -> DataFrame:
-    """Per-bucket partial aggregates of current keyed rows.
-
-    Each bucket also gets a marker row with a NULL group, so a bucket left
-    with no qualifying rows still overwrites its old partials.
-    """
-    per_group = current.where(keep).groupBy(BUCKET, group.alias("_group")).agg(
-        *[m.alias(n) for n, m in measures.items()]
-    )
-    markers = current.select(BUCKET).distinct().select(
-        BUCKET,
-        F.lit(None).cast(per_group.schema["_group"].dataType).alias("_group"),
-        *[F.lit(None).cast(per_group.schema[n].dataType).alias(n) for n in measures],
-    )
-    return per_group.unionByName(markers)
+    table = KeyedTable(spark, target, schema, key, order_by, buckets)
+    _run(arriving(spark, folder, schema, max_files_per_trigger), lambda batch, n: table.append(batch, checkpoint, n), checkpoint)
+    table.merge()
+    return table.rows()
 
 
 def continuous_aggregate(
@@ -93,42 +66,27 @@ def continuous_aggregate(
     group: Column,
     measures: dict[str, Column],
     state: str,
-    partials: str,
     checkpoint: str,
     buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep an aggregate over the current version of each key current while versions stream in.
 
-    Each micro-batch folds into the keyed state (one current row per key)
-    and recomputes, from the stored state, the partial aggregates of only
-    the buckets it touched. Both steps derive from stored state, so a
-    replayed batch rewrites the same content, and a key whose new version no
-    longer qualifies leaves its old group. ``measures`` must be sums or
-    counts, so partials add up; read the result with ``summed_partials``.
+    Once the arrived versions are merged into the keyed state (one current row
+    per key), the partial aggregates of only the buckets they touched are
+    computed again and stored with them, so a key whose new version no longer
+    qualifies leaves its old group. ``measures`` must be sums or counts, so
+    partials add up. Returns one row per ``_group``.
     """
+    table = KeyedTable(spark, state, schema, key, order_by, buckets)
 
-    def fold(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            touched = fold_into(batch, state, key, order_by, buckets)
-        finally:
-            batch.unpersist()
-        if touched:
-            current = read_buckets(spark, state, touched)
-            replace_partitions(bucket_partials(current, keep, group, measures), partials, [BUCKET])
+    def partials(current: DataFrame) -> DataFrame:
+        return current.where(keep).groupBy(BUCKET, group.alias("_group")).agg(*[m.alias(n) for n, m in measures.items()])
 
-    _run(arriving(spark, folder, schema, max_files_per_trigger), fold, checkpoint)
-    return summed_partials(spark, partials, list(measures))
-
-
-def summed_partials(spark: SparkSession, partials: str, measures: Sequence[str]) -> DataFrame | None:
-    stored = read_table(spark, partials)
-    if stored is None:
-        return None
-    return stored.where(F.col("_group").isNotNull()).groupBy("_group").agg(
-        *[F.sum(m).alias(m) for m in measures]
-    )
+    _run(arriving(spark, folder, schema, max_files_per_trigger), lambda batch, n: table.append(batch, checkpoint, n), checkpoint)
+    table.merge(partials)
+    shape = partials(spark.createDataFrame([], schema).withColumn(BUCKET, F.lit(0))).drop(BUCKET).schema
+    return table.derived(shape).groupBy("_group").agg(*[F.sum(m).alias(m) for m in measures])
 
 
 def continuous_revenue(
@@ -136,7 +94,6 @@ def continuous_revenue(
     folder: str,
     schema: StructType,
     state: str,
-    partials: str,
     checkpoint: str,
     order_by: Sequence[Column | str],
     buckets: int = DEFAULT_BUCKETS,
@@ -154,10 +111,8 @@ def continuous_revenue(
     measures = {"won_deals": F.count("*"), "revenue": F.sum(amount.try_cast("decimal(38,6)"))}
     out = continuous_aggregate(
         spark, folder, schema, "deal_id", order_by, keep, F.col("close_date"), measures,
-        state, partials, checkpoint, buckets, max_files_per_trigger,
+        state, checkpoint, buckets, max_files_per_trigger,
     )
-    if out is None:
-        return spark.createDataFrame([], "close_date date, won_deals bigint, revenue double")
     return out.select(
         F.col("_group").alias("close_date"),
         F.col("won_deals").cast("bigint").alias("won_deals"),
@@ -189,6 +144,8 @@ def ingest_with_quarantine(
     for text, violated in rules:
         reason = F.when(violated, F.lit(text)) if reason is None else reason.when(violated, F.lit(text))
 
+    table = KeyedTable(spark, target, schema, key, order_by, buckets)
+
     def fold(batch: DataFrame, epoch_id: int) -> None:
         tagged = batch.withColumn("_reason", reason).persist()
         try:
@@ -196,15 +153,13 @@ def ingest_with_quarantine(
             bad.withColumn("_batch", F.lit(epoch_id)).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("_batch").parquet(quarantine)
-            fold_into(tagged.where(F.col("_reason").isNull()).drop("_reason"), target, key, order_by, buckets)
+            table.append(tagged.where(F.col("_reason").isNull()), checkpoint, epoch_id)
         finally:
             tagged.unpersist()
 
     _run(arriving(spark, folder, schema, max_files_per_trigger), fold, checkpoint)
-    stored = read_table(spark, target)
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    return stored.select(*schema.fieldNames())
+    table.merge()
+    return table.rows()
 
 
 def windowed_aggregate(
@@ -242,12 +197,11 @@ def windowed_aggregate(
         )
     )
 
-    def fold(batch: DataFrame, epoch_id: int) -> None:
-        fold_into(batch.withColumn("_epoch", F.lit(epoch_id)), target, "window_start", ["_epoch"], buckets)
-
+    stored = StructType([*windows.schema, *StructType.fromDDL("_epoch bigint")])
+    table = KeyedTable(spark, target, stored, "window_start", ["_epoch"], buckets)
     query = (
         windows.writeStream.outputMode("update")
-        .foreachBatch(fold)
+        .foreachBatch(lambda batch, n: table.append(batch.withColumn("_epoch", F.lit(n).cast("bigint")), checkpoint, n))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -255,7 +209,5 @@ def windowed_aggregate(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    stored = read_table(spark, target)
-    if stored is None:
-        return None
-    return stored.select("window_start", "window_end", *measures)
+    table.merge()
+    return table.rows().drop("_epoch")

@@ -3,11 +3,15 @@
 import random
 from datetime import date, datetime, timedelta
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmill.operators.relational import latest_per_key
 from starmill.sources import source_schema
-from starmill.streaming.merge import continuous_revenue, ingest_with_quarantine, stream_merge
+from starmill.streaming.keyed import KeyedTable
+from starmill.streaming.merge import continuous_aggregate, continuous_revenue, ingest_with_quarantine, stream_merge
 
 T0 = datetime(2024, 1, 1)
 
@@ -65,10 +69,10 @@ def test_revenue_follows_deals_out_of_the_won_stage(spark, tmp_path):
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     order = ["updated_at", "_loaded_at", "stage_id", "amount"]
     _deliver(spark, rows, schema, landing, 2)
-    first = continuous_revenue(spark, landing, schema, f"{work}/s", f"{work}/p", f"{work}/cp", order, buckets=4)
+    first = continuous_revenue(spark, landing, schema, f"{work}/s", f"{work}/cp", order, buckets=4)
     assert sorted(tuple(r) for r in first.collect()) == [(d, 2, 150.5)]
     _deliver(spark, later, schema, landing, 2)
-    second = continuous_revenue(spark, landing, schema, f"{work}/s", f"{work}/p", f"{work}/cp", order, buckets=4)
+    second = continuous_revenue(spark, landing, schema, f"{work}/s", f"{work}/cp", order, buckets=4)
     assert sorted(tuple(r) for r in second.collect()) == [(d, 1, 100.0), (d + timedelta(1), 1, 70.0)]
 
 
@@ -134,3 +138,38 @@ def test_streams_leave_no_query_running(spark, tmp_path):
     _deliver(spark, _contact_rows(3, n=20), schema, landing, 1)
     stream_merge(spark, landing, schema, "id", ["updated_at"], f"{work}/t", f"{work}/cp", buckets=2)
     assert spark.streams.active == []
+
+
+def test_a_run_that_fails_midway_loses_nothing(spark, tmp_path, monkeypatch):
+    """Fail while batches are stored, while copies are written and before the manifest; then start again."""
+    schema, landing, work = StructType.fromDDL("id bigint, at bigint, won int"), f"{tmp_path}/in", f"{tmp_path}/work"
+
+    def deliver(*rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        return continuous_aggregate(
+            spark, landing, schema, "id", ["at"], F.col("won") == 1, F.col("won"), {"n": F.count("*"), "latest": F.sum("at")}, f"{work}/t", f"{work}/cp", 3
+        ).collect()
+
+    deliver((1, 1, 1), (2, 1, 1), (3, 1, 0))
+    assert [tuple(r) for r in run()] == [(1, 2, 2)]
+    real = {n: getattr(KeyedTable, n) for n in ("append", "_write", "_copies")}
+    for failing, after_parts in (("append", 0), ("_write", 0), ("_copies", 1)):
+        deliver((1, 10 + after_parts, 1), (4, 5, 1), (2, 2, 0))
+        calls = []
+
+        def broken(self, *args, failing=failing, after_parts=after_parts, calls=calls):
+            calls.append(1)
+            if len(calls) > after_parts:
+                raise RuntimeError("made to fail")
+            return real[failing](self, *args)
+
+        monkeypatch.setattr(KeyedTable, failing, broken)
+        # A stream wraps what fails inside a batch.
+        with pytest.raises((RuntimeError, StreamingQueryException)):
+            run()
+        assert len(calls) == after_parts + 1
+        monkeypatch.setattr(KeyedTable, failing, real[failing])
+        assert [tuple(r) for r in run()] == [(1, 2, 15 + after_parts)]
+        assert {r.id: r.at for r in KeyedTable(spark, f"{work}/t", schema, "id", ["at"], 3).rows().collect()} == {1: 10 + after_parts, 2: 2, 3: 1, 4: 5}
