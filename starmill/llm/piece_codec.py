@@ -69,6 +69,7 @@ class PieceCodec:
         joined = {c for p in normal if len(p) > 1 for c in p}
         inner = any(MARK in p.lstrip(MARK) for p in normal)
         alone = "".join(c for c in "\n\t\r" if c not in joined)
+        self.line_ids = len(self.library.encode("\n"))
         self.word = re.compile("(?s:.+)" if inner else f"{MARK}*[^{MARK}{alone}]+|{MARK}+" + (f"|[{alone}]" if alone else ""))
         self.forget()
 
@@ -79,24 +80,42 @@ class PieceCodec:
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.used = np.zeros(1 << 16, np.int32), 0
-        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.starts, self.sizes, self.doubted = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64), np.zeros(1 << 16, bool)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text's start."""
+        return self._encode(self.library.normalize(texts))[:2]
+
+    def _encode(self, normal: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
             self.forget()
-        words = [self.word.findall(t) if t else [] for t in self.library.normalize(texts)]
+        words = [self.word.findall(t) if t else [] for t in normal]
         flat = [w for text in words for w in text]
         known = self.known
         fresh = list({w for w in flat if w not in known})
         if fresh:
-            known.update(zip(fresh, range(len(known), len(known) + len(fresh)), strict=True))
             self._learn(fresh)
         at = np.fromiter(map(known.__getitem__, flat), np.int64, len(flat))
         sizes = self.sizes[at]
         ids = self.ids[_runs(self.starts[at], sizes)]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        return ids, ends[np.concatenate([[0], np.cumsum([len(t) for t in words])]).astype(np.int64)]
+        ends, edges = np.concatenate([[0], np.cumsum(sizes)]), np.concatenate([[0], np.cumsum([len(t) for t in words])]).astype(np.int64)
+        doubts = np.concatenate([[0], np.cumsum(self.doubted[at])])
+        return ids, ends[edges].astype(np.int64), np.diff(doubts[edges]) > 0
+
+    def encode_checked(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], list[int]]:
+        """As ``encode``, with the texts that the library decodes from the ids and the numbers of texts it encodes otherwise.
+
+        Each different word was compared with the library when it was learned, and a
+        text's ids must decode to the normalised text. Where either fails, the library
+        encodes the whole text to settle it.
+        """
+        normal = self.library.normalize(texts)
+        ids, first, doubted = self._encode(normal)
+        lists = [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])]
+        decoded = self.library.decode(lists, num_threads=1)
+        unsure = [i for i, (n, d) in enumerate(zip(normal, decoded)) if doubted[i] or n.removeprefix(MARK).replace(MARK, " ") != d]
+        right = self.library.encode([texts[i] for i in unsure], num_threads=1) if unsure else []
+        return ids, first, decoded, [i for i, expected in zip(unsure, right) if expected != lists[i]]
 
     def _learn(self, words: list[str]) -> None:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -116,8 +135,17 @@ class PieceCodec:
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             self.ids[base : base + len(ids)] = ids
             base += len(ids)
-        self.used = base
-        self.starts, self.sizes = np.concatenate([self.starts, starts]), np.concatenate([self.sizes, counts])
+        self.used, low = base, len(self.known)
+        self.known.update(zip(words, range(low, low + len(words)), strict=True))
+        while len(self.known) > len(self.starts):
+            self.starts, self.sizes, self.doubted = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.sizes, self.doubted))
+        new = slice(low, len(self.known))
+        self.starts[new], self.sizes[new] = starts, counts
+        # A word inside a text follows a mark or a line break; the library adds the first mark of a text itself.
+        shown = [w[1:].replace(MARK, " ") if w[0] == MARK else "\n" + w for w in words]
+        skipped = [0 if w[0] == MARK else self.line_ids for w in words]
+        right = self.library.encode(shown, num_threads=1)
+        self.doubted[new] = [r[n:] != self.ids[a : a + c].tolist() for r, n, a, c in zip(right, skipped, starts.tolist(), counts.tolist())]
 
     def merge_word(self, word: str) -> list[int]:
         """Encode one stretch of normalised text from a heap of its pairs."""
@@ -213,43 +241,32 @@ def codec(model_file: str) -> PieceCodec:
     return PieceCodec(model_file)
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], model_file: str, check_every: int = 1) -> Iterator[pa.RecordBatch]:
-    coder = codec(model_file)
-    for batch in batches:
-        for low in range(0, len(batch), 256):
-            part = batch.slice(low, 256)
-            texts = part.column(1).to_pylist()
-            ids, first = coder.encode(texts)
-            right = coder.library.encode(texts[::check_every], num_threads=1)
-            for i, expected in zip(range(0, len(texts), check_every), right, strict=True):
-                if expected != ids[first[i] : first[i + 1]].tolist():
-                    raise ValueError(f"text {part.column(0)[i]} is encoded differently by the library")
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids))], ["doc_id", "ids"]
-            )
-
-
-def _decoded(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
+def _encoded(batches: Iterator[pa.RecordBatch], model_file: str, decoded: bool) -> Iterator[pa.RecordBatch]:
     coder = codec(model_file)
     for batch in batches:
         for low in range(0, len(batch), 256):
             part = batch.slice(low, 256)
-            lists = part.column(1)
-            texts = coder.library.decode(lists.to_pylist(), num_threads=1)
-            yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            ids, first, texts, wrong = coder.encode_checked(part.column(1).to_pylist())
+            if wrong:
+                raise ValueError(f"text {part.column(0)[wrong[0]]} is encoded differently by the library")
+            columns = [part.column(0), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids))]
+            if decoded:
+                columns.append(pa.array(texts, pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"][: len(columns)])
 
 
 def encode_texts(
-    docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", check_every: int = 1, id_type: str = "long"
+    docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False, id_type: str = "long"
 ) -> DataFrame:
     """The piece ids of every text: (doc_id, ids array<int>), a row for each input row.
 
-    No begin or end ids are added; NULL and empty texts have no ids. Every text,
-    or one in ``check_every``, is also encoded by the SentencePiece library, and a
-    difference stops the job. Other columns are ignored.
+    With ``decoded``, the text that the SentencePiece library decodes from the ids
+    comes along as ``text``. No begin or end ids are added; NULL and empty texts have
+    no ids. All texts are checked against the library, and a difference stops the
+    job. Other columns are ignored.
     """
     return text_frame(docs, id_col, text_col, id_type).mapInArrow(
-        partial(_encoded, model_file=model_file, check_every=check_every), f"doc_id {id_type}, ids array<int>"
+        partial(_encoded, model_file=model_file, decoded=decoded), f"doc_id {id_type}, ids array<int>" + ", text string" * decoded
     )
 
 
@@ -265,13 +282,6 @@ def piece_counts(text: Column, model_file: str) -> Column:
     return counts(text)
 
 
-def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
-    """The texts of ``encode_texts``' rows, decoded by the SentencePiece library: (doc_id, ids, text)."""
-    return encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")).mapInArrow(
-        partial(_decoded, model_file=model_file), "doc_id long, ids array<int>, text string"
-    )
-
-
 def _ids_text() -> Column:
     return F.array_join(F.col("ids").cast("array<string>"), ",")
 
@@ -280,7 +290,7 @@ def encoded_documents(spark: SparkSession, root: str, model_file: str | None = N
     """Every document's token count with digests of its ids and of the text they decode to."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     share_package(spark)
-    decoded = decode_ids(encode_texts(corpus_table(spark, root, "documents"), model_file), model_file)
+    decoded = encode_texts(corpus_table(spark, root, "documents"), model_file, decoded=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmill.llm.chat_windows import format_conversations, read_conversations
 from starmill.llm.html_text import extract_texts
 from starmill.llm.license_scan import NOTICES, scan_licenses
-from starmill.llm.piece_codec import codec, decode_ids, encode_texts
+from starmill.llm.piece_codec import codec, encode_texts
 from starmill.llm.quality_bands import quality_bands
 from starmill.llm.tables import Workspace
 from starmill.llm.token_totals import commit, deleted, inserted, revised, totals
@@ -21,7 +21,7 @@ def test_pieces_equal_the_library(spark, odd_texts, model_file):
     docs = odd_texts.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(extra, 20)), "doc_id long, text string"))
     library = codec(model_file).library
     texts = {(r.doc_id, r.text or "") for r in docs.collect()}
-    rows = decode_ids(encode_texts(docs, model_file, check_every=1), model_file).collect()
+    rows = encode_texts(docs, model_file, decoded=True).collect()
     assert len(rows) == docs.count()
     for doc, text in texts:
         found = next(r for r in rows if r.doc_id == doc)
