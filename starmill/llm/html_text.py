@@ -102,11 +102,13 @@ class Page:
         inside: dict[int, bool] = {}
 
         def within(e: Element | None) -> bool:
-            if e is None:
-                return False
-            if id(e) not in inside:
-                inside[id(e)] = e.path == path or within(e.parent)
-            return inside[id(e)]
+            passed: list[int] = []
+            while e is not None and id(e) not in inside and e.path != path:
+                passed.append(id(e))
+                e = e.parent
+            found = e is not None and inside.get(id(e), True)
+            inside.update(dict.fromkeys(passed, found))
+            return found
 
         return "\n\n".join(text for e, text in self.blocks if within(e))
 

@@ -203,7 +203,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> Network:
     data, at = text_bytes(pa.array(texts, pa.string()))
     block = words_of(0, data[at[0] : at[-1]], at - at[0], ALNUM_LOWER)
     if not len(block.hashes) or labels[~aside].min() == labels[~aside].max():
-        network.blend = np.array([-3.0 if not labels.mean() > 0.5 else 3.0, 0, 0, 0])
+        network.blend = np.array([-3.0 if not labels.sum() > 0.5 * len(labels) else 3.0, 0, 0, 0])
         return network
     features, number = distinct_words(block)
     windows, text = word_windows(block.first)
@@ -232,6 +232,9 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> Network:
                 squares[k] += v * v
                 network.weights[k] -= RATE * v / np.sqrt(squares[k])
     chosen = np.flatnonzero(aside)
+    if len(set(labels[chosen])) < 2:
+        # Too few labelled texts to set some of both classes aside.
+        chosen = np.arange(len(texts))
     summary = network.summaries(block)[chosen]
     network.blend = _logistic(summary, labels[chosen])
     return network
