@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm.decontamination import find_items
@@ -26,27 +26,54 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return keep_harmless(docs, learned_network(corpus_table(spark, sf_dir, "documents"), labels))
 
 
+def _ids_name_rows(docs: DataFrame) -> bool:
+    return docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
+
+
+def _row_name(by_id: bool) -> Column:
+    """What names a row: its id or, where ids repeat or are missing, a digest of id and text."""
+    return F.col("doc_id") if by_id else F.xxhash64("doc_id", "text")
+
+
+def _without(docs: DataFrame, name: Column, found: DataFrame) -> DataFrame:
+    """The rows whose name is not in the one column of ``found``."""
+    found = found.toDF("found_name")
+    return docs.join(found, name == found["found_name"], "left_anti")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = link_near_copies(docs, Workspace(spark, "near-copies"))
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id.
+
+    Where ids repeat or are missing, each text is judged by itself, whatever other
+    texts share its id, and any one text of a group stays; repeated rows go.
+    """
+    by_id = _ids_name_rows(docs)
+    name, docs = _row_name(by_id), docs if by_id else docs.dropDuplicates(["doc_id", "text"])
+    groups = link_near_copies(docs.select(name.alias("doc_id"), "text"), Workspace(spark, "near-copies"))
+    return _without(docs, name, groups.where("doc_id <> component_id").select("doc_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occur more than once; those left without a word go."""
-    cut = remove_repeats(docs, Workspace(spark, "repeats"), carried=[c for c in docs.columns if c not in ("doc_id", "text")])
-    return (
-        cut.where("n_removed < n_words OR n_words = 0")
-        .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("kept").cast("long")).otherwise(F.col("n_chars")))
-        .withColumnRenamed("kept", "text")
-        .select(docs.columns)
-    )
+    """Documents without the passages that occur more than once; those left without a word go.
+
+    ``n_chars``, where there is such a column, follows the text. NULL texts become empty.
+    """
+    # One column that holds all others cannot clash with the names used on the way.
+    others = [F.col(c).alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("none"), *others).alias("row"))
+    cut = remove_repeats(packed, Workspace(spark, "repeats"), carried=["row"]).where("n_removed < n_words OR n_words = 0")
+    own = {"doc_id": F.col("doc_id"), "text": F.col("kept")}
+    if "n_chars" in docs.columns:
+        before = F.col(f"row.c{docs.columns.index('n_chars')}")
+        own["n_chars"] = F.when(F.col("n_removed") > 0, F.char_length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(before)
+    return cut.select(*[own.get(c, F.col(f"row.c{i}")).alias(c) for i, c in enumerate(docs.columns)])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    found = find_items(docs, corpus_table(spark, sf_dir, "benchmark"), Workspace(spark, "leaks"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no passage of a benchmark item; each text is judged by itself, even if ids repeat."""
+    name = _row_name(_ids_name_rows(docs))
+    found = find_items(docs.select(name.alias("doc_id"), "text"), corpus_table(spark, sf_dir, "benchmark"), Workspace(spark, "leaks"))
+    return _without(docs, name, found.where("n_hit > 0").select("doc_id"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
