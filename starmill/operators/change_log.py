@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmill.sources import stored_files
+
 RUN = "run"
 
 
@@ -29,13 +30,7 @@ class ChangeLog:
         self.stored = f"{key} {schema[key].dataType.simpleString()}, before {row}, after {row}, {RUN} date"
 
     def _read(self, runs: Column) -> DataFrame:
-        try:
-            log = self.spark.read.schema(self.stored).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            log = self.spark.createDataFrame([], self.stored)
-        return log.where(runs)
+        return stored_files(self.spark, self.path, self.stored).where(runs)
 
     def changes(self, run: date) -> DataFrame:
         """The rows that one run changed: (key, before, after), ``before`` being NULL for a new key."""

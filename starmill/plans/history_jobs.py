@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from starmill.operators.dimensional import join_as_of, join_current
 from starmill.operators.history import current_rows, scd2_merge, scd2_merge_incremental, version_counts
 from starmill.operators.incremental import mark_literal
+from starmill.operators.kept_history import KeptHistory
 from starmill.operators.quality import check_one_current
 from starmill.plans import history as H
 from starmill.plans.warehouse import Warehouse
-from starmill.session import run_dir
+from starmill.session import history_dir, run_dir
 from starmill.sources import write_table
 
 DEFAULT_CUTOFF = datetime(2025, 7, 1)
@@ -29,13 +30,15 @@ def build_snap_patients_daily_replay(spark: SparkSession, root: str) -> DataFram
     return H.snap_patients_daily_replay(Warehouse(spark, root).source("contacts"))
 
 
-def build_product_price_history(spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def build_product_price_history(
+    spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF, folder: str | None = None
+) -> DataFrame:
+    """Product history kept between runs, by the check rule; see ``build_snap_patients``."""
     revisions = H.product_revisions(Warehouse(spark, root).source("products"))
-    folder = run_dir(spark, "product_price_history")
-    first = write_table(H.product_price_history(revisions.where(F.col("run_at") < mark_literal(cutoff))), f"{folder}/run1")
-    later = revisions.where(F.col("run_at") >= mark_literal(cutoff))
-    stored = write_table(H.product_price_history(later, history=first), f"{folder}/run2")
-    return H.product_history_view(stored)
+    schema = H.product_price_history(revisions).schema
+    kept = KeptHistory(spark, folder or history_dir(spark, "product_price_history", root), schema)
+    kept.extend(revisions.where(F.col("run_at") < mark_literal(cutoff)), "run_at", H.product_price_history)
+    return H.product_history_view(kept.extend(revisions, "run_at", H.product_price_history))
 
 
 def build_contacts_scd2_merge(spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -12,13 +12,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmill.operators.history import snapshot_by_timestamp
 from starmill.operators.incremental import mark_literal
+from starmill.operators.kept_history import KeptHistory
 from starmill.plans.build import run_checks, silver_checks
 from starmill.plans.history import CONTACT_PREFER, snap_patients_view
 from starmill.plans.warehouse import Warehouse
-from starmill.session import run_dir
+from starmill.session import history_dir, run_dir
 from starmill.sources import materialize_view, write_table
 
 log = logging.getLogger(__name__)
@@ -106,18 +108,20 @@ def build_mrt_patient_prescriptions(spark: SparkSession, root: str) -> DataFrame
     )
 
 
-def build_snap_patients(spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Contact history kept between runs: a first run, then a run that only extends it.
+def build_snap_patients(spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF, folder: str | None = None) -> DataFrame:
+    """Contact history kept between runs, by the timestamp rule.
 
-    The first run opens every contact loaded before ``cutoff``; the second
-    applies the later rows to the stored history. Keys absent from the
-    second load stay open.
+    Each call applies the rows loaded since the last one to the stored open
+    versions and only adds to the history; keys absent from a load stay open.
+    The first call works in two runs, parted at ``cutoff``. The history lies in
+    ``folder``, by default one for these raw tables under the shared folder.
     """
     contacts = Warehouse(spark, root).source("contacts")
-    folder = run_dir(spark, "snap_patients")
-    early = contacts.where(F.col("_loaded_at") < mark_literal(cutoff))
-    late = contacts.where(F.col("_loaded_at") >= mark_literal(cutoff))
-    first = write_table(snapshot_by_timestamp(early, "id", "updated_at", "_loaded_at", CONTACT_PREFER), f"{folder}/run1")
-    second = snapshot_by_timestamp(late, "id", "updated_at", "_loaded_at", CONTACT_PREFER, history=first)
-    stored = write_table(second, f"{folder}/run2")
-    return snap_patients_view(stored)
+    schema = StructType([*contacts.schema, *StructType.fromDDL("valid_from timestamp_ntz, valid_to timestamp_ntz")])
+    kept = KeptHistory(spark, folder or history_dir(spark, "snap_patients", root), schema)
+
+    def versions(rows: DataFrame, still_open: DataFrame | None) -> DataFrame:
+        return snapshot_by_timestamp(rows, "id", "updated_at", "_loaded_at", CONTACT_PREFER, history=still_open)
+
+    kept.extend(contacts.where(F.col("_loaded_at") < mark_literal(cutoff)), "_loaded_at", versions)
+    return snap_patients_view(kept.extend(contacts, "_loaded_at", versions))

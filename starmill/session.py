@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def history_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The folder under the shared folder where a job keeps its state for one folder of raw tables."""
+    return f"{shared_dir(spark)}/histories/{job}-{zlib.crc32(root.rstrip('/').encode()):08x}"

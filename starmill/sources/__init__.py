@@ -15,6 +15,7 @@ from starmill.sources.sinks import (
     materialize_table,
     materialize_view,
     replace_partitions,
+    stored_files,
     write_table,
 )
 
@@ -31,5 +32,6 @@ __all__ = [
     "source_path",
     "source_scan",
     "source_schema",
+    "stored_files",
     "write_table",
 ]

@@ -13,29 +13,18 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.operators.relational import latest_per_key
+from starmill.sources import stored_files
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 16
 _MANIFEST = f"{BUCKET} int, copy int, generation int"
 
 
-def stored_files(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """The named columns of the Parquet table at ``path``; empty if nothing has been written there yet."""
-    try:
-        table = spark.read.schema(schema).parquet(path)
-        return table.select((StructType.fromDDL(schema) if isinstance(schema, str) else schema).names)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 class KeyedTable:
     """One row per key: the greatest by ``order_by`` that ever arrived, whatever the order of arrival.
 
