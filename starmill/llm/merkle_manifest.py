@@ -149,7 +149,8 @@ def check_rows(rows: DataFrame, work: Workspace, columns: list[str], id_col: str
         proven = work.keep(
             ends.select("id", "tree", _hex(F.col("path")[0]["siblings"]).alias("leaf"), F.sha2(F.array_join(met, ""), 256).alias("proof_sha256"), _hex("folded").alias("folded_root"))
         )
-    whole = proven.join(subroots.select("tree", _hex("digest").alias("subroot")), "tree").crossJoin(F.broadcast(root.select(_hex("digest").alias("root"))))
+    top_digest = root.select(_hex("digest")).first()
+    whole = proven.join(subroots.select("tree", _hex("digest").alias("subroot")), "tree").withColumn("root", F.lit(top_digest and top_digest[0]))
     return whole.select("id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
 
 
