@@ -259,8 +259,8 @@ def _one_pass(docs: DataFrame, asked: DataFrame, work: Workspace, k: int, id_col
     schema = "doc_id long, m long, path array<int>, counts array<long>"
     holding = counted.where("size(terms) > 0")
     paths = holding.mapInArrow(partial(_paths, place=place, mean=(n_docs, max(n_terms, 1))), schema)
-    # The id splits runs of equal paths, however many copies a document has.
-    runs = paths.repartitionByRange("path", "doc_id").sortWithinPartitions("path")
+    # The start of a path tells most apart, and keeps the sampled bounds small; the id splits runs of equal paths.
+    runs = paths.repartitionByRange(F.slice("path", 1, 8), "doc_id").sortWithinPartitions("path")
     best = runs.mapInArrow(partial(_searched, queries=wanted, n_terms=len(terms), k=k), "item_id long, doc_id long, score long")
     first = Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")
     return best.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
