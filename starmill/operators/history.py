@@ -111,6 +111,7 @@ def snapshot_daily_replay(
     updated_at: str,
     loaded_at: str,
     prefer: Sequence[ColumnLike] = (),
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """History from running the timestamp snapshot once per load day.
 
@@ -119,6 +120,10 @@ def snapshot_daily_replay(
     ``prefer``). A version opens on a day when that row is strictly newer
     than the open version, so at most one version per key opens per day.
     The per-key window runs over one row per key and load day.
+
+    With ``history`` (the open versions that an earlier run left) each key starts
+    from its open version, which is returned too, closed if a newer one opened.
+    Rows that arrive for a day already replayed count as one more run.
     """
     cols = feed.columns
     best = F.struct(
@@ -127,8 +132,12 @@ def snapshot_daily_replay(
         *[_col(p).alias(f"_p{i}") for i, p in enumerate(prefer)],
         *[F.col(c).alias(c) for c in cols if c != key],
     )
-    day = F.to_date(F.col(loaded_at)).alias("_day")
-    daily = feed.groupBy(key, day).agg(F.max(best).alias("_best"))
+    rows = feed.withColumn("_day", F.to_date(F.col(loaded_at)))
+    if history is not None:
+        # No day sorts before every day.
+        still_open = history.where(F.col(VALID_TO).isNull()).select(*cols)
+        rows = rows.unionByName(still_open.withColumn("_day", F.lit(None).cast("date")))
+    daily = rows.groupBy(key, "_day").agg(F.max(best).alias("_best"))
     upto = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     view = daily.withColumn("_view", F.max("_best").over(upto))
     prev = F.lag(F.col("_view._u")).over(Window.partitionBy(key).orderBy("_day"))

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -372,6 +372,40 @@ def check_suite(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Dat
     return out.withColumn("status", status)
 
 
+def report_row(check: Check, failures: int | None) -> dict:
+    """The report row of a check with so many failures; ``None`` if its model was never built."""
+    severity = check.severity or "error"
+    if failures is None:
+        status = "skipped"
+    elif severity == "error" and failures > check.error_if:
+        status = "fail"
+    else:
+        status = "warn" if failures > check.warn_if else "pass"
+    return {"check_name": check.name, "model": check.model, "column_name": check.column, "failures": failures, "severity": severity, "status": status}
+
+
+class RowRules:
+    """Counts the rows of a model, and those that break its row rules, while the model is written.
+
+    Put ``watch(df)`` right before a write: the counts then come with the
+    write's own tasks, each counted once, and the table is not read again.
+    """
+
+    def __init__(self, checks: Sequence[Check]):
+        self.checks = [c for c in checks if c.row_rule is not None]
+        self._seen = Observation()
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        broken = [F.count_if(F.coalesce(c.row_rule, F.lit(False))).alias(f"r{i}") for i, c in enumerate(self.checks)]
+        return df.observe(self._seen, F.count(F.lit(1)).alias("n"), *broken)
+
+    def rows(self) -> int:
+        return self._seen.get["n"]
+
+    def report(self) -> list[dict]:
+        return [report_row(c, self._seen.get[f"r{i}"]) for i, c in enumerate(self.checks)]
+
+
 def failing_rows(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
     """The violating rows of every check, tagged with the check name.
 

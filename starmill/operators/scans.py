@@ -14,12 +14,14 @@ shuffled once per scan; only the small carried table moves again. NULL
 keys form one group, as in a window.
 
 Every function takes the ordering columns and a date-valued bucket
-expression that is non-decreasing along that order.
+expression that is non-decreasing along that order. ``ordered_scan`` takes
+several values at once, for the shuffles of one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,112 +65,141 @@ def _prepare(df: DataFrame, keys: list[str], bucket: Column) -> tuple[DataFrame,
     return out, parts
 
 
-def _block_window(parts: list[str], order: Sequence[ColumnLike]) -> Window:
-    return Window.partitionBy(*parts, BUCKET).orderBy(*[_col(o) for o in order])
+def _edge_row(order: Sequence[ColumnLike], value: ColumnLike) -> Column:
+    return F.struct(*[_col(o) for o in order], _col(value).alias("_scan_v"))
 
 
-def _key_window(parts: list[str]) -> Window:
-    return Window.partitionBy(*parts).orderBy(BUCKET)
+def _so_far(w: Window) -> Window:
+    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _carry(df: DataFrame, parts: list[str], table: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Attach per-bucket carried values with a plain equi-join on the partition columns."""
-    return df.join(table.select(*parts, BUCKET, *cols), on=[*parts, BUCKET], how="left")
+def _before(w: Window) -> Window:
+    return w.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _drop(df: DataFrame, parts: list[str], *names: str) -> DataFrame:
-    return df.drop(*parts, BUCKET, *names)
+@dataclass(frozen=True)
+class Scan:
+    """How a row gets a value from the other rows of its key.
 
+    ``inside`` finds it among the rows of the same bucket, ``summary`` reduces a
+    bucket given the order, ``carry`` turns the summaries of a key's buckets into
+    what each bucket receives, and ``result`` settles a row's value from both.
+    """
+
+    inside: Callable[[Window], Column]
+    summary: Callable[[Sequence[ColumnLike]], Column]
+    carry: Callable[[str, Window], Column]
+    result: Callable[[Column, Column], Column]
+
+
+def _neighbour(shift: Callable[..., Column], edge: Callable[[Column], Column], value: str) -> Scan:
+    return Scan(
+        inside=lambda w: F.struct(shift(value).over(w).alias("v"), shift(F.lit(1)).over(w).isNull().alias("edge")),
+        summary=lambda order: edge(_edge_row(order, value)),
+        carry=lambda s, w: shift(f"{s}._scan_v").over(w),
+        result=lambda own, carried: F.when(own["edge"], carried).otherwise(own["v"]),
+    )
 
-def _edge_row(order: Sequence[ColumnLike], value: ColumnLike) -> Column:
-    return F.struct(*[_col(o) for o in order], _col(value).alias("_scan_v"))
+
+def next_of(value: str) -> Scan:
+    """``value`` of the next row, NULL for the last."""
+    return _neighbour(F.lead, F.min, value)
+
+
+def previous_of(value: str) -> Scan:
+    """``value`` of the previous row, NULL for the first."""
+    return _neighbour(F.lag, F.max, value)
+
+
+def first_row() -> Scan:
+    """True on the first row."""
+    return Scan(
+        inside=lambda w: F.row_number().over(w) == 1,
+        summary=lambda order: F.count(F.lit(1)),
+        carry=lambda s, w: F.row_number().over(w) == 1,
+        result=lambda own, carried: own & carried,
+    )
+
+
+def sum_so_far(value: str) -> Scan:
+    """Sum of ``value`` from the first row up to and including this one."""
+    return Scan(
+        inside=lambda w: F.sum(value).over(_so_far(w)),
+        summary=lambda order: F.sum(value),
+        carry=lambda s, w: F.sum(s).over(_before(w)),
+        result=lambda own, carried: F.coalesce(carried + own, own, carried),
+    )
+
+
+def max_before(value: str) -> Scan:
+    """Greatest ``value`` among the earlier rows, NULL for the first row."""
+    return Scan(
+        inside=lambda w: F.max(value).over(_before(w)),
+        summary=lambda order: F.max(value),
+        carry=lambda s, w: F.max(s).over(_before(w)),
+        result=lambda own, carried: F.greatest(own, carried),
+    )
+
+
+def last_known(value: str) -> Scan:
+    """The last ``value`` that is not NULL, up to and including this row."""
+    return Scan(
+        inside=lambda w: F.last(value, ignorenulls=True).over(_so_far(w)),
+        summary=lambda order: F.max(F.when(F.col(value).isNotNull(), _edge_row(order, value))),
+        carry=lambda s, w: F.last(f"{s}._scan_v", ignorenulls=True).over(_before(w)),
+        result=lambda own, carried: F.coalesce(own, carried),
+    )
+
+
+def ordered_scan(df: DataFrame, key: str | Sequence[str], order: Sequence[ColumnLike], bucket: Column, **scans: Scan) -> DataFrame:
+    """Add a column for each named scan, all over the same key and order and in the same shuffles."""
+    rows, parts = _prepare(df, _keys(key), bucket)
+    block = Window.partitionBy(*parts, BUCKET).orderBy(*[_col(o) for o in order])
+    over_key = Window.partitionBy(*parts).orderBy(BUCKET)
+    each = list(enumerate(scans.items()))
+    summaries = rows.groupBy(*parts, BUCKET).agg(*[s.summary(order).alias(f"_scan_s{i}") for i, (_, s) in each])
+    carried = summaries.select(*parts, BUCKET, *[s.carry(f"_scan_s{i}", over_key).alias(f"_scan_c{i}") for i, (_, s) in each])
+    inside = rows.select("*", *[s.inside(block).alias(f"_scan_i{i}") for i, (_, s) in each])
+    joined = inside.join(carried, on=[*parts, BUCKET], how="left")
+    results = {out: s.result(F.col(f"_scan_i{i}"), F.col(f"_scan_c{i}")) for i, (out, s) in each}
+    return joined.withColumns(results).drop(*parts, BUCKET, *[f"_scan_{x}{i}" for i, _ in each for x in "ic"])
 
 
 def lead_value(
     df: DataFrame, key: str | Sequence[str], order: Sequence[ColumnLike], bucket: Column, value: str, out: str
 ) -> DataFrame:
     """``out`` = ``value`` of the next row of the same key in order, NULL for the last."""
-    b, parts = _prepare(df, _keys(key), bucket)
-    w = _block_window(parts, order)
-    b = b.withColumn("_scan_in", F.lead(value).over(w)).withColumn("_scan_tail", F.lead(F.lit(1)).over(w).isNull())
-    heads = b.groupBy(*parts, BUCKET).agg(F.min(_edge_row(order, value)).alias("_scan_h"))
-    nxt = heads.withColumn("_scan_next", F.lead("_scan_h._scan_v").over(_key_window(parts)))
-    joined = _carry(b, parts, nxt, ["_scan_next"])
-    result = F.when(F.col("_scan_tail"), F.col("_scan_next")).otherwise(F.col("_scan_in"))
-    return _drop(joined.withColumn(out, result), parts, "_scan_in", "_scan_tail", "_scan_next")
+    return ordered_scan(df, key, order, bucket, **{out: next_of(value)})
 
 
 def lag_value(
     df: DataFrame, key: str | Sequence[str], order: Sequence[ColumnLike], bucket: Column, value: str, out: str
 ) -> DataFrame:
     """``out`` = ``value`` of the previous row of the same key in order, NULL for the first."""
-    b, parts = _prepare(df, _keys(key), bucket)
-    w = _block_window(parts, order)
-    b = b.withColumn("_scan_in", F.lag(value).over(w)).withColumn("_scan_head", F.lag(F.lit(1)).over(w).isNull())
-    tails = b.groupBy(*parts, BUCKET).agg(F.max(_edge_row(order, value)).alias("_scan_t"))
-    prev = tails.withColumn("_scan_prev", F.lag("_scan_t._scan_v").over(_key_window(parts)))
-    joined = _carry(b, parts, prev, ["_scan_prev"])
-    result = F.when(F.col("_scan_head"), F.col("_scan_prev")).otherwise(F.col("_scan_in"))
-    return _drop(joined.withColumn(out, result), parts, "_scan_in", "_scan_head", "_scan_prev")
+    return ordered_scan(df, key, order, bucket, **{out: previous_of(value)})
 
 
 def is_first(df: DataFrame, key: str | Sequence[str], order: Sequence[ColumnLike], bucket: Column, out: str) -> DataFrame:
     """``out`` is true on the first row of each key in order."""
-    b, parts = _prepare(df, _keys(key), bucket)
-    b = b.withColumn("_scan_head", F.row_number().over(_block_window(parts, order)) == 1)
-    buckets = b.groupBy(*parts, BUCKET).agg(F.count(F.lit(1)).alias("_scan_n"))
-    buckets = buckets.withColumn("_scan_first_bucket", F.row_number().over(_key_window(parts)) == 1)
-    joined = _carry(b, parts, buckets, ["_scan_first_bucket"])
-    return _drop(joined.withColumn(out, F.col("_scan_head") & F.col("_scan_first_bucket")), parts, "_scan_head", "_scan_first_bucket")
+    return ordered_scan(df, key, order, bucket, **{out: first_row()})
 
 
 def running_sum(
     df: DataFrame, key: str | Sequence[str], order: Sequence[ColumnLike], bucket: Column, value: str, out: str
 ) -> DataFrame:
     """``out`` = sum of ``value`` from the key's first row up to and including this one."""
-    b, parts = _prepare(df, _keys(key), bucket)
-    w = _block_window(parts, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    b = b.withColumn("_scan_in", F.sum(value).over(w))
-    totals = b.groupBy(*parts, BUCKET).agg(F.sum(value).alias("_scan_t"))
-    before = totals.withColumn(
-        "_scan_before", F.sum("_scan_t").over(_key_window(parts).rowsBetween(Window.unboundedPreceding, -1))
-    )
-    joined = _carry(b, parts, before, ["_scan_before"])
-    total = (
-        F.when(F.col("_scan_before").isNull(), F.col("_scan_in"))
-        .when(F.col("_scan_in").isNull(), F.col("_scan_before"))
-        .otherwise(F.col("_scan_before") + F.col("_scan_in"))
-    )
-    return _drop(joined.withColumn(out, total), parts, "_scan_in", "_scan_before")
+    return ordered_scan(df, key, order, bucket, **{out: sum_so_far(value)})
 
 
 def prior_max(
     df: DataFrame, key: str | Sequence[str], order: Sequence[ColumnLike], bucket: Column, value: str, out: str
 ) -> DataFrame:
     """``out`` = greatest ``value`` among the key's earlier rows, NULL for the first row."""
-    b, parts = _prepare(df, _keys(key), bucket)
-    w = _block_window(parts, order).rowsBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_scan_in", F.max(value).over(w))
-    maxima = b.groupBy(*parts, BUCKET).agg(F.max(value).alias("_scan_m"))
-    before = maxima.withColumn(
-        "_scan_before", F.max("_scan_m").over(_key_window(parts).rowsBetween(Window.unboundedPreceding, -1))
-    )
-    joined = _carry(b, parts, before, ["_scan_before"])
-    return _drop(joined.withColumn(out, F.greatest("_scan_in", "_scan_before")), parts, "_scan_in", "_scan_before")
+    return ordered_scan(df, key, order, bucket, **{out: max_before(value)})
 
 
 def carry_last(
     df: DataFrame, key: str | Sequence[str], order: Sequence[ColumnLike], bucket: Column, value: str, out: str
 ) -> DataFrame:
     """``out`` = the last non-NULL ``value`` of the key up to and including this row."""
-    b, parts = _prepare(df, _keys(key), bucket)
-    w = _block_window(parts, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    b = b.withColumn("_scan_in", F.last(value, ignorenulls=True).over(w))
-    own = F.max(F.when(F.col(value).isNotNull(), _edge_row(order, value)))
-    tails = b.groupBy(*parts, BUCKET).agg(own.alias("_scan_l"))
-    into = tails.withColumn(
-        "_scan_into",
-        F.last("_scan_l._scan_v", ignorenulls=True).over(_key_window(parts).rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    joined = _carry(b, parts, into, ["_scan_into"])
-    return _drop(joined.withColumn(out, F.coalesce("_scan_in", "_scan_into")), parts, "_scan_in", "_scan_into")
+    return ordered_scan(df, key, order, bucket, **{out: last_known(value)})

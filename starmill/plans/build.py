@@ -2,9 +2,10 @@
 
 Staging models are published as views; everything else is written as a
 table into a fresh folder and read back, so downstream models read the
-stored result instead of recomputing it. The declared checks run after the
-model they test, and an error-severity failure skips every model that
-depends on it; a warning skips nothing.
+stored result instead of recomputing it. Row rules are counted while a table is
+written; the other declared checks run on the stored table right after.
+An error-severity failure skips every model that depends on it; a warning
+skips nothing.
 """
 
 from __future__ import annotations
@@ -16,20 +17,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.history import snapshot_by_timestamp
 from starmill.operators.quality import (
+    REPORT_SCHEMA,
     Check,
+    RowRules,
     check_accepted_values,
     check_not_null,
     check_relationships,
     check_suite,
     check_unique,
+    report_row,
 )
 from starmill.plans import gold, silver, staging
-from starmill.plans.history import CONTACT_PREFER, snap_patients_view
-from starmill.plans.warehouse import Warehouse
-from starmill.session import run_dir, shared_dir
-from starmill.sources import materialize_table, materialize_view, source_scan, write_table
+from starmill.plans.history import keep_contact_history
+from starmill.session import history_dir, run_dir, shared_dir
+from starmill.sources import materialize_table, source_scan, write_table
 
 log = logging.getLogger(__name__)
 
@@ -93,27 +95,22 @@ def silver_checks() -> list[Check]:
 
 @dataclass(frozen=True)
 class Model:
-    """One model of the build: how it is published, what it reads, how it is built."""
+    """One model of the build: how it is published, what it reads, how it is built.
+
+    Tables are built anew by ``build``. Staging views and the kept contact
+    history have a definition of their own.
+    """
 
     name: str
-    kind: str  # "view" or "table"
+    kind: str  # "view", "table" or "history"
     depends_on: tuple[str, ...]
-    build: Callable[[Mapping[str, DataFrame], float], DataFrame]
-
-
-def _contact_history(t, _):
-    return snap_patients_view(snapshot_by_timestamp(t["contacts"], "id", "updated_at", "_loaded_at", CONTACT_PREFER))
+    build: Callable[[Mapping[str, DataFrame], float], DataFrame] | None = None
 
 
 # The warehouse models in dependency order. Builders read raw sources by
 # table name and upstream models by model name.
 MODELS: tuple[Model, ...] = (
-    Model("stg_contacts", "view", (), lambda t, m: staging.stg_contacts(t["contacts"])),
-    Model("stg_deals", "view", (), lambda t, m: staging.stg_deals(t["deals"])),
-    Model("stg_owners", "view", (), lambda t, m: staging.stg_owners(t["owners"])),
-    Model("stg_deal_stages", "view", (), lambda t, m: staging.stg_deal_stages(t["pipeline_stages"])),
-    Model("stg_prescriptions", "view", (), lambda t, m: staging.stg_prescriptions(t["prescriptions"])),
-    Model("stg_products", "view", (), lambda t, m: staging.stg_products(t["products"])),
+    *(Model(name, "view", ()) for name in staging.STAGED),
     Model("dim_patient", "table", ("stg_contacts",), lambda t, m: silver.dim_patient(t["contacts"])),
     Model("dim_doctor", "table", ("stg_owners",), lambda t, m: silver.dim_doctor(t["owners"])),
     Model("dim_deal_stage", "table", ("stg_deal_stages",), lambda t, m: silver.dim_deal_stage(t["pipeline_stages"])),
@@ -153,7 +150,7 @@ MODELS: tuple[Model, ...] = (
         ("dim_patient", "fct_prescription"),
         lambda t, m: gold.mrt_patient_prescriptions(t["dim_patient"], t["fct_prescription"]),
     ),
-    Model("snap_patients", "table", ("stg_contacts",), _contact_history),
+    Model("snap_patients", "history", ("stg_contacts",)),
 )
 
 BUILD_SOURCES = (
@@ -166,13 +163,8 @@ BUILD_SOURCES = (
     "product_categories",
     "country_codes",
 )
-
-
-def publish(df: DataFrame, name: str, kind: str, folder: str) -> DataFrame:
-    """Publish a model as a view, or write it as a table and publish the stored copy."""
-    if kind == "view":
-        return materialize_view(df, name)
-    return write_table(df, f"{folder}/{name}", name=name)
+# Loaded before any model, so that all models of a build join the same lookup rows.
+BUILD_LOOKUPS = ("product_categories", "country_codes")
 
 
 def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> list[dict]:
@@ -194,10 +186,11 @@ def build_models(
 
     Returns the model report (name, rows, status), the check report and the
     published tables. A model whose upstream model failed an error-severity
-    check, or was itself skipped, is skipped.
+    check, or was itself skipped, is skipped, and so are its checks.
     """
     checks = list(silver_checks() if checks is None else checks)
     tables: dict[str, DataFrame] = {s: source_scan(spark, root, s) for s in BUILD_SOURCES}
+    tables |= {s: write_table(tables[s], f"{folder}/{s}") for s in BUILD_LOOKUPS}
     blocked: set[str] = set()
     model_rows: list[dict] = []
     check_rows: list[dict] = []
@@ -205,16 +198,27 @@ def build_models(
         if any(d in blocked for d in m.depends_on):
             blocked.add(m.name)
             model_rows.append({"model": m.name, "rows": None, "status": "skipped"})
+            check_rows += [report_row(c, None) for c in checks if c.model == m.name]
             log.warning("skipping %s: an upstream model failed its checks", m.name)
             continue
-        table = publish(m.build(tables, min_deal_amount), m.name, m.kind, folder)
-        tables[m.name] = table
         mine = [c for c in checks if c.model == m.name]
-        report = run_checks(mine, tables)
+        report: list[dict] = []
+        if m.kind == "table":
+            rules = RowRules(mine)
+            tables[m.name] = write_table(rules.watch(m.build(tables, min_deal_amount)), f"{folder}/{m.name}", name=m.name)
+            rows, report = rules.rows(), rules.report()
+            mine = [c for c in mine if c.row_rule is None]
+        else:
+            if m.kind == "view":
+                tables[m.name] = staging.publish_view(spark, root, m.name)
+            else:
+                tables[m.name] = keep_contact_history(tables["contacts"], history_dir(spark, m.name, root))
+            rows = tables[m.name].count()
+        report += run_checks(mine, tables)
         check_rows += report
         if any(r["status"] == "fail" for r in report):
             blocked.add(m.name)
-        model_rows.append({"model": m.name, "rows": table.count(), "status": "built"})
+        model_rows.append({"model": m.name, "rows": rows, "status": "built"})
     return model_rows, check_rows, tables
 
 
@@ -227,25 +231,20 @@ def warehouse_build(spark: SparkSession, root: str, min_deal_amount: float = 0)
     folder = run_dir(spark, "warehouse_build")
     model_rows, check_rows, _ = build_models(spark, root, folder, min_deal_amount=min_deal_amount)
     models = spark.createDataFrame(model_rows, "model string, rows bigint, status string")
-    checks = spark.createDataFrame(check_rows, "check_name string, model string, column_name string, failures bigint, severity string, status string")
+    checks = spark.createDataFrame(check_rows, REPORT_SCHEMA)
     write_table(checks, f"{folder}/_run_checks")
     return write_table(models, f"{folder}/_run_models")
 
 
 def silver_test_suite(spark: SparkSession, root: str, min_deal_amount: float = 0) -> DataFrame:
-    """The declared checks over the silver tables: one report row per check."""
-    wh = Warehouse(spark, root, min_deal_amount)
-    tables = {
-        "dim_patient": wh.dim_patient,
-        "dim_doctor": wh.dim_doctor,
-        "dim_deal_stage": wh.dim_deal_stage,
-        "dim_product": wh.dim_product,
-        "fct_deal": wh.fct_deal,
-        "fct_prescription": wh.fct_prescription,
-    }
-    folder = run_dir(spark, "silver_test_suite")
-    stored = {name: write_table(df, f"{folder}/{name}") for name, df in tables.items()}
-    return check_suite(silver_checks(), stored)
+    """Build the silver tables with their declared checks: one report row per check.
+
+    A table is checked before those that read it are built. When it fails with
+    error severity they are not built, and their checks are reported as skipped.
+    """
+    models = [m for m in MODELS if m.name.startswith(("dim_", "fct_"))]
+    _, report, _ = build_models(spark, root, run_dir(spark, "silver_test_suite"), models, min_deal_amount=min_deal_amount)
+    return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 # Each mart and the models whose checks guard it.
@@ -292,12 +291,15 @@ def gated_publish_marts(spark: SparkSession, root: str, published: str | None =
         mart: sum(1 for r in check_rows if r["model"] in deps and r["status"] == "fail")
         for mart, deps in MART_DEPENDENCIES.items()
     }
+    # A mart that reads a table which was never built has nothing to stage.
+    unbuilt = [mart for mart, deps in MART_DEPENDENCIES.items() if not set(deps) <= set(tables)]
     staged = {
         m.name: write_table(m.build(tables, min_deal_amount), f"{folder}/staging/{m.name}")
         for m in MODELS
-        if m.name in MART_DEPENDENCIES
+        if m.name in MART_DEPENDENCIES and m.name not in unbuilt
     }
     rows = publish_if_passing(staged, failed, published)
+    rows += [{"mart": mart, "failed_checks": failed[mart], "published": False} for mart in unbuilt]
     return spark.createDataFrame(rows, "mart string, failed_checks bigint, published boolean")
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmill.functions import normalize_code, to_utc_instant, utc_date, version_id
 from starmill.operators.history import (
@@ -13,14 +15,18 @@ from starmill.operators.history import (
     open_per_day,
     point_in_time,
     scd2_merge,
+    snapshot_by_timestamp,
     snapshot_check,
-    snapshot_daily_replay,
 )
 from starmill.operators.incremental import mark_literal
+from starmill.operators.kept_history import KeptHistory
 from starmill.operators.relational import drop_copies, latest_per_key
 from starmill.operators.scans import lag_value, lead_value
 from starmill.plans.silver import DIM_PATIENT_SQL, LATEST_DEAL_SQL
 
+# Load time that parts the first run of a kept history from its second.
+FIRST_RUN_UNTIL = datetime(2025, 7, 1)
+
 # Among contact rows with equal timestamps, the greatest content goes first.
 CONTACT_PREFER = ("email", "country_code", "pipeline_stage_id", "first_name")
 
@@ -63,10 +69,22 @@ def snap_patients_view(history: DataFrame) -> DataFrame:
     )
 
 
-def snap_patients_daily_replay(contacts: DataFrame) -> DataFrame:
-    """Contact history as a daily snapshot job over the deduplicated staging view would build it."""
-    raw = snapshot_daily_replay(contacts, "id", "updated_at", "_loaded_at", CONTACT_PREFER)
-    return snap_patients_view(raw)
+def keep_contact_history(
+    contacts: DataFrame, folder: str, cutoff: datetime = FIRST_RUN_UNTIL, snapshot: Callable[..., DataFrame] = snapshot_by_timestamp
+) -> DataFrame:
+    """Extend the contact history stored in ``folder`` by the rows loaded since its last run.
+
+    The first call works in two runs, parted at ``cutoff``. ``snapshot`` is the
+    rule that opens and closes versions: row by row, or once per load day.
+    """
+    schema = StructType([*contacts.schema, *StructType.fromDDL("valid_from timestamp_ntz, valid_to timestamp_ntz")])
+    kept = KeptHistory(contacts.sparkSession, folder, schema)
+
+    def versions(rows: DataFrame, still_open: DataFrame | None) -> DataFrame:
+        return snapshot(rows, "id", "updated_at", "_loaded_at", CONTACT_PREFER, history=still_open)
+
+    kept.extend(contacts.where(F.col("_loaded_at") < mark_literal(cutoff)), "_loaded_at", versions)
+    return snap_patients_view(kept.extend(contacts, "_loaded_at", versions))
 
 
 def contact_tracked() -> list:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.dimensional import join_as_of, join_current
-from starmill.operators.history import current_rows, scd2_merge, scd2_merge_incremental, version_counts
+from starmill.operators.history import current_rows, scd2_merge, scd2_merge_incremental, snapshot_daily_replay, version_counts
 from starmill.operators.incremental import mark_literal
 from starmill.operators.kept_history import KeptHistory
 from starmill.operators.quality import check_one_current
@@ -23,15 +23,20 @@ from starmill.plans.warehouse import Warehouse
 from starmill.session import history_dir, run_dir
 from starmill.sources import write_table
 
-DEFAULT_CUTOFF = datetime(2025, 7, 1)
 
+def build_snap_patients_daily_replay(
+    spark: SparkSession, root: str, cutoff: datetime = H.FIRST_RUN_UNTIL, folder: str | None = None
+) -> DataFrame:
+    """Contact history of a daily job over the deduplicated staging view, kept between runs; see ``build_snap_patients``.
 
-def build_snap_patients_daily_replay(spark: SparkSession, root: str) -> DataFrame:
-    return H.snap_patients_daily_replay(Warehouse(spark, root).source("contacts"))
+    All load days of a run are replayed in one pass, in order.
+    """
+    contacts = Warehouse(spark, root).source("contacts")
+    return H.keep_contact_history(contacts, folder or history_dir(spark, "snap_patients_daily_replay", root), cutoff, snapshot_daily_replay)
 
 
 def build_product_price_history(
-    spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF, folder: str | None = None
+    spark: SparkSession, root: str, cutoff: datetime = H.FIRST_RUN_UNTIL, folder: str | None = None
 ) -> DataFrame:
     """Product history kept between runs, by the check rule; see ``build_snap_patients``."""
     revisions = H.product_revisions(Warehouse(spark, root).source("products"))
@@ -41,7 +46,7 @@ def build_product_price_history(
     return H.product_history_view(kept.extend(revisions, "run_at", H.product_price_history))
 
 
-def build_contacts_scd2_merge(spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def build_contacts_scd2_merge(spark: SparkSession, root: str, cutoff: datetime = H.FIRST_RUN_UNTIL) -> DataFrame:
     """Row-hash contact history: a first build, then a merge of the later rows."""
     contacts = Warehouse(spark, root).source("contacts")
     folder = run_dir(spark, "contacts_scd2_merge")

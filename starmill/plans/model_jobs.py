@@ -11,23 +11,16 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starmill.operators.history import snapshot_by_timestamp
-from starmill.operators.incremental import mark_literal
-from starmill.operators.kept_history import KeptHistory
 from starmill.plans.build import run_checks, silver_checks
-from starmill.plans.history import CONTACT_PREFER, snap_patients_view
+from starmill.plans.history import FIRST_RUN_UNTIL, keep_contact_history
+from starmill.plans.staging import publish_view
 from starmill.plans.warehouse import Warehouse
 from starmill.session import history_dir, run_dir
-from starmill.sources import materialize_view, write_table
+from starmill.sources import write_table
 
 log = logging.getLogger(__name__)
 
-# Load time splitting the first snapshot run from the second.
-DEFAULT_CUTOFF = datetime(2025, 7, 1)
-
 
 def _publish_checked(spark: SparkSession, name: str, df: DataFrame, parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write a model as a table, then run its declared checks on the stored copy."""
@@ -40,27 +33,27 @@ def _publish_checked(spark: SparkSession, name: str, df: DataFrame, parents: dic
 
 
 def build_stg_contacts(spark: SparkSession, root: str) -> DataFrame:
-    return materialize_view(Warehouse(spark, root).stg_contacts, "stg_contacts")
+    return publish_view(spark, root, "stg_contacts")
 
 
 def build_stg_deals(spark: SparkSession, root: str) -> DataFrame:
-    return materialize_view(Warehouse(spark, root).stg_deals, "stg_deals")
+    return publish_view(spark, root, "stg_deals")
 
 
 def build_stg_owners(spark: SparkSession, root: str) -> DataFrame:
-    return materialize_view(Warehouse(spark, root).stg_owners, "stg_owners")
+    return publish_view(spark, root, "stg_owners")
 
 
 def build_stg_deal_stages(spark: SparkSession, root: str) -> DataFrame:
-    return materialize_view(Warehouse(spark, root).stg_deal_stages, "stg_deal_stages")
+    return publish_view(spark, root, "stg_deal_stages")
 
 
 def build_stg_prescriptions(spark: SparkSession, root: str) -> DataFrame:
-    return materialize_view(Warehouse(spark, root).stg_prescriptions, "stg_prescriptions")
+    return publish_view(spark, root, "stg_prescriptions")
 
 
 def build_stg_products(spark: SparkSession, root: str) -> DataFrame:
-    return materialize_view(Warehouse(spark, root).stg_products, "stg_products")
+    return publish_view(spark, root, "stg_products")
 
 
 def build_dim_patient(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +101,7 @@ def build_mrt_patient_prescriptions(spark: SparkSession, root: str) -> DataFrame
     )
 
 
-def build_snap_patients(spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF, folder: str | None = None) -> DataFrame:
+def build_snap_patients(spark: SparkSession, root: str, cutoff: datetime = FIRST_RUN_UNTIL, folder: str | None = None) -> DataFrame:
     """Contact history kept between runs, by the timestamp rule.
 
     Each call applies the rows loaded since the last one to the stored open
@@ -117,11 +110,4 @@ def build_snap_patients(spark: SparkSession, root: str, cutoff: datetime = DEFAU
     ``folder``, by default one for these raw tables under the shared folder.
     """
     contacts = Warehouse(spark, root).source("contacts")
-    schema = StructType([*contacts.schema, *StructType.fromDDL("valid_from timestamp_ntz, valid_to timestamp_ntz")])
-    kept = KeptHistory(spark, folder or history_dir(spark, "snap_patients", root), schema)
-
-    def versions(rows: DataFrame, still_open: DataFrame | None) -> DataFrame:
-        return snapshot_by_timestamp(rows, "id", "updated_at", "_loaded_at", CONTACT_PREFER, history=still_open)
-
-    kept.extend(contacts.where(F.col("_loaded_at") < mark_literal(cutoff)), "_loaded_at", versions)
-    return snap_patients_view(kept.extend(contacts, "_loaded_at", versions))
+    return keep_contact_history(contacts, folder or history_dir(spark, "snap_patients", root), cutoff)

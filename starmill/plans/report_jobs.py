@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions import classify_deal, map_labels, normalize_label, safe_divide, sla_bucket, to_utc_instant, utc_date
-from starmill.operators.scans import lag_value, lead_value, running_sum
+from starmill.operators.scans import next_of, ordered_scan, previous_of, sum_so_far
 from starmill.operators.dimensional import join_as_of, resolve_key, unknown_member
 from starmill.operators.incremental import mark_literal
 from starmill.operators.relational import (
@@ -179,9 +179,10 @@ def contact_deal_sequence(spark: SparkSession, root: str) -> DataFrame:
     seq = deals.select("deal_id", "contact_id", "created_at", "amount")
     order = ["created_at", "deal_id"]
     day = utc_date("created_at")
-    seq = lag_value(seq, "contact_id", order, day, "amount", "prev_amount")
-    seq = lead_value(seq, "contact_id", order, day, "amount", "next_amount")
-    seq = running_sum(seq, "contact_id", order, day, "amount", "running_amount")
+    seq = ordered_scan(
+        seq, "contact_id", order, day,
+        prev_amount=previous_of("amount"), next_amount=next_of("amount"), running_amount=sum_so_far("amount"),
+    )
     return seq.select("deal_id", "contact_id", "created_at", "amount", "prev_amount", "next_amount", "running_amount")
 
 

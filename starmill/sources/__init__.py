@@ -7,6 +7,7 @@ from starmill.sources.declared import (
     UndeclaredSource,
     seed_load,
     source_path,
+    source_query,
     source_scan,
     source_schema,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "replace_partitions",
     "seed_load",
     "source_path",
+    "source_query",
     "source_scan",
     "source_schema",
     "stored_files",

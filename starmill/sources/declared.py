@@ -85,6 +85,14 @@ def source_scan(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def source_query(spark: SparkSession, root: str, table: str) -> str:
+    """``source_scan`` as SQL text, for views: the files are listed each time the text is run."""
+    source_scan(spark, root, table)
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in source_schema(table))
+    path = source_path(root, table).replace("`", "``")
+    return f"SELECT {columns} FROM parquet.`{path}`"
+
+
 def seed_load(
     spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None, sep: str = ","
 ) -> DataFrame:
@@ -100,7 +108,7 @@ def seed_load(
     reader = spark.read.options(
         header=True, sep=sep, multiLine=True, quote='"', escape='"', timestampNTZFormat=SEED_TIMESTAMP, mode="FAILFAST",
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-    )
+    )
     header = reader.option("inferSchema", False).csv(path).columns
     if set(header) - set(overrides):
         inferred = reader.option("inferSchema", True).csv(path).schema

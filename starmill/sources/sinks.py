@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a query under a name; readers always see the latest source rows."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def materialize_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Publish a query under a name, as text that runs anew whenever the name is read.
+
+    A view made from a DataFrame would keep the list of files found when it was made.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
+    return spark.table(name)
 
 
 def write_table(

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from starmill.operators.kept_history import KeptHistory
 from starmill.plans.history import SNAP_PATIENTS_SQL
+from starmill.plans.history_jobs import build_snap_patients_daily_replay
 from starmill.plans.model_jobs import build_snap_patients
 from starmill.sources import source_schema
 from tests.oracle import compare
@@ -64,3 +65,20 @@ def test_repeated_calls_match_sql(spark, data_dir, tmp_path, folder):
     root = f"{data_dir}/{folder}"
     for _ in range(2):
         compare(build_snap_patients(spark, root, folder=str(tmp_path)), root, SNAP_PATIENTS_SQL)
+
+
+def test_daily_replay_is_extended_by_later_days(spark, tmp_path):
+    root = str(tmp_path)
+
+    def replay():
+        rows = build_snap_patients_daily_replay(spark, root, folder=f"{root}/kept").collect()
+        return sorted((r.contact_id, r.email, r.valid_from.day, r.valid_to and r.valid_to.day) for r in rows)
+
+    # Two changes on one load day open one version only.
+    add(spark, root, contact(1, "a", day(1), day(2)), contact(1, "skipped", day(3), day(4)), contact(1, "a2", day(4), day(4)))
+    first = [(1, "a", 1, 4), (1, "a2", 4, None)]
+    assert replay() == first == replay()
+    add(spark, root, contact(1, "late", day(2), day(6)), contact(1, "a3", day(6), day(6)), contact(2, "b", day(5), day(7)))
+    second = [(1, "a", 1, 4), (1, "a2", 4, 6), (1, "a3", 6, None), (2, "b", 5, None)]
+    assert replay() == second == replay()
+    assert spark.read.parquet(f"{root}/kept/versions").where("run = 1 AND email = 'a'").count() == 0

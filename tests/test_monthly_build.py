@@ -32,7 +32,7 @@ def raw(spark, tmp_path):
         "prescriptions": [(20, 2, 5, 3, 1, date(2025, 3, 1), "tablet", 1.0, None, MARCH, MARCH)],
         "products": [(3, "pill", "rx", 2.0, MARCH, MARCH), (3, "pill", "RX", 2.0, MARCH, APRIL)],
         "product_categories": [("RX", "medicine", True)],
-    }
+    }
     for name, rows in tables.items():
         spark.createDataFrame(rows, source_schema(name)).write.parquet(f"{tmp_path}/{name}.parquet")
     return str(tmp_path)
@@ -53,7 +53,7 @@ def test_late_members_reach_older_facts_and_repeats_change_nothing(spark, raw, t
         # April brings deal 10 its patient and takes deal 11 below zero; May brings deal 10 its stage.
         (4, "fct_deal"): (4, 0, 0, 4), (5, "fct_deal"): (0, 1, 1, 3), (6, "fct_deal"): (0, 1, 0, 3),
         (4, "fct_prescription"): (1, 0, 0, 1), (5, "fct_prescription"): (0, 1, 0, 1), (6, "fct_prescription"): (0, 1, 0, 1),
-    }
+    }
     assert _counts(build) == expected
     # A new session that finds the stored state repeats two runs.
     again = MonthlyBuild(spark, raw, f"{tmp_path}/state")

@@ -53,7 +53,7 @@ def test_revenue_shows_quiet_months_and_regions(spark, tmp_path):
     assert got == {
         (1, "EMEA"): (1, 10.0, None, None), (2, "EMEA"): (0, 0.0, 10.0, 0.0), (3, "EMEA"): (0, 0.0, 0.0, None),
         (1, "Unknown"): (0, 0.0, None, None), (2, "Unknown"): (0, 0.0, 0.0, None), (3, "Unknown"): (1, 4.0, 0.0, None),
-    }
+    }
 
 
 def test_calendar_has_iso_weeks_at_year_ends(spark, tmp_path):

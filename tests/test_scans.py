@@ -6,7 +6,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmill.operators.scans import carry_last, is_first, lag_value, lead_value, prior_max, running_sum
+from starmill.operators.scans import (
+    carry_last,
+    is_first,
+    lag_value,
+    lead_value,
+    next_of,
+    ordered_scan,
+    previous_of,
+    prior_max,
+    running_sum,
+    sum_so_far,
+)
 
 T0 = datetime(2024, 1, 1)
 
@@ -68,3 +79,14 @@ def test_scan_joins_back_without_reshuffling_the_rows(spark):
     # a plain equi-join on the window's own partition columns, never a NULL-safe one
     assert "<=>" not in plan
     assert "_scan_k0" in plan and "_scan_bucket" in plan
+
+
+def test_several_scans_share_their_shuffles(spark):
+    df = _data(spark)
+    order, bucket = ["t", "id"], F.to_date("t")
+    together = ordered_scan(df, "k", order, bucket, lag=previous_of("v"), lead=next_of("v"), run=sum_so_far("v"))
+    apart = running_sum(lead_value(lag_value(df, "k", order, bucket, "v", "lag"), "k", order, bucket, "v", "lead"), "k", order, bucket, "v", "run")
+    for column in ("lag", "lead", "run"):
+        assert _as_dict(together, column) == _as_dict(apart, column)
+    shuffles = [f._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for f in (together, apart)]
+    assert 0 < 2 * shuffles[0] <= shuffles[1]

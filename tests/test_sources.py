@@ -55,7 +55,10 @@ def test_seed_value_of_another_type_stops_the_load(spark, tmp_path):
 
 def test_views_show_latest_rows_and_tables_are_written(spark, tmp_path):
     df = spark.createDataFrame([(1, "a")], "k bigint, v string")
-    assert materialize_view(df, "tmp_view").count() == 1
+    df.write.parquet(f"{tmp_path}/rows")
+    assert materialize_view(spark, "tmp_view", f"SELECT * FROM parquet.`{tmp_path}/rows`").count() == 1
+    df.write.mode("append").parquet(f"{tmp_path}/rows")
+    assert spark.table("tmp_view").count() == 2
     out = write_table(df, str(tmp_path / "t"), partition_by=["v"])
     assert out.columns == ["k", "v"] and out.count() == 1
 
