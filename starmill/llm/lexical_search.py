@@ -185,7 +185,7 @@ def _searched(batches: Iterator[pa.RecordBatch], queries: list, n_terms: int, k:
         trie = DocumentTrie(
             np.asarray(rows.column("doc_id")), np.asarray(rows.column("m")),
             np.asarray(path.offsets).astype(np.int64), np.asarray(path.values), np.asarray(counts.values), n_terms,
-        )
+        )
         for item, terms, weights in queries:
             ids, scores = trie.search(terms, weights, k)
             if len(ids):

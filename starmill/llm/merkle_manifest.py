@@ -90,7 +90,7 @@ def _grow(nodes: DataFrame, rows: int, largest: int, n_trees: int, level: int, t
             F.col("own.place").alias("place"), F.col("own.digest").alias("digest"),
             joined(F.slice("run", F.lit(1), F.col("i"))).alias("before"),
             joined(F.slice("run", F.col("i") + 2, F.lit(FAN))).alias("after"),
-        )
+        )
         members = members.withColumn("node", _number(height, top) if level == 0 else F.col("place") * F.lit(FAN**height) * LEVELS + level + height)
         up = members.withColumn("place", F.col("above")).withColumn("nodes", F.expr(f"(nodes + {FAN - 1}) div {FAN}"))
         above = _number(height + 1, top) if level == 0 else F.col("place") * F.lit(FAN ** (height + 1)) * LEVELS + level + height + 1
