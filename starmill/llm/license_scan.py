@@ -4,8 +4,10 @@ Names are looked up as phrases. Notices are found by an exact set-similarity
 join of text blocks with notice templates: a block matches when it contains
 enough of a template's words. The words of all templates are ordered by how many
 texts have them. Whatever a block may lack, it must hold one of a template's
-first, rarest words, so only texts with such a word are cut into blocks; bounds
-on length and on the place of the shared word come before the full comparison.
+first, rarest words, so only texts with such a word are cut into blocks. A block
+meets a template at the first word that they share. The words after its place, in
+the block as in the template, bound what else they can share, and only pairs that
+can still reach the threshold are compared in full.
 """
 
 from __future__ import annotations
@@ -133,7 +135,8 @@ class Template:
         return self.words[: len(self.words) - self.needed + 1]
 
 
-def _templates(texts: DataFrame, notices: Notices, containment: float) -> list[Template]:
+def _templates(texts: DataFrame, notices: Notices, containment: float) -> tuple[list[Template], list[str]]:
+    """The templates, and all their words in the order that each of them has too: those that fewest texts have first."""
     lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     passages = [(k, p) for k, t in notices.items() for p in ([t] if isinstance(t, str) else t)]
     lists = [(k, words) for k, p in passages if (words := re.sub(_OTHER, " ", p.translate(lower)).split())]
@@ -141,13 +144,15 @@ def _templates(texts: DataFrame, notices: Notices, containment: float) -> list[T
     held = F.array_intersect(F.split("words", " "), F.array(*map(F.lit, every)))
     # One row for each template word, however many texts there are.
     often = dict(texts.select(F.explode(held).alias("word")).groupBy("word").count().collect())
+    order = sorted(every, key=lambda w: (often.get(w, 0), w))
     found = []
     for notice, words in lists:
-        distinct, step = sorted(set(words), key=lambda w: (often.get(w, 0), w)), STEP
+        held, step = set(words), STEP
+        distinct = [w for w in order if w in held]
         while step < len(words):
             step *= 2
         found.append(Template(notice, distinct, math.ceil(containment * len(distinct) - 1e-9), step))
-    return found
+    return found, order
 
 
 def _blocks(step: int, rare: list[str]) -> Column:
@@ -161,26 +166,29 @@ def _blocks(step: int, rare: list[str]) -> Column:
 
 def matching_notices(texts: DataFrame, notices: Notices, containment: float) -> DataFrame:
     """The notices of which a block of each text contains a passage: (row, notices, containment), from (row, words)."""
-    templates = _templates(texts, notices, containment)
+    templates, order = _templates(texts, notices, containment)
     first = {s: sorted({w for t in templates if t.step == s for w in t.prefix}) for s in sorted({t.step for t in templates})}
     rare = F.array(*map(F.lit, sorted({w for words in first.values() for w in words})))
     # One row for each word of a template's prefix: as small as the templates.
     entries = texts.sparkSession.createDataFrame(
-        [(w, t.step, t.notice, t.words, t.needed, len(t.words) - i) for t in templates for i, w in enumerate(t.prefix)],
-        "word string, step int, notice string, template array<string>, needed int, left int",
+        [(w, t.step, t.notice, t.words, t.needed, t.words[:i]) for t in templates for i, w in enumerate(t.prefix)],
+        "word string, step int, notice string, template array<string>, needed int, earlier array<string>",
     )
+    ordered = F.array(*map(F.lit, order))
+    least = min(t.needed for t in templates)
     blocks = (
         texts.select("row", F.split(F.rtrim("words"), " ").alias("list"))
         .where(F.arrays_overlap("list", rare))
         .select("row", F.inline(F.concat(*(_blocks(step, words) for step, words in first.items()))))
     )
-    shared = F.size(F.array_intersect("block", "template"))
     return (
-        blocks.withColumn("word", F.explode(F.array_intersect("block", rare)))
+        blocks.select("row", "step", F.array_intersect(ordered, "block").alias("known"))
+        .where(F.size("known") >= least)
+        .select("*", F.posexplode("known").alias("at", "word"))
         .join(F.broadcast(entries), ["word", "step"])
-        # The first shared word leaves at most the rest of the template to share.
-        .where((F.size("block") >= F.col("needed")) & (F.col("left") >= F.col("needed")))
-        .withColumn("shared", shared)
+        # From their first shared word on, block and template must both have enough words left.
+        .where((F.size("known") - F.col("at") >= F.col("needed")) & ~F.arrays_overlap("known", "earlier"))
+        .withColumn("shared", F.size(F.array_intersect("known", "template")))
         .where("shared >= needed")
         .groupBy("row")
         .agg(F.collect_set("notice").alias("notices"), F.max(F.col("shared") / F.size("template")).alias("containment"))

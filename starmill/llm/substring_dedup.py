@@ -247,7 +247,7 @@ def remove_repeats(
         .where("times > 1")
         .select("name")
     )
-    members = member_filter(names)
+    members = member_filter(work.keep(names))
     # Equal rows may share a key: each of their windows repeats anyway.
     row = F.xxhash64("doc_id", "text")
     windows = work.keep(

@@ -17,6 +17,8 @@ from starmill.llm.piece_codec import encode_texts
 from starmill.llm.tables import Workspace, corpus_table, share_package
 
 GROUP = ["source", "lang", "tokenizer"]
+#: Stands for the tokenizer in rows of estimated counts.
+ESTIMATE = "estimate"
 SCHEMA = "source string, lang string, tokenizer string, n_docs long, n_tokens long, batch string"
 
 
@@ -36,9 +38,12 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def commit(changes: DataFrame, table: str, batch: str) -> None:
-    """Store the changes of one batch in the totals table; a repeated commit replaces its own."""
+    """Store the changes of one batch in the totals table; a repeated commit replaces its own, also if it is now empty."""
+    # Spark replaces only partitions that get a row, so every batch has one that adds nothing.
+    nothing = changes.sparkSession.range(1).select(*(F.lit(None).cast("string").alias(c) for c in GROUP), F.lit(0).alias("docs"), F.lit(0).alias("tokens"))
     (
-        changes.groupBy(*GROUP)
+        changes.union(nothing)
+        .groupBy(*GROUP)
         .agg(F.sum("docs").alias("n_docs"), F.sum("tokens").alias("n_tokens"))
         .withColumn("batch", F.lit(batch))
         .write.mode("overwrite")
@@ -60,7 +65,10 @@ def totals(spark: SparkSession, table: str) -> DataFrame:
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
-    """Each text's count with its group: (source, lang, tokenizer, n_tokens), a row for each input row."""
+    """Each text's count with its group: (source, lang, tokenizer, n_tokens), a row for each input row.
+
+    NULL and empty texts have no tokens. Other columns are ignored.
+    """
     share_package(docs.sparkSession)
     # The row's group travels in place of its id, so nothing has to be joined back.
     group = F.struct(F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"))
@@ -72,9 +80,23 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     )
 
 
+def estimate_tokens(docs: DataFrame) -> DataFrame:
+    """Rough counts that need no tokenizer, in the form of ``count_tokens``: a token for every four bytes of text."""
+    size = F.octet_length(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    names = [F.col(c).cast("string").alias(c) for c in ("source", "lang")]
+    return docs.select(*names, F.lit(ESTIMATE).alias("tokenizer"), F.ceil(size / 4).cast("long").alias("n_tokens"))
+
+
 def corpus_token_totals(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
-    """Documents and tokens of each source and language, committed as the corpus's first batch."""
+    """Documents and tokens of each source and language.
+
+    The totals table first gets quick estimates, so that it can be read while the
+    corpus is tokenized. A second batch then takes them out and puts the true counts in.
+    """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     table = f"{Workspace(spark, 'token-totals').folder}/totals"
-    commit(inserted(count_tokens(corpus_table(spark, root, "documents"), model_file)), table, "first-load")
+    docs = corpus_table(spark, root, "documents")
+    estimates = estimate_tokens(docs)
+    commit(inserted(estimates), table, "estimated")
+    commit(revised(estimates, count_tokens(docs, model_file)), table, "counted")
     return totals(spark, table)

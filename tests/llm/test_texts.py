@@ -10,9 +10,9 @@ from starmill.llm.chat_windows import format_conversations, read_conversations
 from starmill.llm.html_text import extract_texts
 from starmill.llm.license_scan import NOTICES, scan_licenses
 from starmill.llm.piece_codec import codec, encode_texts
-from starmill.llm.quality_bands import quality_bands
+from starmill.llm.quality_bands import band_limits, quality_bands
 from starmill.llm.tables import Workspace
-from starmill.llm.token_totals import commit, deleted, inserted, revised, totals
+from starmill.llm.token_totals import commit, corpus_token_totals, deleted, inserted, revised, totals
 from starmill.llm.toxicity import score_toxicity, train
 
 
@@ -69,6 +69,22 @@ def test_quality_sees_a_bad_stretch_in_a_long_text(spark):
     assert rows[1].kept and not rows[2].base_failed and rows[2].bad_chunks < 0.3 and not rows[2].kept
 
 
+def test_quality_limits_come_from_the_corpus(spark):
+    draw = random.Random(5)
+    names = ["".join(draw.choice("aeioulnrst") for _ in range(draw.randrange(2, 9))) for _ in range(2_000)]
+
+    def text(variety):
+        return " ".join(draw.choice(names[:variety]) for _ in range(400))
+
+    # Made up: ordinary texts, one of which has many exact copies, and a few that use far fewer words.
+    texts = [text(2_000) for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts + [texts[0]] * 200 + [text(60) for _ in range(4)])), "doc_id long, text string")
+    rows = quality_bands(docs).orderBy("doc_id").collect()
+    assert [r.doc_id for r in rows if not r.kept] == [280, 281, 282, 283] and not any(r.base_failed for r in rows)
+    assert all(r.ratio < band_limits(2_000)[1] for r in rows)
+    assert quality_bands(docs.limit(0)).count() == 0
+
+
 def test_toxicity_learns_terms_and_their_forms(spark, odd_texts):
     draw = random.Random(2)
 
@@ -111,6 +127,24 @@ def test_licence_passages_of_any_length_and_place(spark):
     assert scan_licenses(shifted, notices=middle).where("labels = 'x' AND score = 1").count() == 64
 
 
+def test_licence_join_equals_comparing_every_block(spark):
+    draw = random.Random(8)
+    # Made up: three notices with shared words, and texts that hold scrambled parts of them.
+    words = [f"t{i}" for i in range(40)]
+    notices = {str(n): " ".join(draw.sample(words, 20)) for n in range(3)}
+    texts = []
+    for i in range(150):
+        part = draw.sample(notices[str(i % 3)].split(), draw.randrange(12, 21))
+        texts.append((i, ["x"] * draw.randrange(70) + part + draw.sample(words, 3) + ["y"] * 30))
+    expected = {}
+    for i, text in texts:
+        blocks = [set(text[a : a + 64]) for a in range(0, max(1, len(text) - 32), 32)]
+        expected[i] = ",".join(n for n, t in notices.items() if any(len(b & set(t.split())) >= 16 for b in blocks))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs, notices=notices).collect()} == expected
+    assert 30 < sum(map(bool, expected.values())) < 150
+
+
 def test_pages_follow_their_host(spark):
     body = "<p>One long paragraph of the article, number {0}.</p><p>Then &amp; another\n one.</p>"
     page = '<html><nav>Menu</nav><div class="post-{0}">' + body + '</div><div class="comments"><p>First!</p></div><footer>f</footer>'
@@ -185,3 +219,18 @@ def test_token_totals_follow_changes(spark):
     for _ in range(2):
         assert [tuple(r) for r in totals(spark, table).collect()] == [("a", "en", "v1", 2, 18)]
         commit(inserted(first), table, "1")
+    before = sorted(map(str, totals(spark, table).collect()))
+    commit(inserted(first), table, "3")
+    assert sorted(map(str, totals(spark, table).collect())) != before
+    commit(inserted(first.limit(0)), table, "3")
+    assert sorted(map(str, totals(spark, table).collect())) == before
+
+
+def test_estimates_give_way_to_counts(spark, tmp_path, model_file):
+    # Made-up rows: NULL and empty texts count as documents without tokens.
+    docs = [("a", "en", "one two three"), ("a", "en", None), ("b", None, ""), (None, "de", "vier")]
+    spark.createDataFrame(docs, "source string, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    library = codec(model_file).library
+    expected = {("a", "en", 2, len(library.encode(docs[0][2]))), ("b", None, 1, 0), (None, "de", 1, len(library.encode("vier")))}
+    found = corpus_token_totals(spark, str(tmp_path), model_file).collect()
+    assert {(r.source, r.lang, r.n_docs, r.n_tokens) for r in found} == expected and len(found) == 3
