@@ -2,9 +2,9 @@
 
 Row i of the incidence matrix marks the word 5-grams of document i. Two rows
 link when their overlap, an entry of the product of the matrix with its
-transpose, reaches the given share of their union. The product is taken a block
-of columns at a time, cheapest first, and size bounds discard rows and pairs
-that the remaining blocks could not lift over the threshold:
+transpose, reaches the given share of their union. Only entries that could reach
+it are computed: two blocks of columns choose the rows and pairs, under bounds
+from the sizes of the rows, and each chosen entry is then counted at once:
 
 1. Equal rows collapse into one. A linked row of size a shares at least t*a
    columns, so among its first (1-t)*a + l columns, in any order all rows agree
@@ -15,7 +15,7 @@ that the remaining blocks could not lift over the threshold:
    square. Rows still in different components are paired only if their
    differences from the hub could be the same ones: two rows that differ from
    it in other places are less alike than the worse of them and the hub.
-3. The overlap of every pair that meets is accumulated over all shared columns.
+3. The overlap of every pair that meets is counted over all the columns that it shares.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Remove long passages that occur more than once in a corpus, found by recompression.
+"""Remove long passages that occur more than once in a corpus, found by counting windows that recompression picks.
 
 Recompression rewrites a word sequence in rounds: first each run of one symbol,
 then each pair whose left symbol belongs to one half of the alphabet and right
