@@ -321,7 +321,7 @@ def deal_stage_durations(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     deals = wh.source("deals").select("deal_id", "updated_at", "_loaded_at", "stage_id")
     versions = latest_per_key(deals, ["deal_id", "updated_at"], DEAL_VERSION_PICK)
-    spans = lead_value(versions, "deal_id", ["updated_at"], F.to_date("updated_at"), "updated_at", "_next")
+    spans = ordered_scan(versions, "deal_id", ["updated_at"], F.to_date("updated_at"), _next=next_of("updated_at"))
     seconds = F.unix_micros(to_utc_instant("_next")) - F.unix_micros(to_utc_instant("updated_at"))
     per_stage = spans.groupBy("stage_id").agg(
         F.count_distinct("deal_id").alias("deals"),
