@@ -1,8 +1,11 @@
 """Each report equals its SQL statement over the same raw tables."""
 
+from datetime import datetime
+
 import pytest
 
 from starmill.plans import report_jobs as R
+from starmill.sources import source_schema
 from tests.oracle import compare
 
 CASES = [
@@ -38,3 +41,19 @@ CASES = [
 def test_report_matches_sql(spark, data_dir, folder, job, sql):
     root = f"{data_dir}/{folder}"
     compare(job(spark, root), root, sql)
+
+
+def test_stage_durations_end_with_the_next_version(spark, tmp_path):
+    def day(n):
+        return datetime(2025, 1, n)
+
+    # Made-up deals: the first spends two days, then three, in stage 1 and is still in stage 2.
+    deals = [(1, 1, day(1)), (1, 1, day(3)), (1, 2, day(6)), (2, 1, day(2))]
+    tables = {
+        "deals": [(deal, "d", None, stage, "1.0", None, at, at, at) for deal, stage, at in deals],
+        "pipeline_stages": [(i, f"stage {i}", 1, i, 0.5, False, day(1)) for i in (1, 2, 3)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, source_schema(name)).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = sorted(tuple(r) for r in R.deal_stage_durations(spark, str(tmp_path)).collect())
+    assert got == [(1, "stage 1", 2, 2, 2.5), (2, "stage 2", 1, 0, None), (3, "stage 3", 0, 0, None)]
