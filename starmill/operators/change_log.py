@@ -8,6 +8,7 @@ starts from the state before it and replaces its own folder: it changes nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -40,9 +41,19 @@ class ChangeLog:
         """The table as it stood before a run, or as it stands; with ``keys`` only the rows of those keys."""
         log = self._read(F.col(RUN) < F.lit(before))
         if keys is not None:
-            log = log.join(keys.select(self.key), self.key, "left_semi")
+            log = log.join(self._stored_keys(log, keys), self.key, "left_semi")
         return log.groupBy(self.key).agg(F.max_by("after", RUN).alias("row")).select("row.*")
 
+    def _stored_keys(self, log: DataFrame, keys: DataFrame) -> DataFrame:
+        """Those of ``keys`` that the log holds, found without moving its rows.
+
+        They are written, so that Spark knows how few they are and can bring them to
+        the log's rows instead of shuffling every row that was ever stored.
+        """
+        folder = f"{self.path}-keys/{uuid.uuid4().hex}"
+        log.select(self.key).join(keys.select(self.key), self.key, "left_semi").distinct().write.parquet(folder)
+        return self.spark.read.schema(log.select(self.key).schema).parquet(folder)
+
     def versions(self, until: date) -> DataFrame:
         """Every row written up to and including a run, outdated ones too: a cheap first look for keys of interest."""
         return self._read(F.col(RUN) <= F.lit(until)).select("after.*", RUN)

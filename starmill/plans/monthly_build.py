@@ -39,8 +39,8 @@ class MonthlyBuild:
 
         self.contacts = log("contacts", "id")
         self.products = log("products", "product_id")
-        self.deals = log("deals", "deal_id", "patient_key string, pipeline_stage_key string")
-        self.prescriptions = log("prescriptions", "prescription_id", "patient_key string, doctor_key string")
+        self.deals = log("deals", "deal_id", "patient_known boolean, stage_known boolean")
+        self.prescriptions = log("prescriptions", "prescription_id", "patient_known boolean, doctor_known boolean")
 
     def _loaded(self, table: str, since: date | None, until: date) -> DataFrame:
         at = F.col("_loaded_at")
@@ -65,9 +65,9 @@ class MonthlyBuild:
 
             new_patients = self.contacts.changes(until).where("before IS NULL").select("id")
             patients = self.contacts.versions(until).select("id").distinct()
-            patient = ("contact_id", "patient_key", new_patients, patients)
-            stage = ("stage_id", "pipeline_stage_key", *self._members("pipeline_stages", "stage_id", since, until))
-            doctor = ("owner_id", "doctor_key", *self._members("owners", "owner_id", since, until))
+            patient = ("contact_id", "patient_known", new_patients, patients)
+            stage = ("stage_id", "stage_known", *self._members("pipeline_stages", "stage_id", since, until))
+            doctor = ("owner_id", "doctor_known", *self._members("owners", "owner_id", since, until))
             facts = [
                 side_by_side.submit(self._fold_fact, "fct_deal", "deals", silver.DEAL_VERSION_ORDER, since, until, [patient, stage]),
                 side_by_side.submit(self._fold_fact, "fct_prescription", "prescriptions", (), since, until, [patient, doctor]),
@@ -89,9 +89,9 @@ class MonthlyBuild:
         folded = fold_rows(log.rows(until, touched), batch, log.key, order)
         row = folded.select("before", "after.*")
         for column, resolved, _, known in members:
-            found = known.toDF("_member").select("_member", surrogate_key("_member").alias(resolved))
+            found = known.toDF("_member").withColumn(resolved, F.lit(True))
             # Facts without a member id skip the join, so that they do not gather in one task.
-            missing = row.where(F.col(column).isNull()).withColumn(resolved, F.lit(None).cast("string"))
+            missing = row.where(F.col(column).isNull()).withColumn(resolved, F.lit(None).cast("boolean"))
             row = row.where(F.col(column).isNotNull()).join(found, F.col(column) == F.col("_member"), "left").drop("_member").unionByName(missing)
         log.record(until, row.select(log.key, "before", F.struct(*log.columns).alias("after")))
         self._report(model, until)
@@ -102,8 +102,12 @@ class MonthlyBuild:
             return silver.patient_members(rows)
         if model == "dim_product":
             return silver.product_members(rows, source_scan(self.spark, self.root, "product_categories"))
+        # A fact stores only whether its members have arrived; their keys follow from its ids.
+        rows = rows.withColumn("patient_key", F.when(F.col("patient_known"), surrogate_key("contact_id")))
         if model == "fct_deal":
+            rows = rows.withColumn("pipeline_stage_key", F.when(F.col("stage_known"), surrogate_key("stage_id")))
             return silver.deal_facts(staging.stg_deals(rows, "patient_key", "pipeline_stage_key").where("amount >= 0"))
+        rows = rows.withColumn("doctor_key", F.when(F.col("doctor_known"), surrogate_key("owner_id")))
         return silver.prescription_facts(staging.stg_prescriptions(rows, "patient_key", "doctor_key"))
 
     def logs(self) -> dict[str, ChangeLog]:

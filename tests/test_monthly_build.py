@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from starmill.operators.change_log import ChangeLog
 from starmill.plans.monthly_build import WAREHOUSE_INCREMENTAL_BUILD_SQL, MonthlyBuild, warehouse_incremental_build
 from starmill.plans.warehouse import Warehouse
 from starmill.sources import source_schema
@@ -78,3 +79,19 @@ def test_last_state_equals_a_full_rebuild(spark, data_dir, tmp_path):
 def test_start_must_begin_a_month(spark, data_dir):
     with pytest.raises(ValueError):
         warehouse_incremental_build(spark, f"{data_dir}/sf0.001", date(2025, 7, 2))
+
+
+def test_stored_rows_stay_in_place_when_few_are_touched(spark, tmp_path):
+    schema = source_schema("products")
+    log = ChangeLog(spark, f"{tmp_path}/log", "product_id", schema)
+    rows = spark.createDataFrame([(i, f"pill {i}", "RX", 1.0, MARCH, MARCH) for i in range(100)], schema)
+    log.record(date(2025, 4, 1), rows.selectExpr("product_id", f"CAST(NULL AS {schema.simpleString()}) AS before", "struct(*) AS after"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "5000")
+    try:
+        touched = log.rows(date(2025, 5, 1), spark.range(98, 5000).toDF("product_id"))
+        assert "SortMergeJoin" not in touched._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.product_id for r in touched.collect()) == [98, 99]
+    finally:
+        spark.conf.set(limit, before)
