@@ -23,6 +23,7 @@ from starmill.operators.quality import (
     RowRules,
     check_accepted_values,
     check_not_null,
+    Keep,
     check_relationships,
     check_suite,
     check_unique,
@@ -54,17 +55,17 @@ def _not_null(model: str, column: str, severity: str = "error") -> Check:
     )
 
 
-def _relationship(model: str, column: str, parent: str, field: str) -> Check:
+def _relationship(model: str, column: str, parent: str, field: str, keep: Keep = None) -> Check:
     return Check(
         f"relationships_{model}_{column}",
         model,
         column,
-        lambda t: check_relationships(t[model], column, t[parent], field),
+        lambda t: check_relationships(t[model], column, t[parent], field, keep),
     )
 
 
-def silver_checks() -> list[Check]:
-    """The declared checks on the dimensions and facts."""
+def silver_checks(keep: Keep = None) -> list[Check]:
+    """The declared checks on the dimensions and facts; for ``keep`` see ``check_relationships``."""
     checks: list[Check] = []
     for model, column in [
         ("dim_patient", "patient_key"),
@@ -77,10 +78,10 @@ def silver_checks() -> list[Check]:
     ]:
         checks += [_unique(model, column), _not_null(model, column)]
     checks += [
-        _relationship("fct_deal", "patient_key", "dim_patient", "patient_key"),
-        _relationship("fct_deal", "pipeline_stage_key", "dim_deal_stage", "pipeline_stage_key"),
-        _relationship("fct_prescription", "patient_key", "dim_patient", "patient_key"),
-        _relationship("fct_prescription", "doctor_key", "dim_doctor", "doctor_key"),
+        _relationship("fct_deal", "patient_key", "dim_patient", "patient_key", keep),
+        _relationship("fct_deal", "pipeline_stage_key", "dim_deal_stage", "pipeline_stage_key", keep),
+        _relationship("fct_prescription", "patient_key", "dim_patient", "patient_key", keep),
+        _relationship("fct_prescription", "doctor_key", "dim_doctor", "doctor_key", keep),
         Check(
             "accepted_values_fct_prescription_medication_type",
             "fct_prescription",

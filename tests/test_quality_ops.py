@@ -160,3 +160,20 @@ def test_thresholds_and_layered_severity(spark):
     assert [c.severity for c in resolved] == ["error", "error", "warn", "error"]
     report = {r["check_name"]: r["status"] for r in check_suite(resolved, {"dim_t": df, "mrt_t": df}).collect()}
     assert report == {"a": "warn", "b": "fail", "c": "warn", "d": "fail"}
+
+
+def test_stored_missing_keys_give_the_same_orphans(spark, tmp_path):
+    facts = spark.createDataFrame([(1, 1), (2, 9), (3, 9), (4, None), (5, 8)], "id bigint, k bigint")
+    parents = spark.createDataFrame([(1,), (2,), (None,)], "k bigint")
+    kept = []
+
+    def keep(keys):
+        kept.append(sorted(r[0] for r in keys.collect()))
+        keys.write.parquet(f"{tmp_path}/{len(kept)}")
+        return spark.read.parquet(f"{tmp_path}/{len(kept)}")
+
+    found = check_relationships(facts, "k", parents, "k", keep)
+    assert found.columns == facts.columns
+    assert sorted(map(tuple, found.collect())) == [(2, 9), (3, 9), (5, 8)]
+    assert check_relationships(facts.where("k = 1"), "k", parents, "k", keep).collect() == []
+    assert kept == [[8, 9], []]
