@@ -16,19 +16,24 @@ SEEDS = ("contacts", "deals", "owners", "pipeline_stages", "prescriptions", "pro
 def column_profile(table: DataFrame, name: str) -> DataFrame:
     """One row per column: its type, the table's rows, its NULLs and its different values.
 
-    Each row is spread into one row a column, and equal values are counted together
-    before the shuffle: one scan and one pair of aggregates, however many columns.
+    Each column is read and counted by itself, so a task holds the different values of
+    one column at a time. Equal values are counted together before the shuffle.
     """
-    fields = [(name, i, f.name, f.dataType.simpleString()) for i, f in enumerate(table.schema.fields)]
-    columns = table.sparkSession.createDataFrame(fields, "table_name string, at int, column_name string, data_type string")
-    cells = F.posexplode(F.array(*[F.col(f"`{c}`").cast("string") for c in table.columns])).alias("at", "value")
-    counted = table.select(cells).groupBy("at", "value").agg(F.count("*").alias("n")).groupBy("at").agg(
-        F.sum("n").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_values"),
-        F.count("value").alias("distinct_values"),
-    )
-    counts = ["row_count", "null_values", "distinct_values"]
-    return columns.join(counted, "at", "left").fillna(0, counts).select("table_name", "column_name", "data_type", *counts)
+    report, value = None, F.col("value")
+    for f in table.schema.fields:
+        counted = table.groupBy(F.col(f"`{f.name}`").cast("string").alias("value")).agg(F.count("*").alias("n"))
+        row = counted.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("null_values"),
+            F.count(value).alias("distinct_values"),
+        ).select(
+            F.lit(name).alias("table_name"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            "*",
+        )
+        report = row if report is None else report.unionByName(row)
+    return report
 
 
 def load_seeds(spark: SparkSession, folder: str, tables: Sequence[str] = SEEDS) -> tuple[dict[str, DataFrame], DataFrame]:

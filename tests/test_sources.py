@@ -90,3 +90,11 @@ def test_missing_column_is_an_error(spark, tmp_path):
     spark.sql("SELECT 1L AS owner_id, 'a' AS forename").write.parquet(f"{tmp_path}/owners.parquet")
     with pytest.raises(MissingColumns, match="first_name"):
         source_scan(spark, str(tmp_path), "owners")
+
+
+def test_profile_counts_each_column_by_itself(spark):
+    """Rows spread into one row a column would keep the values of all columns in one task at once."""
+    table = spark.createDataFrame([(1, "a"), (2, "a"), (2, None)], "id bigint, code string")
+    profile = column_profile(table, "t")
+    assert "Generate" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, profile.collect())) == [("t", "code", "string", 3, 1, 1), ("t", "id", "bigint", 3, 0, 2)]
