@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm.tables import corpus_table, share_package, text_frame
-from starmill.llm.words import ALNUM_LOWER, Block, inner_windows, mix, text_bytes, window_hashes, word_blocks, words_of
+from starmill.llm.words import ALNUM_LOWER, Block, all_words, inner_windows, mix, window_hashes, word_blocks
 
 WINDOW, STRIDE = 64, 32
 #: Rows of the vector table, size of a vector, and states in each direction.
@@ -200,8 +200,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> Network:
     network, draw = Network(seed), np.random.default_rng(seed)
     labels = np.array(toxic, np.float32)
     aside = np.arange(len(texts)) % 5 == 4
-    data, at = text_bytes(pa.array(texts, pa.string()))
-    block = words_of(0, data[at[0] : at[-1]], at - at[0], ALNUM_LOWER)
+    block = all_words(pa.array(texts, pa.string()), ALNUM_LOWER)
     if not len(block.hashes) or labels[~aside].min() == labels[~aside].max():
         network.blend = np.array([-3.0 if not labels.sum() > 0.5 * len(labels) else 3.0, 0, 0, 0])
         return network

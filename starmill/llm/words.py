@@ -128,6 +128,17 @@ def word_blocks(column: pa.Array, rule: WordRule, block_bytes: int = 1 << 18) ->
         row = last
 
 
+def all_words(column: pa.Array, rule: WordRule) -> Block:
+    """The words of all texts as one block; cutting them a piece at a time takes a fraction of the memory."""
+    data, at = text_bytes(column)
+    offsets, parts = at - at[0], list(word_blocks(column, rule))
+    if not parts:
+        return words_of(0, data[:0], offsets, rule)
+    start, end = (np.concatenate([getattr(p, side) + offsets[p.row] for p in parts]) for side in ("start", "end"))
+    hashes = np.concatenate([p.hashes for p in parts])
+    return Block(0, data[at[0] : at[-1]], offsets, start, end, np.searchsorted(start, offsets), hashes)
+
+
 def words_of(row: int, data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> Block:
     """The words of the texts that lie at ``offsets`` in ``data``."""
     n = len(data)

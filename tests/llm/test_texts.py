@@ -1,8 +1,11 @@
 """Encoding, quality, toxicity, licences, pages, conversations and token totals."""
 
 import random
+import tracemalloc
 from unittest.mock import patch
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from starmill.llm.quality_bands import band_limits, quality_bands
 from starmill.llm.tables import Workspace
 from starmill.llm.token_totals import commit, corpus_token_totals, deleted, inserted, revised, totals
 from starmill.llm.toxicity import score_toxicity, train
+from starmill.llm.words import ALNUM_LOWER, all_words, text_bytes, words_of
 
 
 def test_pieces_equal_the_library(spark, odd_texts, model_file):
@@ -234,3 +238,18 @@ def test_estimates_give_way_to_counts(spark, tmp_path, model_file):
     expected = {("a", "en", 2, len(library.encode(docs[0][2]))), ("b", None, 1, 0), (None, "de", 1, len(library.encode("vier")))}
     found = corpus_token_totals(spark, str(tmp_path), model_file).collect()
     assert {(r.source, r.lang, r.n_docs, r.n_tokens) for r in found} == expected and len(found) == 3
+
+
+def test_words_cut_piecewise_are_the_same_in_less_memory():
+    draw = random.Random(3)
+    texts = ["", *(" ".join(f"Invented{draw.randrange(999)}" for _ in range(draw.randrange(9000))) for _ in range(60)), None]
+    column, found, peak = pa.array(texts, pa.string()), [], []
+    data, at = text_bytes(column)
+    for cut in (lambda: all_words(column, ALNUM_LOWER), lambda: words_of(0, data, at, ALNUM_LOWER)):
+        tracemalloc.start()
+        found.append(cut())
+        peak.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    for part in ("offsets", "start", "end", "first", "hashes"):
+        assert np.array_equal(getattr(found[0], part), getattr(found[1], part)), part
+    assert 2 * peak[0] < peak[1]
