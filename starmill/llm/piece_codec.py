@@ -30,8 +30,12 @@ MARK = "▁"
 NONE = np.iinfo(np.int32).max
 #: Words longer than this are encoded one by one from a heap.
 SHORT_WORD = 24
+#: Words merged at once. The worker process keeps the room that this takes.
+MERGED_WORDS = 4_000
 #: Distinct words that a task remembers before it starts afresh, to bound its memory.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
+#: Distinct words that may stay for the next task. With more, most are rare and would only take memory from other steps.
+KEPT_WORDS = 50_000
 
 
 class PieceCodec:
@@ -122,7 +126,7 @@ class PieceCodec:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for low, high in ((0, 6), (6, 10), (10, 16), (16, SHORT_WORD)):
             rows = np.flatnonzero((sizes > low) & (sizes <= high))
-            for part in np.array_split(rows, len(rows) // 20_000 + 1):
+            for part in np.array_split(rows, len(rows) // MERGED_WORDS + 1):
                 if len(part):
                     found.append((part, *self._merge_rows([words[i] for i in part], sizes[part])))
         for i in np.flatnonzero(sizes > SHORT_WORD):
@@ -243,16 +247,21 @@ def codec(model_file: str) -> PieceCodec:
 
 def _encoded(batches: Iterator[pa.RecordBatch], model_file: str, decoded: bool) -> Iterator[pa.RecordBatch]:
     coder = codec(model_file)
-    for batch in batches:
-        for low in range(0, len(batch), 256):
-            part = batch.slice(low, 256)
-            ids, first, texts, wrong = coder.encode_checked(part.column(1).to_pylist())
-            if wrong:
-                raise ValueError(f"text {part.column(0)[wrong[0]]} is encoded differently by the library")
-            columns = [part.column(0), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids))]
-            if decoded:
-                columns.append(pa.array(texts, pa.string()))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"][: len(columns)])
+    try:
+        for batch in batches:
+            for low in range(0, len(batch), 256):
+                part = batch.slice(low, 256)
+                ids, first, texts, wrong = coder.encode_checked(part.column(1).to_pylist())
+                if wrong:
+                    raise ValueError(f"text {part.column(0)[wrong[0]]} is encoded differently by the library")
+                columns = [part.column(0), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids))]
+                if decoded:
+                    columns.append(pa.array(texts, pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"][: len(columns)])
+    finally:
+        # Spark gives the worker process to later steps, which need the memory.
+        if len(coder.known) > KEPT_WORDS:
+            coder.forget()
 
 
 def encode_texts(

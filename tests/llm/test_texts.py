@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmill.llm.chat_windows import format_conversations, read_conversations
 from starmill.llm.html_text import extract_texts
 from starmill.llm.license_scan import NOTICES, scan_licenses
-from starmill.llm.piece_codec import codec, encode_texts
+from starmill.llm.piece_codec import KEPT_WORDS, _encoded, codec, encode_texts
 from starmill.llm.quality_bands import band_limits, quality_bands
 from starmill.llm.tables import Workspace
 from starmill.llm.token_totals import commit, corpus_token_totals, deleted, inserted, revised, totals
@@ -253,3 +253,12 @@ def test_words_cut_piecewise_are_the_same_in_less_memory():
     for part in ("offsets", "start", "end", "first", "hashes"):
         assert np.array_equal(getattr(found[0], part), getattr(found[1], part)), part
     assert 2 * peak[0] < peak[1]
+
+
+def test_encoding_leaves_few_words_in_the_worker(model_file):
+    # Invented words, each of them different.
+    texts = [" ".join(f"w{i}x{k}" for k in range(300)) for i in range(KEPT_WORDS // 300 + 10)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    ids = [row for part in _encoded(iter([batch]), model_file, False) for row in part.column(1).to_pylist()]
+    assert ids == codec(model_file).library.encode(texts)
+    assert len(codec(model_file).known) <= KEPT_WORDS
